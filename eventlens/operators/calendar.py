@@ -1,0 +1,25 @@
+"""Calendars: every day of a range, for zero-filled daily series."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _as_date(value: date | str) -> date:
+    return value if isinstance(value, date) else date.fromisoformat(value)
+
+
+def day_calendar(spark: SparkSession, start_day: date | str, end_day: date | str) -> DataFrame:
+    """One row per day from start to end, both inclusive: ``day`` as ``yyyy-MM-dd`` text.
+
+    Raises ``ValueError`` when start is after end.
+    """
+    start, end = _as_date(start_day), _as_date(end_day)
+    if start > end:
+        raise ValueError(f"calendar starts after it ends: {start} > {end}")
+    days = (end - start).days + 1
+    return spark.range(days).select(
+        F.date_format(F.date_add(F.lit(start), F.col("id").cast("int")), "yyyy-MM-dd").alias("day"))
