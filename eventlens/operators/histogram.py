@@ -13,7 +13,6 @@ its upper edge.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,10 +75,16 @@ def log_seconds(seconds: Column) -> Column:
     return F.log10(seconds + F.lit(1.0))
 
 
-def duration_bounds(durations: DataFrame, column: str = "seconds") -> tuple[float | None, float | None]:
-    """Minimum and maximum of a duration column (one global aggregation)."""
-    row = durations.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    return row["lo"], row["hi"]
+def duration_bounds(durations: DataFrame, column: str = "seconds") -> dict[str, float | None]:
+    """Minimum and maximum of a duration column and of its log (one global aggregation).
+
+    The log bounds are computed by the same expression that buckets the rows,
+    so the smallest and largest values sit exactly on the outer edges.
+    """
+    x = log_seconds(F.col(column))
+    row = durations.agg(F.min(column).alias("lo"), F.max(column).alias("hi"),
+                        F.min(x).alias("log_lo"), F.max(x).alias("log_hi")).first()
+    return row.asDict()
 
 
 def _counts(values: DataFrame, edges: Edges, x: Column) -> DataFrame:
@@ -96,7 +101,7 @@ def fixed_histogram(durations: DataFrame, column: str = "seconds",
     """
     spark = durations.sparkSession
     if max_value is None:
-        max_value = duration_bounds(durations, column)[1]
+        max_value = duration_bounds(durations, column)["hi"]
     edges = fixed_edges(max_value)
     counts = _counts(durations, edges, F.col(column))
     table = (edges.frame(spark).join(counts, "bin", "left")
@@ -118,7 +123,7 @@ LOG_HISTOGRAM_SCHEMA = T.StructType([
 
 
 def log_histogram(durations: DataFrame, column: str = "seconds",
-                  bounds: tuple[float | None, float | None] | None = None
+                  bounds: dict[str, float | None] | None = None
                   ) -> tuple[Edges | None, DataFrame]:
     """Ten equal-width bins of ``log10(d + 1)`` between the smallest and largest value.
 
@@ -126,10 +131,10 @@ def log_histogram(durations: DataFrame, column: str = "seconds",
     ``bin, lower_edge, upper_edge, center, center_seconds, frequency``.
     """
     spark = durations.sparkSession
-    lo_d, hi_d = bounds if bounds is not None else duration_bounds(durations, column)
-    if lo_d is None:
+    bounds = bounds if bounds is not None else duration_bounds(durations, column)
+    if bounds["log_lo"] is None:
         return None, spark.createDataFrame([], LOG_HISTOGRAM_SCHEMA)
-    edges = log_edges(math.log10(lo_d + 1.0), math.log10(hi_d + 1.0))
+    edges = log_edges(bounds["log_lo"], bounds["log_hi"])
     counts = _counts(durations, edges, log_seconds(F.col(column)))
     center = (F.col("lower_edge") + F.col("upper_edge")) / 2
     table = (edges.frame(spark).join(counts, "bin", "left")
