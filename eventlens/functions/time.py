@@ -40,8 +40,12 @@ def month_of_text(text: Column | str) -> Column:
 
 
 def utc_wall_clock(ts: Column | str) -> Column:
-    """The UTC wall-clock of an instant as a zone-less timestamp, for formatting."""
-    return F.convert_timezone(F.lit("UTC"), _col(ts))
+    """The UTC wall-clock of an instant as a zone-less timestamp, for formatting.
+
+    The instant is read as a wall clock of the session zone and converted from
+    that zone to UTC, so the result does not depend on the session zone.
+    """
+    return F.convert_timezone(None, F.lit("UTC"), _col(ts))
 
 
 def format_utc(ts: Column | str, pattern: str) -> Column:
