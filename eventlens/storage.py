@@ -59,7 +59,8 @@ def write_run(df: DataFrame, table_path: str, partition_by: tuple[str, ...] = ()
     one key prune the rest.  Rows are sorted within each task by the partition
     columns first, so a task writes one file per partition value it holds.
     """
-    run_path = f"{table_path}/run={new_run_id()}"
+    run_id = new_run_id()
+    run_path = f"{table_path}/run={run_id}"
     writer_df = df
     order = tuple(partition_by) + tuple(c for c in sort_within if c not in partition_by)
     if order:
@@ -68,6 +69,9 @@ def write_run(df: DataFrame, table_path: str, partition_by: tuple[str, ...] = ()
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(run_path)
+    # The run counts as complete only once this record exists.
+    df.sparkSession.createDataFrame([(run_id,)], "run_id string").write.mode("errorifexists") \
+        .parquet(f"{table_path}/_runs/run={run_id}")
     return run_path
 
 
@@ -91,12 +95,10 @@ def save_and_reload(df: DataFrame, table_path: str, partition_by: tuple[str, ...
 def latest_run(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The newest complete run of a table, or None when the table has none."""
     try:
-        runs = spark.read.format("binaryFile").option("pathGlobFilter", "_SUCCESS") \
-            .load(f"{table_path}/run=*/_SUCCESS").select(
-                F.regexp_extract("path", r"/run=([^/]+)/_SUCCESS$", 1).alias("run"))
+        newest = spark.read.schema("run_id string").parquet(f"{table_path}/_runs") \
+            .agg(F.max("run_id")).first()[0]
     except Exception:
         return None
-    newest = runs.agg(F.max("run")).first()[0]
     if not newest:
         return None
     return spark.read.parquet(f"{table_path}/run={newest}")

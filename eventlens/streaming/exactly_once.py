@@ -1,0 +1,109 @@
+"""Exactly-once result tables for streaming jobs, without deleting anything.
+
+A streaming job writes, inside ``foreachBatch``, one partial result per table
+and micro-batch to ``<table>/batch_id=<n>/attempt=<uuid>`` and then a commit
+record ``_commits/batch_id=<n>/attempt=<uuid>``.  When a batch is replayed
+after a failure (the checkpoint had not committed it), the replay reads the
+same input from the offset log and writes the same partials again, under a
+new attempt.  Readers take, for every batch id, one recorded attempt and
+ignore the rest, so a replay can neither double count nor lose a batch, and
+an attempt that died half-way is never read.  Counters are then summed over batches and
+upserts merged over batches with the same associative function that built
+each partial.
+
+Partials accumulate one folder per batch; a compaction job can fold old
+batches into one table, which readers treat as just another batch.
+"""
+
+from __future__ import annotations
+
+import threading
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+class BatchTables:
+    """The per-batch partial tables of one streaming job, below ``root``."""
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def write(self, df: DataFrame, name: str, batch_id: int, attempt: str) -> None:
+        df.write.mode("errorifexists").parquet(f"{self.path(name)}/batch_id={batch_id}/attempt={attempt}")
+
+    def commit(self, spark: SparkSession, batch_id: int, attempt: str) -> None:
+        """Record that every table of this attempt of the batch is fully written."""
+        spark.createDataFrame([(attempt,)], "attempt_id string").write.mode("errorifexists") \
+            .parquet(f"{self.root}/_commits/batch_id={batch_id}/attempt={attempt}")
+
+    def committed(self, spark: SparkSession, name: str) -> list[str]:
+        """Folders of one committed attempt per batch id (the smallest recorded attempt)."""
+        try:
+            records = spark.read.schema("attempt_id string, batch_id long").parquet(f"{self.root}/_commits")
+            chosen = records.groupBy("batch_id").agg(F.min("attempt_id").alias("attempt")).collect()
+        except Exception:
+            return []
+        return [f"{self.path(name)}/batch_id={r['batch_id']}/attempt={r['attempt']}" for r in chosen]
+
+    def read(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
+        """All committed partials of a table, with its ``batch_id``."""
+        folders = self.committed(spark, name)
+        full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType()),
+                                              T.StructField("attempt", T.StringType())])
+        if not folders:
+            return spark.createDataFrame([], full).drop("attempt")
+        return (spark.read.schema(full).option("basePath", self.path(name)).parquet(*folders)
+                .drop("attempt"))
+
+    def read_sum(self, spark: SparkSession, name: str, schema: T.StructType, keys: list[str],
+                 measures: list[str]) -> DataFrame:
+        """A counter table: the partial sums of all batches added up per key."""
+        parts = self.read(spark, name, schema)
+        return parts.groupBy(*keys).agg(*[F.sum(m).cast("long").alias(m) for m in measures])
+
+
+def new_attempt() -> str:
+    return uuid.uuid4().hex
+
+
+def _lock(checkpoint: str) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _LOCKS.setdefault(checkpoint, threading.Lock())
+
+
+def run_until_caught_up(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
+                        output_mode: str = "append", name: str | None = None) -> None:
+    """Run ``process`` over every new micro-batch until the input is caught up, then stop.
+
+    The checkpoint keeps source offsets and operator state, so a later call
+    continues where this one stopped; only one run per checkpoint runs at a
+    time in this process.
+    """
+    with _lock(checkpoint):
+        writer = (stream.writeStream.foreachBatch(process).outputMode(output_mode)
+                  .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+        if name:
+            writer = writer.queryName(name)
+        query: StreamingQuery = writer.start()
+        query.awaitTermination()
+        error = query.exception()
+        if error is not None:
+            raise RuntimeError(f"streaming job at {checkpoint} failed: {error}")
+
+
+def start_continuous(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
+                     every: str = "5 seconds", output_mode: str = "append") -> StreamingQuery:
+    """Start ``process`` on a processing-time trigger (a live job refreshed every ``every``)."""
+    return (stream.writeStream.foreachBatch(process).outputMode(output_mode)
+            .option("checkpointLocation", checkpoint).trigger(processingTime=every).start())
