@@ -156,3 +156,11 @@ SELECT repo_name, CAST(count(*) AS BIGINT) AS label_rows, round_even(avg(s), 0)
        stddev_pop(s) AS std_seconds
 FROM ({_durations_sql(ISSUE_CLOSING_TIMES_BY_LABEL_SQL, 'repo_name')}) GROUP BY repo_name
 """
+
+CLOSING_TIMES_MERGED_SQL = f"""
+SELECT 'pull_request' AS kind, repo_name, pull_request_number AS number, opening_time, closing_time
+FROM ({PULL_REQUEST_CLOSING_TIMES_SQL})
+UNION ALL
+SELECT 'issue' AS kind, repo_name, issue_number AS number, opening_time, closing_time
+FROM ({ISSUE_CLOSING_TIMES_SQL})
+"""
