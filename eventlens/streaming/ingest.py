@@ -85,7 +85,7 @@ def _check(done: dict[str, tuple[int, bool]], files: list[tuple[str, int]]) -> i
 
 
 def resume_archive_ingest(spark: SparkSession, folder: str, out_root: str | None = None,
-                          files_per_step: int = 24, max_steps: int | None = None) -> DataFrame:
+                          files_per_step: int = 168, max_steps: int | None = None) -> DataFrame:
     """Ingest the archive of ``folder`` from where the progress record stops; return the progress.
 
     ``max_steps`` bounds the work of one call (to stop early on purpose); a
