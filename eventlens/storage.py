@@ -51,20 +51,28 @@ def new_run_id() -> str:
     return f"{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
 
 
+def balanced(df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` with a rebalance hint on the write layout (adaptive execution sizes the tasks)."""
+    if df.isStreaming:
+        return df
+    return df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
+
+
 def write_run(df: DataFrame, table_path: str, partition_by: tuple[str, ...] = (),
               sort_within: tuple[str, ...] = ()) -> str:
     """Write ``df`` as a new run of the table at ``table_path``; return the run folder.
 
     ``partition_by`` lays the run out by key (e.g. ``day``) so that readers of
-    one key prune the rest.  Rows are sorted within each task by the partition
-    columns first, so a task writes one file per partition value it holds.
+    one key prune the rest.  The ``rebalance`` hint lets adaptive execution
+    size the write tasks: small outputs are coalesced into few files, and a
+    key holding a large share of the rows is split over several tasks
+    instead of landing in one.
     """
     run_id = new_run_id()
     run_path = f"{table_path}/run={run_id}"
-    writer_df = df
-    order = tuple(partition_by) + tuple(c for c in sort_within if c not in partition_by)
-    if order:
-        writer_df = writer_df.sortWithinPartitions(*order)
+    writer_df = balanced(df, partition_by)
+    if sort_within:
+        writer_df = writer_df.sortWithinPartitions(*partition_by, *sort_within)
     writer = writer_df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

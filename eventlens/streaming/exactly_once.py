@@ -40,7 +40,9 @@ class BatchTables:
         return f"{self.root}/{name}"
 
     def write(self, df: DataFrame, name: str, batch_id: int, attempt: str) -> None:
-        df.write.mode("errorifexists").parquet(f"{self.path(name)}/batch_id={batch_id}/attempt={attempt}")
+        """Write one partial; adaptive execution sizes the files (few for small partials)."""
+        df.hint("rebalance").write.mode("errorifexists") \
+            .parquet(f"{self.path(name)}/batch_id={batch_id}/attempt={attempt}")
 
     def commit(self, spark: SparkSession, batch_id: int, attempt: str) -> None:
         """Record that every table of this attempt of the batch is fully written."""
