@@ -105,14 +105,18 @@ def resume_archive_ingest(spark: SparkSession, folder: str, out_root: str | None
         chunk = files[position:position + files_per_step]
         names = [name for name, _ in chunk]
         attempt = uuid.uuid4().hex
-        fresh = normalise_events(raw.where(F.col("source_file").isin(names)))
-        written = ingested_events(spark, root).select("day", "id")
+        fresh = normalise_events(raw.where(F.col("source_file").isin(names))).persist()
+        # Copies share their event time, so only the days of this step can hold earlier copies;
+        # naming them lets the read of the event table prune every other day partition.
+        days = [r["day"] for r in fresh.select("day").distinct().collect()]
+        written = ingested_events(spark, root).where(F.col("day").isin(days)).select("day", "id")
         new_events = fresh.join(written, ["day", "id"], "left_anti")
         new_events.sortWithinPartitions("day").write.mode("errorifexists").partitionBy("day") \
             .parquet(f"{root}/events/step={step}/attempt={attempt}")
         spark.createDataFrame([(name, lines, True, step, attempt) for name, lines in chunk],
                               PROGRESS_SCHEMA).coalesce(1).write.mode("errorifexists") \
             .parquet(f"{root}/progress/step-{step:08d}")
+        fresh.unpersist()
         position += len(chunk)
         step += 1
         steps_run += 1
