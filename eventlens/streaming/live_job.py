@@ -132,9 +132,13 @@ def run_live_job(spark: SparkSession, folder: str, out_root: str | None = None,
         ordered, lambda df, bid: write_batch(df, tables.ordered, "ordered", bid),
         f"{root}/checkpoints/ordered")
 
+    # Redelivered copies share id and (whole-second) event time, so deduplicating
+    # on both behind the watermark counts each event once per second while the
+    # dedup state only spans the lateness limit, and each window is a plain count.
     per_second = (ordered.withWatermark("created_at", LATENESS)
+                  .dropDuplicates(["id", "created_at"])
                   .groupBy(F.window("created_at", "1 second"))
-                  .agg(F.size(F.collect_set("id")).cast("long").alias("events"))
+                  .agg(F.count(F.lit(1)).alias("events"))
                   .select(F.col("window.start").alias("second_start"), "events"))
     run_until_caught_up(
         per_second,
