@@ -24,6 +24,7 @@ from eventlens.operators.dedup import numeric_id
 from eventlens.operators.histogram import (Edges, duration_bounds, fixed_histogram, log_histogram,
                                            log_seconds)
 from eventlens.operators.topk import rank_within_group
+from eventlens.operators.upsert import latest_non_null
 from eventlens.sources.archive import read_raw_events
 
 TIMES = ["opening_time", "closing_time"]
@@ -49,8 +50,8 @@ def merge_latest(df: DataFrame, keys: list[str], values: list[str] = TIMES) -> D
     """
     aggs = []
     for v in values:
-        order = F.when(F.col(v).isNotNull(), F.col(f"{v}__order"))
-        aggs += [F.max_by(F.col(v), order).alias(v), F.max(order).alias(f"{v}__order")]
+        aggs += [latest_non_null(v, f"{v}__order").alias(v),
+                 F.max(F.when(F.col(v).isNotNull(), F.col(f"{v}__order"))).alias(f"{v}__order")]
     return df.groupBy(*keys).agg(*aggs)
 
 

@@ -7,7 +7,10 @@ functions the backfill jobs use, and their outputs are written as per-batch
 partials with a commit record (``exactly_once.BatchTables``).  The final
 tables are the partials summed (counters) or merged (closing-time upserts).
 Because a replayed batch writes a new attempt that readers ignore once one is
-recorded, replays, stops and restarts leave every table unchanged.
+recorded, replays, stops and restarts leave every table unchanged.  Once
+``compact_after`` batches piled up, each table's partials are folded into one
+(sums for counters, the merge for closing times), so the number of folders a
+reader opens stays bounded on a long-running stream.
 
 Closing-time upserts need no deduplication: the last-write-wins merge is
 idempotent, so repeated lines cannot change it.
@@ -25,7 +28,8 @@ from eventlens.plans import closing, contributors, watched
 from eventlens.plans.activity import DAILY_STATS_COLUMNS, daily_stats_from_archive
 from eventlens.sources.archive import stream_raw_events
 from eventlens.sources.watch_list import read_watch_list
-from eventlens.streaming.exactly_once import BatchTables, new_attempt, run_until_caught_up
+from eventlens.streaming.exactly_once import (COMPACT_AFTER, BatchTables, compact_if_due, new_attempt,
+                                              run_until_caught_up, sum_fold)
 
 _L, _S, _I, _B = T.LongType(), T.StringType(), T.IntegerType(), T.BooleanType()
 _TS = T.TimestampType()
@@ -79,30 +83,58 @@ def _batch_writer(tables: BatchTables, outputs):
     return process
 
 
+# Key columns of every counter table; the other columns are summed.
+KEYS = {
+    "daily_stats": ["day"],
+    "contributions": ["day", "username"],
+    "pull_requests": ["day", "is_bot", "were_accepted"],
+    "event_types": ["day", "is_bot", "event_type"],
+    "watched_stars": ["repo_name", "day"],
+    "watched_contributions": ["repo_name", "month", "username"],
+}
+CLOSING_KEYS = ["kind", "repo_name", "number"]
+
+
+def _measures(name: str) -> list[str]:
+    return [f.name for f in SCHEMAS[name].fields if f.name not in KEYS[name]]
+
+
 def _sum(spark: SparkSession, tables: BatchTables, name: str, keys: list[str]) -> DataFrame:
     schema = SCHEMAS[name]
-    measures = [f.name for f in schema.fields if f.name not in keys]
-    return tables.read_sum(spark, name, schema, keys, measures).select(*schema.fieldNames())
+    return tables.read_sum(spark, name, schema, keys, _measures(name)).select(*schema.fieldNames())
+
+
+def _fold(name: str):
+    if name == "closing_times":
+        return lambda rows: closing.merge_latest(rows, CLOSING_KEYS)
+    return sum_fold(KEYS[name], _measures(name))
+
+
+def _run(spark: SparkSession, stream: DataFrame, tables: BatchTables, outputs, checkpoint: str,
+         compact_after: int) -> None:
+    """Run the stream until caught up, then fold the partials once enough batches piled up."""
+    folds = {name: (SCHEMAS[name], _fold(name)) for name in outputs}
+    run_until_caught_up(stream, _batch_writer(tables, outputs), checkpoint,
+                        then=lambda: compact_if_due(spark, tables, folds, compact_after))
 
 
 # ---------------------------------------------------------------- daily totals
 
 def run_incremental_daily_counters(spark: SparkSession, folder: str, out_root: str | None = None,
-                                   lines: DataFrame | None = None, max_files_per_trigger: int | None = None
-                                   ) -> DataFrame:
+                                   lines: DataFrame | None = None, max_files_per_trigger: int | None = None,
+                                   compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Bring the daily totals up to date from the streamed archive; return the table."""
     root = _root(spark, folder, "daily_counters", out_root)
     tables = BatchTables(f"{root}/tables")
     stream = _source(spark, folder, lines, max_files_per_trigger).dropDuplicates(["id"])
-    run_until_caught_up(stream, _batch_writer(tables, {"daily_stats": daily_stats_from_archive}),
-                        f"{root}/checkpoint")
+    _run(spark, stream, tables, {"daily_stats": daily_stats_from_archive}, f"{root}/checkpoint", compact_after)
     return _sum(spark, tables, "daily_stats", ["day"])
 
 
 # ---------------------------------------------------------------- bots and humans
 
 def _bot_human_tables(spark: SparkSession, folder: str, out_root: str | None, lines: DataFrame | None,
-                      max_files: int | None) -> BatchTables:
+                      max_files: int | None, compact_after: int = COMPACT_AFTER) -> BatchTables:
     root = _root(spark, folder, "bot_human_counters", out_root)
     tables = BatchTables(f"{root}/tables")
     stream = _source(spark, folder, lines, max_files).dropDuplicates(["id"])
@@ -111,18 +143,18 @@ def _bot_human_tables(spark: SparkSession, folder: str, out_root: str | None, li
         "pull_requests": contributors.pull_requests_by_acceptance,
         "event_types": contributors.events_per_type_by_day,
     }
-    run_until_caught_up(stream, _batch_writer(tables, outputs), f"{root}/checkpoint")
+    _run(spark, stream, tables, outputs, f"{root}/checkpoint", compact_after)
     return tables
 
 
 def run_bot_human_counters_stream(spark: SparkSession, folder: str, out_root: str | None = None,
-                                  lines: DataFrame | None = None, max_files_per_trigger: int | None = None
-                                  ) -> DataFrame:
+                                  lines: DataFrame | None = None, max_files_per_trigger: int | None = None,
+                                  compact_after: int = COMPACT_AFTER) -> DataFrame:
     """One streamed read feeding the contribution, pull-request and event-type tables.
 
     Returns the contribution table; ``bot_human_tables`` reads all three.
     """
-    tables = _bot_human_tables(spark, folder, out_root, lines, max_files_per_trigger)
+    tables = _bot_human_tables(spark, folder, out_root, lines, max_files_per_trigger, compact_after)
     return contributions_table(spark, tables)
 
 
@@ -142,7 +174,7 @@ def bot_human_tables(spark: SparkSession, tables: BatchTables) -> dict[str, Data
 # ---------------------------------------------------------------- watched repositories
 
 def _watch_tables(spark: SparkSession, folder: str, out_root: str | None, lines: DataFrame | None,
-                  max_files: int | None) -> BatchTables:
+                  max_files: int | None, compact_after: int = COMPACT_AFTER) -> BatchTables:
     root = _root(spark, folder, "watch_list_counters", out_root)
     tables = BatchTables(f"{root}/tables")
     watch = read_watch_list(spark, folder)
@@ -151,18 +183,18 @@ def _watch_tables(spark: SparkSession, folder: str, out_root: str | None, lines:
         "watched_stars": lambda b: watched.watched_repo_stars_by_day(b, watch),
         "watched_contributions": lambda b: watched.repo_contributions_by_month(b, watch),
     }
-    run_until_caught_up(stream, _batch_writer(tables, outputs), f"{root}/checkpoint")
+    _run(spark, stream, tables, outputs, f"{root}/checkpoint", compact_after)
     return tables
 
 
 def run_watch_list_counters_stream(spark: SparkSession, folder: str, out_root: str | None = None,
-                                   lines: DataFrame | None = None, max_files_per_trigger: int | None = None
-                                   ) -> DataFrame:
+                                   lines: DataFrame | None = None, max_files_per_trigger: int | None = None,
+                                   compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Star and contributor tables of the watched repositories from one streamed read.
 
     Returns the daily star table; ``watched_contribution_table`` reads the other.
     """
-    tables = _watch_tables(spark, folder, out_root, lines, max_files_per_trigger)
+    tables = _watch_tables(spark, folder, out_root, lines, max_files_per_trigger, compact_after)
     return _sum(spark, tables, "watched_stars", ["repo_name", "day"])
 
 
@@ -181,8 +213,8 @@ def _closing_partial(batch: DataFrame) -> DataFrame:
 
 
 def run_closing_times_merge_stream(spark: SparkSession, folder: str, out_root: str | None = None,
-                                   lines: DataFrame | None = None, max_files_per_trigger: int | None = None
-                                   ) -> DataFrame:
+                                   lines: DataFrame | None = None, max_files_per_trigger: int | None = None,
+                                   compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Closing times of pull requests and issues upserted from the streamed archive.
 
     The later event wins by event time (then numeric id), not by arrival, so
@@ -191,8 +223,7 @@ def run_closing_times_merge_stream(spark: SparkSession, folder: str, out_root: s
     root = _root(spark, folder, "closing_times", out_root)
     tables = BatchTables(f"{root}/tables")
     stream = _source(spark, folder, lines, max_files_per_trigger)
-    run_until_caught_up(stream, _batch_writer(tables, {"closing_times": _closing_partial}),
-                        f"{root}/checkpoint")
+    _run(spark, stream, tables, {"closing_times": _closing_partial}, f"{root}/checkpoint", compact_after)
     parts = tables.read(spark, "closing_times", SCHEMAS["closing_times"]).drop("batch_id")
-    merged = closing.merge_latest(parts, ["kind", "repo_name", "number"])
+    merged = closing.merge_latest(parts, CLOSING_KEYS)
     return merged.select("kind", "repo_name", "number", "opening_time", "closing_time")

@@ -11,8 +11,12 @@ an attempt that died half-way is never read.  Counters are then summed over batc
 upserts merged over batches with the same associative function that built
 each partial.
 
-Partials accumulate one folder per batch; a compaction job can fold old
-batches into one table, which readers treat as just another batch.
+Partials accumulate one folder per batch.  Compaction folds every committed
+batch up to some id into one table (summed, merged or just rewritten into
+fewer files) under ``_compacted/<table>/upto=<id>/attempt=<uuid>`` and then
+records it under ``_compactions``; readers take the newest recorded
+compaction and only the batches after it.  Old partials stay where they are
+(nothing is deleted), they are simply no longer read.
 """
 
 from __future__ import annotations
@@ -49,18 +53,51 @@ class BatchTables:
         spark.createDataFrame([(attempt,)], "attempt_id string").write.mode("errorifexists") \
             .parquet(f"{self.root}/_commits/batch_id={batch_id}/attempt={attempt}")
 
-    def committed(self, spark: SparkSession, name: str) -> list[str]:
-        """Folders of one committed attempt per batch id (the smallest recorded attempt)."""
+    def _batches(self, spark: SparkSession) -> dict[int, str]:
+        """One committed attempt per batch id (the smallest recorded attempt)."""
         try:
             records = spark.read.schema("attempt_id string, batch_id long").parquet(f"{self.root}/_commits")
             chosen = records.groupBy("batch_id").agg(F.min("attempt_id").alias("attempt")).collect()
         except Exception:
-            return []
-        return [f"{self.path(name)}/batch_id={r['batch_id']}/attempt={r['attempt']}" for r in chosen]
+            return {}
+        return {r["batch_id"]: r["attempt"] for r in chosen}
 
-    def read(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
-        """All committed partials of a table, with its ``batch_id``."""
-        folders = self.committed(spark, name)
+    def compactions(self, spark: SparkSession, name: str) -> list[tuple[int, str]]:
+        """The recorded compactions a reader of ``name`` uses, oldest first, as ``(upto, folder)``.
+
+        Each record covers the batches after ``from_batch`` up to ``upto``; the
+        chain is followed back from the newest record to one starting at the
+        first batch.  A fold starts there itself; segments link to the previous.
+        """
+        try:
+            records = spark.read.schema("attempt_id string, from_batch long, upto long") \
+                .parquet(f"{self.root}/_compactions/{name}")
+            rows = records.groupBy("upto").agg(F.min("attempt_id").alias("attempt"),
+                                               F.min_by("from_batch", "attempt_id").alias("from_batch")) \
+                .collect()
+        except Exception:
+            return []
+        by_upto = {r["upto"]: (r["from_batch"], r["attempt"]) for r in rows}
+        chain, upto = [], max(by_upto, default=-1)
+        while upto != -1:
+            if upto not in by_upto:
+                raise RuntimeError(f"compactions of {name} below {self.root} do not chain at batch {upto}")
+            from_batch, attempt = by_upto[upto]
+            chain.append((upto, f"{self.root}/_compacted/{name}/upto={upto}/attempt={attempt}"))
+            upto = from_batch
+        return chain[::-1]
+
+    def _covered(self, spark: SparkSession, name: str) -> int:
+        chain = self.compactions(spark, name)
+        return chain[-1][0] if chain else -1
+
+    def committed(self, spark: SparkSession, name: str, after: int = -1) -> list[str]:
+        """Folders of one committed attempt per batch id greater than ``after``."""
+        return [f"{self.path(name)}/batch_id={b}/attempt={a}"
+                for b, a in sorted(self._batches(spark).items()) if b > after]
+
+    def _read_batches(self, spark: SparkSession, name: str, schema: T.StructType, after: int) -> DataFrame:
+        folders = self.committed(spark, name, after)
         full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType()),
                                               T.StructField("attempt", T.StringType())])
         if not folders:
@@ -68,12 +105,85 @@ class BatchTables:
         return (spark.read.schema(full).option("basePath", self.path(name)).parquet(*folders)
                 .drop("attempt"))
 
+    def read(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
+        """Every committed row of a table, with its ``batch_id``: its compactions plus later batches."""
+        chain = self.compactions(spark, name)
+        batches = self._read_batches(spark, name, schema, chain[-1][0] if chain else -1)
+        if not chain:
+            return batches
+        full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+        return spark.read.schema(full).parquet(*[folder for _, folder in chain]).unionByName(batches)
+
     def read_sum(self, spark: SparkSession, name: str, schema: T.StructType, keys: list[str],
                  measures: list[str]) -> DataFrame:
         """A counter table: the partial sums of all batches added up per key."""
         parts = self.read(spark, name, schema)
         return parts.groupBy(*keys).agg(*[F.sum(m).cast("long").alias(m) for m in measures])
 
+    def uncompacted(self, spark: SparkSession, name: str) -> int:
+        """Number of committed batches a reader of ``name`` reads one by one."""
+        return len(self.committed(spark, name, self._covered(spark, name)))
+
+    def compact(self, spark: SparkSession, name: str, schema: T.StructType,
+                fold: Callable[[DataFrame], DataFrame] | None = None) -> int | None:
+        """Compact the committed batches of ``name``; return the last batch id covered.
+
+        With ``fold``, everything read so far (earlier compactions included) is
+        folded into one table that replaces them for readers; ``fold`` must be
+        the table's own combining step (a sum per key for counters, a merge for
+        upserts), taking rows with ``batch_id`` and returning the table's
+        columns.  Without ``fold`` (append-only tables) only the batches since
+        the last compaction are rewritten into one segment, so compaction never
+        copies the same rows twice.  Jobs compact under their stream's lock, so
+        compactions of a table never overlap.
+        """
+        batches = self._batches(spark)
+        covered = self._covered(spark, name)
+        upto = max(batches, default=-1)
+        if upto <= covered:
+            return covered if covered >= 0 else None
+        if fold is not None:
+            rows = self.read(spark, name, schema).where(F.col("batch_id") <= upto)
+            rows, from_batch = fold(rows), -1
+        else:
+            rows = self._read_batches(spark, name, schema, covered).where(F.col("batch_id") <= upto)
+            from_batch = covered
+        if "batch_id" not in rows.columns:
+            rows = rows.withColumn("batch_id", F.lit(upto).cast("long"))
+        attempt = new_attempt()
+        rows.select(*schema.fieldNames(), "batch_id").hint("rebalance").write.mode("errorifexists") \
+            .parquet(f"{self.root}/_compacted/{name}/upto={upto}/attempt={attempt}")
+        spark.createDataFrame([(attempt, from_batch)], "attempt_id string, from_batch long") \
+            .write.mode("errorifexists") \
+            .parquet(f"{self.root}/_compactions/{name}/upto={upto}/attempt={attempt}")
+        return upto
+
+
+# Committed batches a reader may have to open one by one before the job folds them.
+COMPACT_AFTER = 64
+
+
+def compact_if_due(spark: SparkSession, tables: BatchTables,
+                   folds: dict[str, tuple[T.StructType, Callable[[DataFrame], DataFrame] | None]],
+                   after: int = COMPACT_AFTER) -> bool:
+    """Compact every table in ``folds`` once the first one has ``after`` uncompacted batches.
+
+    All tables of a job share its batch ids, so one count decides for all.
+    """
+    first = next(iter(folds))
+    if after <= 0 or tables.uncompacted(spark, first) < after:
+        return False
+    for name, (schema, fold) in folds.items():
+        tables.compact(spark, name, schema, fold)
+    return True
+
+
+def sum_fold(keys: list[str], measures: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """The combining step of a counter table: one row per key with the summed measures."""
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*[F.sum(m).cast("long").alias(m) for m in measures])
+    return fold
+
 
 def new_attempt() -> str:
     return uuid.uuid4().hex
@@ -85,12 +195,14 @@ def _lock(checkpoint: str) -> threading.Lock:
 
 
 def run_until_caught_up(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
-                        output_mode: str = "append", name: str | None = None) -> None:
+                        output_mode: str = "append", name: str | None = None,
+                        then: Callable[[], object] | None = None) -> None:
     """Run ``process`` over every new micro-batch until the input is caught up, then stop.
 
     The checkpoint keeps source offsets and operator state, so a later call
     continues where this one stopped; only one run per checkpoint runs at a
-    time in this process.
+    time in this process, and ``then`` (such as a compaction) runs after the
+    stream stopped, still holding that turn.
     """
     with _lock(checkpoint):
         writer = (stream.writeStream.foreachBatch(process).outputMode(output_mode)
@@ -102,6 +214,8 @@ def run_until_caught_up(stream: DataFrame, process: Callable[[DataFrame, int], N
         error = query.exception()
         if error is not None:
             raise RuntimeError(f"streaming job at {checkpoint} failed: {error}")
+        if then is not None:
+            then()
 
 
 def start_continuous(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,

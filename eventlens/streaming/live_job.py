@@ -26,7 +26,8 @@ from eventlens.operators.dedup import first_per_key
 from eventlens.plans import live
 from eventlens.plans.activity import DAILY_STATS_COLUMNS, daily_stats
 from eventlens.sources.feed import ORDERED_TOPIC, decode_events, decode_ordered, quarantine_rows, stream_feed
-from eventlens.streaming.exactly_once import BatchTables, new_attempt, run_until_caught_up
+from eventlens.streaming.exactly_once import (COMPACT_AFTER, BatchTables, compact_if_due, new_attempt,
+                                              run_until_caught_up, sum_fold)
 
 LATENESS = "10 seconds"
 
@@ -64,6 +65,21 @@ COUNTERS = {
 }
 
 
+def _last_count_per_second(rows: DataFrame) -> DataFrame:
+    """Fold of the per-second table: the last count the stream emitted for each second."""
+    return rows.groupBy("second_start").agg(F.max_by("events", "batch_id").alias("events"),
+                                             F.max("batch_id").alias("batch_id"))
+
+
+# How each table's partials fold when compacted (None: append-only, rewritten as segments).
+EVENT_FOLDS = {
+    "events": None,
+    **{name: sum_fold(keys, measures) for name, (keys, measures) in COUNTERS.items()},
+    "star_fork_messages": None,
+    "quarantine": None,
+}
+
+
 class LiveTables:
     """The partial tables of the three live streams (each stream has its own batch ids)."""
 
@@ -108,12 +124,14 @@ def write_batch(df: DataFrame, tables: BatchTables, name: str, batch_id: int) ->
 
 
 def run_live_job(spark: SparkSession, folder: str, out_root: str | None = None,
-                 messages: DataFrame | None = None, max_files_per_trigger: int | None = None) -> LiveTables:
+                 messages: DataFrame | None = None, max_files_per_trigger: int | None = None,
+                 compact_after: int = COMPACT_AFTER) -> LiveTables:
     """Bring every live table of the feed in ``folder`` up to date; return the tables.
 
     ``messages`` may be any streaming DataFrame shaped like the message log
     (for example ``sources.feed.stream_kafka``); by default the stored log of
-    ``folder`` is read as a file stream.
+    ``folder`` is read as a file stream.  Each stream's partials are compacted
+    once ``compact_after`` batches piled up.
     """
     root = live_root(spark, folder, out_root)
     tables = LiveTables(root)
@@ -124,13 +142,17 @@ def run_live_job(spark: SparkSession, folder: str, out_root: str | None = None,
         F.concat(F.lit("message:"), F.col("partition").cast("string"), F.lit(":"),
                  F.col("offset").cast("string")))
     deduped = parsed.withColumn("_key", key).dropDuplicates(["_key"])
+    event_folds = {name: (SCHEMAS[name], fold) for name, fold in EVENT_FOLDS.items()}
     run_until_caught_up(deduped, lambda df, bid: live_events_batch(df, tables.events, bid),
-                        f"{root}/checkpoints/live_events")
+                        f"{root}/checkpoints/live_events",
+                        then=lambda: compact_if_due(spark, tables.events, event_folds, compact_after))
 
     ordered = decode_ordered(source.where(F.col("topic") == ORDERED_TOPIC)).drop("broker_ts")
     run_until_caught_up(
         ordered, lambda df, bid: write_batch(df, tables.ordered, "ordered", bid),
-        f"{root}/checkpoints/ordered")
+        f"{root}/checkpoints/ordered",
+        then=lambda: compact_if_due(spark, tables.ordered, {"ordered": (SCHEMAS["ordered"], None)},
+                                    compact_after))
 
     # Redelivered copies share id and (whole-second) event time, so deduplicating
     # on both behind the watermark counts each event once per second while the
@@ -144,7 +166,10 @@ def run_live_job(spark: SparkSession, folder: str, out_root: str | None = None,
         per_second,
         lambda df, bid: write_batch(df.sortWithinPartitions("second_start"), tables.per_second,
                                     "per_second", bid),
-        f"{root}/checkpoints/per_second", output_mode="update")
+        f"{root}/checkpoints/per_second", output_mode="update",
+        then=lambda: compact_if_due(spark, tables.per_second,
+                                    {"per_second": (SCHEMAS["per_second"], _last_count_per_second)},
+                                    compact_after))
     return tables
 
 

@@ -15,7 +15,9 @@ from eventlens.plans import activity, closing, contributors, live
 from eventlens.schema import RAW_EVENTS
 from eventlens.sources.archive import read_raw_events
 from eventlens.streaming import archive_jobs, ingest, live_job
-from eventlens.streaming.exactly_once import BatchTables
+from eventlens.schema import FEED_MESSAGES
+from eventlens.sources.feed import read_feed
+from eventlens.streaming.exactly_once import BatchTables, sum_fold
 from tests.oracle import data_dir, rows_of_spark
 
 
@@ -91,6 +93,66 @@ def test_replayed_batch_replaces_instead_of_adding(spark):
     assert [(r["day"], r["n"]) for r in total] == [("2025-03-01", 5)]
 
 
+def test_compaction_changes_no_table_and_skips_late_replays(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = BatchTables(root)
+    schema = spark.createDataFrame([], "day string, n long").schema
+
+    def batch(batch_id, rows, attempt):
+        for name in ("counts", "log"):
+            tables.write(spark.createDataFrame(rows, schema), name, batch_id, attempt)
+        tables.commit(spark, batch_id, attempt)
+
+    batch(0, [("d1", 1), ("d2", 2)], "a0")
+    batch(1, [("d1", 3)], "a1")
+    assert tables.compact(spark, "counts", schema, sum_fold(["day"], ["n"])) == 1
+    assert tables.compact(spark, "log", schema) == 1
+    batch(2, [("d2", 5)], "a2")
+    batch(1, [("d1", 3)], "a0x")  # a replay of a batch that is already compacted
+    assert tables.uncompacted(spark, "log") == 1
+    assert tables.compact(spark, "log", schema) == 2  # a second segment, batch 2 only
+    assert tables.compact(spark, "log", schema) == 2  # nothing new: no new segment
+    batch(3, [("d3", 7)], "a3")
+    counts = {r["day"]: r["n"] for r in tables.read_sum(spark, "counts", schema, ["day"], ["n"]).collect()}
+    assert counts == {"d1": 4, "d2": 7, "d3": 7}
+    log = sorted((r["day"], r["n"], r["batch_id"]) for r in tables.read(spark, "log", schema).collect())
+    assert log == [("d1", 1, 0), ("d1", 3, 1), ("d2", 2, 0), ("d2", 5, 2), ("d3", 7, 3)]
+    assert [upto for upto, _ in tables.compactions(spark, "log")] == [1, 2]
+    assert tables.compact(spark, "counts", schema, sum_fold(["day"], ["n"])) == 3
+    assert [upto for upto, _ in tables.compactions(spark, "counts")] == [3]
+    counts = {r["day"]: r["n"] for r in tables.read_sum(spark, "counts", schema, ["day"], ["n"]).collect()}
+    assert counts == {"d1": 4, "d2": 7, "d3": 7}
+
+
+def test_compacted_stream_tables_equal_the_batch_results(spark, raw):
+    daily = _run_in_stages(spark, raw, archive_jobs.run_incremental_daily_counters, compact_after=2)
+    _same(daily, activity.daily_stats_from_archive(raw))
+    contributions = _run_in_stages(spark, raw, archive_jobs.run_bot_human_counters_stream, compact_after=1)
+    _same(contributions, contributors.contributions_by_day(raw))
+    merged = _run_in_stages(spark, raw, archive_jobs.run_closing_times_merge_stream, compact_after=1)
+    plain = _run_in_stages(spark, raw, archive_jobs.run_closing_times_merge_stream, compact_after=0)
+    _same(merged, plain)
+
+
+def test_compacted_live_tables_equal_one_uncompacted_run(spark):
+    folder = data_dir("odd")
+    feed = read_feed(spark, folder)
+    staged = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out_root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = None
+    for part in feed.randomSplit([1.0, 1.0, 1.0], seed=7):
+        part.repartition(2).write.mode("append").parquet(staged)
+        messages = spark.readStream.schema(FEED_MESSAGES).option("maxFilesPerTrigger", "1").parquet(staged)
+        tables = live_job.run_live_job(spark, folder, out_root=out_root, messages=messages, compact_after=2)
+    assert tables.events.compactions(spark, "events")
+    for name in live_job.COUNTERS:
+        _same(live_job.read_counter(spark, tables, name),
+              live_job.read_counter(spark, live_job.run_live_job(spark, folder), name))
+    events = tables.events.read(spark, "events", live_job.SCHEMAS["events"])
+    assert events.count() == events.select("id").distinct().count() == \
+        live_job.run_decode_live_feed(spark, folder).count()
+
+
 def test_resume_ingest_after_stops_equals_one_run(spark, raw):
     folder = data_dir("odd")
     out_root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
