@@ -78,7 +78,7 @@ def write_run(df: DataFrame, table_path: str, partition_by: tuple[str, ...] = ()
         writer = writer.partitionBy(*partition_by)
     writer.parquet(run_path)
     # The run counts as complete only once this record exists.
-    df.sparkSession.createDataFrame([(run_id,)], "run_id string").write.mode("errorifexists") \
+    df.sparkSession.range(0, 1, 1, 1).select(F.lit(run_id).alias("run_id")).write.mode("errorifexists") \
         .parquet(f"{table_path}/_runs/run={run_id}")
     return run_path
 

@@ -50,7 +50,7 @@ class BatchTables:
 
     def commit(self, spark: SparkSession, batch_id: int, attempt: str) -> None:
         """Record that every table of this attempt of the batch is fully written."""
-        spark.createDataFrame([(attempt,)], "attempt_id string").write.mode("errorifexists") \
+        spark.range(0, 1, 1, 1).select(F.lit(attempt).alias("attempt_id")).write.mode("errorifexists") \
             .parquet(f"{self.root}/_commits/batch_id={batch_id}/attempt={attempt}")
 
     def _batches(self, spark: SparkSession) -> dict[int, str]:
@@ -153,7 +153,8 @@ class BatchTables:
         attempt = new_attempt()
         rows.select(*schema.fieldNames(), "batch_id").hint("rebalance").write.mode("errorifexists") \
             .parquet(f"{self.root}/_compacted/{name}/upto={upto}/attempt={attempt}")
-        spark.createDataFrame([(attempt, from_batch)], "attempt_id string, from_batch long") \
+        spark.range(0, 1, 1, 1).select(F.lit(attempt).alias("attempt_id"),
+                              F.lit(from_batch).cast("long").alias("from_batch")) \
             .write.mode("errorifexists") \
             .parquet(f"{self.root}/_compactions/{name}/upto={upto}/attempt={attempt}")
         return upto
