@@ -10,7 +10,10 @@ Any number of stops and restarts therefore gives the same progress rows and
 the same event table as one run.
 
 The loop on the driver only schedules steps; every step is a distributed job
-and only the list of hour files (one row per hour) comes to the driver.
+and only the list of hour files (one row per hour) comes to the driver.  A
+step's filter on ``source_file`` is pushed into the parquet scan, so an
+archive table stored in hour order (or partitioned by file) is read only in
+the row groups that hold the step's files, not once per step in full.
 """
 
 from __future__ import annotations
