@@ -22,12 +22,14 @@ compaction and only the batches after it.  Old partials stay where they are
 from __future__ import annotations
 
 import threading
+import time
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 _LOCKS: dict[str, threading.Lock] = {}
@@ -195,26 +197,55 @@ def _lock(checkpoint: str) -> threading.Lock:
         return _LOCKS.setdefault(checkpoint, threading.Lock())
 
 
+RESTARTS = 3
+RESTART_DELAY_SECONDS = 1.0
+
+
+def _supervised(start: Callable[[], StreamingQuery], checkpoint: str, restarts: int,
+                restart_delay: float) -> None:
+    """Run the query ``start`` makes until it stops; after a failure start it again, up to ``restarts`` times.
+
+    A restarted query continues from its checkpoint: the batch that failed is
+    planned again from the offset log and rewritten under a new attempt, so
+    the tables stay exactly once however often it is restarted.
+    """
+    failures = 0
+    while True:
+        query = start()
+        try:
+            query.awaitTermination()
+            error = query.exception()
+        except StreamingQueryException as exc:
+            error = exc
+        if error is None:
+            return
+        failures += 1
+        if failures > restarts:
+            raise RuntimeError(f"streaming job at {checkpoint} failed {failures} times: {error}")
+        time.sleep(restart_delay)
+
+
 def run_until_caught_up(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
                         output_mode: str = "append", name: str | None = None,
-                        then: Callable[[], object] | None = None) -> None:
+                        then: Callable[[], object] | None = None, restarts: int = RESTARTS,
+                        restart_delay: float = RESTART_DELAY_SECONDS) -> None:
     """Run ``process`` over every new micro-batch until the input is caught up, then stop.
 
     The checkpoint keeps source offsets and operator state, so a later call
     continues where this one stopped; only one run per checkpoint runs at a
     time in this process, and ``then`` (such as a compaction) runs after the
-    stream stopped, still holding that turn.
+    stream stopped, still holding that turn.  A failed run is restarted from
+    the checkpoint after ``restart_delay`` seconds, up to ``restarts`` times.
     """
-    with _lock(checkpoint):
+    def start() -> StreamingQuery:
         writer = (stream.writeStream.foreachBatch(process).outputMode(output_mode)
                   .option("checkpointLocation", checkpoint).trigger(availableNow=True))
         if name:
             writer = writer.queryName(name)
-        query: StreamingQuery = writer.start()
-        query.awaitTermination()
-        error = query.exception()
-        if error is not None:
-            raise RuntimeError(f"streaming job at {checkpoint} failed: {error}")
+        return writer.start()
+
+    with _lock(checkpoint):
+        _supervised(start, checkpoint, restarts, restart_delay)
         if then is not None:
             then()
 
@@ -224,3 +255,15 @@ def start_continuous(stream: DataFrame, process: Callable[[DataFrame, int], None
     """Start ``process`` on a processing-time trigger (a live job refreshed every ``every``)."""
     return (stream.writeStream.foreachBatch(process).outputMode(output_mode)
             .option("checkpointLocation", checkpoint).trigger(processingTime=every).start())
+
+
+def run_continuous(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
+                   every: str = "5 seconds", output_mode: str = "append", restarts: int = RESTARTS,
+                   restart_delay: float = RESTART_DELAY_SECONDS) -> None:
+    """Keep ``process`` running on a processing-time trigger, restarting it after failures.
+
+    Blocks until the query is stopped (for example through ``spark.streams``)
+    or has failed more than ``restarts`` times in this call.
+    """
+    _supervised(lambda: start_continuous(stream, process, checkpoint, every, output_mode),
+                checkpoint, restarts, restart_delay)

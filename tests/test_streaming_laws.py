@@ -10,6 +10,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlens.plans import activity, closing, contributors, live
 from eventlens.schema import RAW_EVENTS
@@ -17,7 +18,7 @@ from eventlens.sources.archive import read_raw_events
 from eventlens.streaming import archive_jobs, ingest, live_job
 from eventlens.schema import FEED_MESSAGES
 from eventlens.sources.feed import read_feed
-from eventlens.streaming.exactly_once import BatchTables, sum_fold
+from eventlens.streaming.exactly_once import BatchTables, new_attempt, run_until_caught_up, sum_fold
 from tests.oracle import data_dir, rows_of_spark
 
 
@@ -203,3 +204,50 @@ def test_thinned_hour_files_are_skipped_unless_redone(spark, raw):
     again = normalise.thin_hour_files(spark, raw, out)
     redone = normalise.thin_hour_files(spark, raw, out, redo=True)
     assert first.count() == again.count() == redone.count() == raw.count()
+
+
+def _failing_once_writer(tables, failures):
+    """A batch writer that, on its first call, dies between the two tables of batch 0."""
+    def process(df, batch_id):
+        attempt = new_attempt()
+        tables.write(df.select("id", "type"), "events", batch_id, attempt)
+        if not failures:
+            failures.append(batch_id)
+            raise ValueError("failure injected between the two tables of a batch")
+        tables.write(df.groupBy("type").agg(F.count(F.lit(1)).alias("events")), "per_type", batch_id,
+                     attempt)
+        tables.commit(df.sparkSession, batch_id, attempt)
+    return process
+
+
+def test_failed_batch_is_restarted_and_counted_once(spark, raw):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw.select("id", "type").repartition(4).write.parquet(f"{folder}/lines")
+    lines = spark.readStream.schema("id string, type string").option("maxFilesPerTrigger", "2") \
+        .parquet(f"{folder}/lines")
+    tables, failures = BatchTables(f"{root}/tables"), []
+    run_until_caught_up(lines, _failing_once_writer(tables, failures), f"{root}/checkpoint",
+                        restart_delay=0.1)
+    assert failures == [0]
+    events = tables.read(spark, "events", T.StructType.fromDDL("id string, type string")).drop("batch_id")
+    _same(events, raw.select("id", "type"))
+    counts = tables.read_sum(spark, "per_type", T.StructType.fromDDL("type string, events long"),
+                             ["type"], ["events"])
+    _same(counts, raw.groupBy("type").agg(F.count(F.lit(1)).cast("long").alias("events")))
+
+
+def test_stream_that_keeps_failing_gives_up_after_its_restarts(spark, raw):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw.select("id").write.parquet(f"{folder}/lines")
+    lines = spark.readStream.schema("id string").parquet(f"{folder}/lines")
+    calls = []
+
+    def always_fails(df, batch_id):
+        calls.append(batch_id)
+        raise ValueError("failure injected on every call")
+
+    with pytest.raises(RuntimeError, match="failed 3 times"):
+        run_until_caught_up(lines, always_fails, f"{root}/checkpoint", restarts=2, restart_delay=0.1)
+    assert calls == [0, 0, 0]
