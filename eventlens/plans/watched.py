@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens import storage
-from eventlens.functions.time import day_of_text, month_of_text
+from eventlens.functions.time import day_of_text, format_utc, month_of_text, parse_utc
 from eventlens.operators.dedup import one_per_id
 from eventlens.operators.sizing import broadcast_if_small
 from eventlens.operators.topk import rank_within_group
@@ -95,6 +95,25 @@ def repo_contributors_total(by_month: DataFrame) -> DataFrame:
     return ranked.select("repo_name", "rank", "username", "contributions")
 
 
+def repo_activity_by_hour(raw: DataFrame, watch: DataFrame) -> DataFrame:
+    """Events of each watched repository per UTC hour of the day, all 24 hours listed (0 when none).
+
+    Each event counts once (one row per ``id``); events whose time is not a
+    valid UTC timestamp have no hour and are left out.  The restriction to the
+    watch list is a broadcast semi join, the deduplication shuffles on ``id``
+    (so one very busy repository does not land in one task) and the count per
+    (repository, hour) is combined map-side before its shuffle.  The 24-hour
+    grid is generated per watch-list row with ``sequence``.
+    """
+    events = _watched(raw, watch).select(
+        "id", "repo_name", format_utc(parse_utc("created_at"), "H").cast("int").alias("hour"))
+    counts = one_per_id(events).where(F.col("hour").isNotNull()) \
+        .groupBy("repo_name", "hour").agg(F.count(F.lit(1)).alias("events"))
+    grid = watch.select("position", "repo_name", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    return grid.join(counts, ["repo_name", "hour"], "left").select(
+        "position", "repo_name", "hour", F.coalesce("events", F.lit(0)).cast("long").alias("events"))
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 def run_watched_repo_stars_by_day(spark: SparkSession, folder: str, out_root: str | None = None
@@ -133,6 +152,10 @@ def run_repo_contributors_total(spark: SparkSession, folder: str) -> DataFrame:
         repo_contributions_by_month(read_raw_events(spark, folder), read_watch_list(spark, folder)))
 
 
+def run_repo_activity_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return repo_activity_by_hour(read_raw_events(spark, folder), read_watch_list(spark, folder))
+
+
 # Reference SQL (DuckDB) over the tables raw_events and watch_list.
 WATCHED_REPO_STARS_BY_DAY_SQL = """
 SELECT repo_name, day, CAST(count(*) AS BIGINT) AS stars FROM (
@@ -182,3 +205,17 @@ FROM (SELECT repo_name, username, CAST(sum(contributions) AS BIGINT) AS contribu
       FROM ({REPO_CONTRIBUTIONS_BY_MONTH_SQL}) GROUP BY repo_name, username)
 WHERE contributions > 0
 """
+
+REPO_ACTIVITY_BY_HOUR_SQL = """
+SELECT w.position, w.repo_name, h.hour, CAST(coalesce(c.events, 0) AS BIGINT) AS events
+FROM watch_list w
+CROSS JOIN (SELECT CAST(unnest(range(0, 24)) AS INTEGER) AS hour) h
+LEFT JOIN (
+  SELECT repo_name, hour, count(*) AS events FROM (
+    SELECT DISTINCT ON (id) id, repo.name AS repo_name,
+           CASE WHEN regexp_full_match(created_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+                THEN hour(try_strptime(created_at, '%Y-%m-%dT%H:%M:%SZ')) END AS hour
+    FROM raw_events WHERE repo.name IN (SELECT repo_name FROM watch_list))
+  WHERE hour IS NOT NULL GROUP BY repo_name, hour) c
+  ON c.repo_name = w.repo_name AND c.hour = h.hour
+"""
