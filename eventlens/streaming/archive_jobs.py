@@ -1,10 +1,15 @@
 """Historical result tables kept current from the archive read as a stream.
 
-The archive is read as a file stream in arrival order.  Streaming
-deduplication on ``id`` (state kept in the checkpoint) drops repeated lines
-across micro-batches; each micro-batch then goes through the same batch
-functions the backfill jobs use, and their outputs are written as per-batch
-partials with a commit record (``exactly_once.BatchTables``).  The final
+The archive is read as a file stream in arrival order.  Lines repeated
+across micro-batches are dropped by an anti join of each micro-batch against
+the ids earlier batches recorded (``seen_ids``, one more partial table,
+partitioned by the day of the event time).  Copies of a line share their
+event time, so only the partitions of the batch's own days are read: the
+work per batch follows the batch's days, not the length of the stream, and
+the stream itself keeps no state.  Each micro-batch then goes through the
+same batch functions the backfill jobs use (they remove copies within the
+batch), and their outputs are written as per-batch partials with a commit
+record (``exactly_once.BatchTables``).  The final
 tables are the partials summed (counters) or merged (closing-time upserts).
 Because a replayed batch writes a new attempt that readers ignore once one is
 recorded, replays, stops and restarts leave every table unchanged.  Once
@@ -24,6 +29,7 @@ from pyspark.sql import types as T
 
 from eventlens import storage
 from eventlens.functions.predicates import is_bot
+from eventlens.functions.time import day_of_text, is_iso_utc
 from eventlens.plans import closing, contributors, watched
 from eventlens.plans.activity import DAILY_STATS_COLUMNS, daily_stats_from_archive
 from eventlens.sources.archive import stream_raw_events
@@ -48,13 +54,14 @@ SCHEMAS = {
                                    T.StructField("stars", _L)]),
     "watched_contributions": T.StructType([T.StructField("repo_name", _S), T.StructField("month", _S),
                                            T.StructField("username", _S), T.StructField("contributions", _L)]),
+    "seen_ids": T.StructType([T.StructField("day", _S), T.StructField("id", _S)]),
     "closing_times": T.StructType([
         T.StructField("kind", _S), T.StructField("repo_name", _S), T.StructField("number", _I),
         T.StructField("opening_time", _TS), T.StructField("opening_time__order", _ORDER),
         T.StructField("closing_time", _TS), T.StructField("closing_time__order", _ORDER)]),
 }
 
-# The archive fields the streaming jobs read; everything else is pruned before the state store.
+# The archive fields the streaming jobs read; everything else is pruned at the scan.
 _LINE_FIELDS = ["id", "type", "actor", "repo", "created_at", "payload", "source_file"]
 
 
@@ -67,11 +74,48 @@ def _source(spark: SparkSession, folder: str, lines: DataFrame | None, max_files
     return stream.select(*_LINE_FIELDS)
 
 
-def _batch_writer(tables: BatchTables, outputs):
-    """A ``foreachBatch`` function writing every output's partial and then the commit record."""
+def _seen_day(created_at: str = "created_at"):
+    """The ``seen_ids`` partition of a line: the day of its event time, ``-`` when it has none."""
+    return F.when(is_iso_utc(created_at), day_of_text(created_at)).otherwise(F.lit("-"))
+
+
+def _tables(root: str) -> BatchTables:
+    return BatchTables(f"{root}/tables", partition_by={"seen_ids": "day"})
+
+
+def _unseen(tables: BatchTables):
+    """Keep the lines of a micro-batch whose id no earlier batch recorded in ``seen_ids``.
+
+    Only committed batches before this one are read, so a replayed batch sees
+    exactly what its first attempt saw.  The days of the batch (a handful) are
+    listed first so that the read of ``seen_ids`` is pruned to their
+    partitions.  A null id counts as one id, as in the batch jobs.
+    """
+    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
+        lines = batch.withColumn("_seen_day", _seen_day())
+        days = [r[0] for r in lines.select("_seen_day").distinct().collect()]
+        seen = tables.read(batch.sparkSession, "seen_ids", SCHEMAS["seen_ids"]) \
+            .where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
+        fresh = lines.join(seen, (lines["_seen_day"] == seen["day"]) & lines["id"].eqNullSafe(seen["id"]),
+                           "left_anti")
+        return fresh.drop("_seen_day")
+    return prepare
+
+
+def _seen_ids(batch: DataFrame) -> DataFrame:
+    return batch.select(_seen_day().alias("day"), "id").distinct()
+
+
+def _batch_writer(tables: BatchTables, outputs, prepare=None):
+    """A ``foreachBatch`` function writing every output's partial and then the commit record.
+
+    ``prepare`` (batch, batch id) -> rows, when given, selects the rows every output reads.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         attempt = new_attempt()
+        if prepare is not None:
+            batch = prepare(batch, batch_id)
         batch = batch.persist()
         try:
             for name, build in outputs.items():
@@ -105,16 +149,26 @@ def _sum(spark: SparkSession, tables: BatchTables, name: str, keys: list[str]) -
 
 
 def _fold(name: str):
+    if name == "seen_ids":
+        return None
     if name == "closing_times":
         return lambda rows: closing.merge_latest(rows, CLOSING_KEYS)
     return sum_fold(KEYS[name], _measures(name))
 
 
 def _run(spark: SparkSession, stream: DataFrame, tables: BatchTables, outputs, checkpoint: str,
-         compact_after: int) -> None:
-    """Run the stream until caught up, then fold the partials once enough batches piled up."""
+         compact_after: int, dedup: bool = True) -> None:
+    """Run the stream until caught up, then fold the partials once enough batches piled up.
+
+    With ``dedup``, lines whose id an earlier batch saw are dropped first and
+    the batch's ids are recorded in ``seen_ids``.
+    """
+    prepare = None
+    if dedup:
+        outputs = {**outputs, "seen_ids": _seen_ids}
+        prepare = _unseen(tables)
     folds = {name: (SCHEMAS[name], _fold(name)) for name in outputs}
-    run_until_caught_up(stream, _batch_writer(tables, outputs), checkpoint,
+    run_until_caught_up(stream, _batch_writer(tables, outputs, prepare), checkpoint,
                         then=lambda: compact_if_due(spark, tables, folds, compact_after))
 
 
@@ -125,8 +179,8 @@ def run_incremental_daily_counters(spark: SparkSession, folder: str, out_root: s
                                    compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Bring the daily totals up to date from the streamed archive; return the table."""
     root = _root(spark, folder, "daily_counters", out_root)
-    tables = BatchTables(f"{root}/tables")
-    stream = _source(spark, folder, lines, max_files_per_trigger).dropDuplicates(["id"])
+    tables = _tables(root)
+    stream = _source(spark, folder, lines, max_files_per_trigger)
     _run(spark, stream, tables, {"daily_stats": daily_stats_from_archive}, f"{root}/checkpoint", compact_after)
     return _sum(spark, tables, "daily_stats", ["day"])
 
@@ -136,8 +190,8 @@ def run_incremental_daily_counters(spark: SparkSession, folder: str, out_root: s
 def _bot_human_tables(spark: SparkSession, folder: str, out_root: str | None, lines: DataFrame | None,
                       max_files: int | None, compact_after: int = COMPACT_AFTER) -> BatchTables:
     root = _root(spark, folder, "bot_human_counters", out_root)
-    tables = BatchTables(f"{root}/tables")
-    stream = _source(spark, folder, lines, max_files).dropDuplicates(["id"])
+    tables = _tables(root)
+    stream = _source(spark, folder, lines, max_files)
     outputs = {
         "contributions": lambda b: contributors.contributions_by_day(b).drop("is_bot"),
         "pull_requests": contributors.pull_requests_by_acceptance,
@@ -176,9 +230,9 @@ def bot_human_tables(spark: SparkSession, tables: BatchTables) -> dict[str, Data
 def _watch_tables(spark: SparkSession, folder: str, out_root: str | None, lines: DataFrame | None,
                   max_files: int | None, compact_after: int = COMPACT_AFTER) -> BatchTables:
     root = _root(spark, folder, "watch_list_counters", out_root)
-    tables = BatchTables(f"{root}/tables")
+    tables = _tables(root)
     watch = read_watch_list(spark, folder)
-    stream = _source(spark, folder, lines, max_files).dropDuplicates(["id"])
+    stream = _source(spark, folder, lines, max_files)
     outputs = {
         "watched_stars": lambda b: watched.watched_repo_stars_by_day(b, watch),
         "watched_contributions": lambda b: watched.repo_contributions_by_month(b, watch),
@@ -223,7 +277,8 @@ def run_closing_times_merge_stream(spark: SparkSession, folder: str, out_root: s
     root = _root(spark, folder, "closing_times", out_root)
     tables = BatchTables(f"{root}/tables")
     stream = _source(spark, folder, lines, max_files_per_trigger)
-    _run(spark, stream, tables, {"closing_times": _closing_partial}, f"{root}/checkpoint", compact_after)
+    _run(spark, stream, tables, {"closing_times": _closing_partial}, f"{root}/checkpoint", compact_after,
+         dedup=False)
     parts = tables.read(spark, "closing_times", SCHEMAS["closing_times"]).drop("batch_id")
     merged = closing.merge_latest(parts, CLOSING_KEYS)
     return merged.select("kind", "repo_name", "number", "opening_time", "closing_time")

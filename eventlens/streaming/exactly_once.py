@@ -39,16 +39,24 @@ _LOCKS_GUARD = threading.Lock()
 class BatchTables:
     """The per-batch partial tables of one streaming job, below ``root``."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, partition_by: dict[str, str] | None = None):
         self.root = root.rstrip("/")
+        # Tables whose partials and compactions are written partitioned by a column, so that
+        # readers filtering on it open only the matching folders.
+        self.partition_by = dict(partition_by or {})
+
+    def _writer(self, df: DataFrame, name: str):
+        writer = df.hint("rebalance").write.mode("errorifexists")
+        if name in self.partition_by:
+            writer = writer.partitionBy(self.partition_by[name])
+        return writer
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def write(self, df: DataFrame, name: str, batch_id: int, attempt: str) -> None:
         """Write one partial; adaptive execution sizes the files (few for small partials)."""
-        df.hint("rebalance").write.mode("errorifexists") \
-            .parquet(f"{self.path(name)}/batch_id={batch_id}/attempt={attempt}")
+        self._writer(df, name).parquet(f"{self.path(name)}/batch_id={batch_id}/attempt={attempt}")
 
     def commit(self, spark: SparkSession, batch_id: int, attempt: str) -> None:
         """Record that every table of this attempt of the batch is fully written."""
@@ -114,7 +122,12 @@ class BatchTables:
         if not chain:
             return batches
         full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-        return spark.read.schema(full).parquet(*[folder for _, folder in chain]).unionByName(batches)
+        reader = spark.read.schema(full)
+        if name in self.partition_by:
+            # Partitioned segments share one root, so their partition folders are found below it.
+            reader = reader.option("basePath", f"{self.root}/_compacted/{name}")
+        segments = reader.parquet(*[folder for _, folder in chain]).select(*full.fieldNames())
+        return segments.unionByName(batches)
 
     def read_sum(self, spark: SparkSession, name: str, schema: T.StructType, keys: list[str],
                  measures: list[str]) -> DataFrame:
@@ -153,7 +166,7 @@ class BatchTables:
         if "batch_id" not in rows.columns:
             rows = rows.withColumn("batch_id", F.lit(upto).cast("long"))
         attempt = new_attempt()
-        rows.select(*schema.fieldNames(), "batch_id").hint("rebalance").write.mode("errorifexists") \
+        self._writer(rows.select(*schema.fieldNames(), "batch_id"), name) \
             .parquet(f"{self.root}/_compacted/{name}/upto={upto}/attempt={attempt}")
         spark.range(0, 1, 1, 1).select(F.lit(attempt).alias("attempt_id"),
                               F.lit(from_batch).cast("long").alias("from_batch")) \
