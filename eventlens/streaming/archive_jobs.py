@@ -34,8 +34,8 @@ from eventlens.plans import closing, contributors, watched
 from eventlens.plans.activity import DAILY_STATS_COLUMNS, daily_stats_from_archive
 from eventlens.sources.archive import stream_raw_events
 from eventlens.sources.watch_list import read_watch_list
-from eventlens.streaming.exactly_once import (COMPACT_AFTER, BatchTables, compact_if_due, new_attempt,
-                                              run_until_caught_up, sum_fold)
+from eventlens.streaming.exactly_once import (COMPACT_AFTER, SEEN, BatchTables, compact_if_due, new_attempt,
+                                              run_until_caught_up, seen_keys, sum_fold, unseen)
 
 _L, _S, _I, _B = T.LongType(), T.StringType(), T.IntegerType(), T.BooleanType()
 _TS = T.TimestampType()
@@ -54,7 +54,7 @@ SCHEMAS = {
                                    T.StructField("stars", _L)]),
     "watched_contributions": T.StructType([T.StructField("repo_name", _S), T.StructField("month", _S),
                                            T.StructField("username", _S), T.StructField("contributions", _L)]),
-    "seen_ids": T.StructType([T.StructField("day", _S), T.StructField("id", _S)]),
+    "seen_ids": SEEN,
     "closing_times": T.StructType([
         T.StructField("kind", _S), T.StructField("repo_name", _S), T.StructField("number", _I),
         T.StructField("opening_time", _TS), T.StructField("opening_time__order", _ORDER),
@@ -84,26 +84,15 @@ def _tables(root: str) -> BatchTables:
 
 
 def _unseen(tables: BatchTables):
-    """Keep the lines of a micro-batch whose id no earlier batch recorded in ``seen_ids``.
-
-    Only committed batches before this one are read, so a replayed batch sees
-    exactly what its first attempt saw.  The days of the batch (a handful) are
-    listed first so that the read of ``seen_ids`` is pruned to their
-    partitions.  A null id counts as one id, as in the batch jobs.
-    """
+    """Keep the lines of a micro-batch whose id no earlier batch recorded in ``seen_ids``."""
     def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
         lines = batch.withColumn("_seen_day", _seen_day())
-        days = [r[0] for r in lines.select("_seen_day").distinct().collect()]
-        seen = tables.read(batch.sparkSession, "seen_ids", SCHEMAS["seen_ids"]) \
-            .where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
-        fresh = lines.join(seen, (lines["_seen_day"] == seen["day"]) & lines["id"].eqNullSafe(seen["id"]),
-                           "left_anti")
-        return fresh.drop("_seen_day")
+        return unseen(lines, tables, "seen_ids", batch_id).drop("_seen_day")
     return prepare
 
 
 def _seen_ids(batch: DataFrame) -> DataFrame:
-    return batch.select(_seen_day().alias("day"), "id").distinct()
+    return seen_keys(batch.withColumn("_seen_day", _seen_day()))
 
 
 def _batch_writer(tables: BatchTables, outputs, prepare=None):

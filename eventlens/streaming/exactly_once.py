@@ -175,6 +175,31 @@ class BatchTables:
         return upto
 
 
+# Schema of a seen-key table: the partition day and the key.
+SEEN = T.StructType([T.StructField("day", T.StringType()), T.StructField("id", T.StringType())])
+
+
+def unseen(rows: DataFrame, tables: BatchTables, name: str, batch_id: int, day: str = "_seen_day",
+           key: str = "id") -> DataFrame:
+    """The rows whose (``day``, ``key``) no earlier committed batch recorded in the seen-key table ``name``.
+
+    ``name`` must be partitioned by ``day`` (see ``BatchTables(partition_by=...)``).
+    The days of ``rows`` (a handful per micro-batch) are listed first, so the
+    read is pruned to their partitions, and only batches before ``batch_id``
+    are read, so a replayed batch sees exactly what its first attempt saw.  A
+    null key counts as one key.
+    """
+    days = [r[0] for r in rows.select(day).distinct().collect()]
+    seen = tables.read(rows.sparkSession, name, SEEN) \
+        .where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
+    return rows.join(seen, (rows[day] == seen["day"]) & rows[key].eqNullSafe(seen["id"]), "left_anti")
+
+
+def seen_keys(rows: DataFrame, day: str = "_seen_day", key: str = "id") -> DataFrame:
+    """The seen-key rows a batch records for ``rows``."""
+    return rows.select(F.col(day).alias("day"), F.col(key).alias("id")).distinct()
+
+
 # Committed batches a reader may have to open one by one before the job folds them.
 COMPACT_AFTER = 64
 

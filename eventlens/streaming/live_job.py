@@ -1,8 +1,11 @@
 """The live screen job: the message feed read as a stream, kept in exactly-once tables.
 
 One streaming read of the live-events topic decodes every message, removes
-redeliveries with streaming deduplication on the event id (undecodable
-messages are keyed by their position instead), and writes per micro-batch:
+redeliveries (decoded events by id, undecodable messages by their position)
+within each micro-batch and against the keys earlier batches recorded in two
+seen-key tables partitioned by day (the event's day for ids, the broker's day
+for positions: copies share both), so the stream keeps no per-key state, and
+writes per micro-batch:
 the decoded events, the quarantine of undecodable messages, the star/fork
 messages for downstream consumers, and partial sums of the four live
 counters.  A second read of the ordered topic keeps its (id, time) rows and
@@ -21,13 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens import storage
-from eventlens.functions.time import time_of_day
+from eventlens.functions.time import format_utc, time_of_day
 from eventlens.operators.dedup import first_per_key
 from eventlens.plans import live
 from eventlens.plans.activity import DAILY_STATS_COLUMNS, daily_stats
 from eventlens.sources.feed import ORDERED_TOPIC, decode_events, decode_ordered, quarantine_rows, stream_feed
-from eventlens.streaming.exactly_once import (COMPACT_AFTER, BatchTables, compact_if_due, new_attempt,
-                                              run_until_caught_up, sum_fold)
+from eventlens.streaming.exactly_once import (COMPACT_AFTER, SEEN, BatchTables, compact_if_due, new_attempt,
+                                              run_until_caught_up, seen_keys, sum_fold, unseen)
 
 LATENESS = "10 seconds"
 
@@ -56,6 +59,8 @@ SCHEMAS = {
                              T.StructField("partition", _I), T.StructField("offset", _L)]),
     "per_second": T.StructType([T.StructField("second_start", T.TimestampType()),
                                 T.StructField("events", _L)]),
+    "seen_ids": SEEN,
+    "seen_positions": SEEN,
 }
 COUNTERS = {
     "daily_stats": (["day"], DAILY_STATS_COLUMNS[1:]),
@@ -77,6 +82,8 @@ EVENT_FOLDS = {
     **{name: sum_fold(keys, measures) for name, (keys, measures) in COUNTERS.items()},
     "star_fork_messages": None,
     "quarantine": None,
+    "seen_ids": None,
+    "seen_positions": None,
 }
 
 
@@ -84,7 +91,8 @@ class LiveTables:
     """The partial tables of the three live streams (each stream has its own batch ids)."""
 
     def __init__(self, root: str):
-        self.events = BatchTables(f"{root}/tables/live_events")
+        self.events = BatchTables(f"{root}/tables/live_events",
+                                  partition_by={"seen_ids": "day", "seen_positions": "day"})
         self.ordered = BatchTables(f"{root}/tables/ordered")
         self.per_second = BatchTables(f"{root}/tables/per_second")
 
@@ -93,13 +101,28 @@ def live_root(spark: SparkSession, folder: str, out_root: str | None = None) ->
     return f"{storage.shared_root(spark, out_root)}/live/{storage.input_key(folder)}"
 
 
+def _new_events(batch: DataFrame, tables: BatchTables, batch_id: int) -> DataFrame:
+    """Decoded events of the batch, once per id, that no earlier batch recorded."""
+    events = decode_events(batch).select(*SCHEMAS["events"].fieldNames()).dropDuplicates(["id"]) \
+        .withColumn("_seen_day", F.coalesce("day", F.lit("-")))
+    return unseen(events, tables, "seen_ids", batch_id)
+
+
+def _new_quarantine(batch: DataFrame, tables: BatchTables, batch_id: int) -> DataFrame:
+    """Undecodable messages of the batch, once per position, that no earlier batch recorded."""
+    rows = quarantine_rows(batch).dropDuplicates(["topic", "partition", "offset"]) \
+        .withColumn("_seen_day", F.coalesce(format_utc("broker_ts", "yyyy-MM-dd"), F.lit("-"))) \
+        .withColumn("_position", F.to_json(F.struct("topic", "partition", "offset")))
+    return unseen(rows, tables, "seen_positions", batch_id, key="_position")
+
+
 def live_events_batch(batch: DataFrame, tables: BatchTables, batch_id: int) -> None:
-    """Write every live table's partial for one micro-batch of new, parsed messages."""
+    """Write every live table's partial for one micro-batch of parsed messages."""
     attempt = new_attempt()
     spark = batch.sparkSession
     batch = batch.persist()
     try:
-        events = decode_events(batch).persist()
+        events = _new_events(batch, tables, batch_id).persist()
         try:
             tables.write(events.select(*SCHEMAS["events"].fieldNames()), "events", batch_id, attempt)
             tables.write(daily_stats(events).select(*DAILY_STATS_COLUMNS), "daily_stats", batch_id, attempt)
@@ -108,9 +131,15 @@ def live_events_batch(batch: DataFrame, tables: BatchTables, batch_id: int) -> N
                          batch_id, attempt)
             tables.write(live.topic_popularity_by_day(events), "topic_popularity_by_day", batch_id, attempt)
             tables.write(live.star_fork_messages(events), "star_fork_messages", batch_id, attempt)
+            tables.write(seen_keys(events), "seen_ids", batch_id, attempt)
         finally:
             events.unpersist()
-        tables.write(quarantine_rows(batch), "quarantine", batch_id, attempt)
+        bad = _new_quarantine(batch, tables, batch_id).persist()
+        try:
+            tables.write(bad.select(*SCHEMAS["quarantine"].fieldNames()), "quarantine", batch_id, attempt)
+            tables.write(seen_keys(bad, key="_position"), "seen_positions", batch_id, attempt)
+        finally:
+            bad.unpersist()
         tables.commit(spark, batch_id, attempt)
     finally:
         batch.unpersist()
@@ -138,12 +167,8 @@ def run_live_job(spark: SparkSession, folder: str, out_root: str | None = None,
     source = messages if messages is not None else stream_feed(spark, folder, max_files_per_trigger)
 
     parsed = live.live_messages(source)
-    key = F.when(F.col("_valid"), F.try_variant_get(F.col("_v"), "$.id", "string")).otherwise(
-        F.concat(F.lit("message:"), F.col("partition").cast("string"), F.lit(":"),
-                 F.col("offset").cast("string")))
-    deduped = parsed.withColumn("_key", key).dropDuplicates(["_key"])
     event_folds = {name: (SCHEMAS[name], fold) for name, fold in EVENT_FOLDS.items()}
-    run_until_caught_up(deduped, lambda df, bid: live_events_batch(df, tables.events, bid),
+    run_until_caught_up(parsed, lambda df, bid: live_events_batch(df, tables.events, bid),
                         f"{root}/checkpoints/live_events",
                         then=lambda: compact_if_due(spark, tables.events, event_folds, compact_after))
 

@@ -251,3 +251,24 @@ def test_stream_that_keeps_failing_gives_up_after_its_restarts(spark, raw):
     with pytest.raises(RuntimeError, match="failed 3 times"):
         run_until_caught_up(lines, always_fails, f"{root}/checkpoint", restarts=2, restart_delay=0.1)
     assert calls == [0, 0, 0]
+
+
+def test_live_tables_drop_messages_seen_in_earlier_batches(spark):
+    folder = data_dir("odd")
+    feed = read_feed(spark, folder)
+    staged = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out_root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    parts = feed.randomSplit([1.0, 1.0], seed=11)
+    # The last stage delivers the first stage's file again, positions included.
+    tables = None
+    for part in [parts[0], parts[1], parts[0]]:
+        part.coalesce(1).write.mode("append").parquet(staged)
+        messages = spark.readStream.schema(FEED_MESSAGES).option("maxFilesPerTrigger", "1").parquet(staged)
+        tables = live_job.run_live_job(spark, folder, out_root=out_root, messages=messages)
+    quarantine = tables.events.read(spark, "quarantine", live_job.SCHEMAS["quarantine"]).drop("batch_id")
+    _same(quarantine, live.quarantine(feed).select(*live_job.SCHEMAS["quarantine"].fieldNames()))
+    events = tables.events.read(spark, "events", live_job.SCHEMAS["events"]).drop("batch_id")
+    _same(events, live.feed_events(feed).select(*live_job.SCHEMAS["events"].fieldNames()))
+    for name in live_job.COUNTERS:
+        _same(live_job.read_counter(spark, tables, name),
+              live_job.read_counter(spark, live_job.run_live_job(spark, folder), name))
