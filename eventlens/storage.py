@@ -31,10 +31,8 @@ def shared_root(spark: SparkSession, root: str | None = None) -> str:
     checkpoint = spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint.rstrip("/") + "/eventlens"
-    # Last resort: the session's table location, which a cluster sets to shared storage.
-    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-    if warehouse:
-        return warehouse.rstrip("/") + "/eventlens"
+    # The table location is not used as a fallback: by default it is a folder on the
+    # driver's local disk, which executors on other machines cannot read.
     raise RuntimeError(
         f"no shared folder: set {SHARED_DIR_CONF} (or {TABLES_CONF}) on the session, "
         "or pass an explicit root")
