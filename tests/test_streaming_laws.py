@@ -18,7 +18,8 @@ from eventlens.sources.archive import read_raw_events
 from eventlens.streaming import archive_jobs, ingest, live_job
 from eventlens.schema import FEED_MESSAGES
 from eventlens.sources.feed import read_feed
-from eventlens.streaming.exactly_once import BatchTables, new_attempt, run_until_caught_up, sum_fold
+from eventlens.streaming.exactly_once import (BatchTables, new_attempt, run_until_caught_up, seen_keys, sum_fold,
+                                              unseen)
 from tests.oracle import data_dir, rows_of_spark
 
 
@@ -272,3 +273,22 @@ def test_live_tables_drop_messages_seen_in_earlier_batches(spark):
     for name in live_job.COUNTERS:
         _same(live_job.read_counter(spark, tables, name),
               live_job.read_counter(spark, live_job.run_live_job(spark, folder), name))
+
+
+def test_unseen_drops_keys_of_earlier_committed_batches_only(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = BatchTables(root, partition_by={"seen": "day"})
+    schema = "_seen_day string, id string, n int"
+    first = spark.createDataFrame([("2025-03-01", "1", 1), ("2025-03-01", None, 2), ("-", "7", 3)], schema)
+    tables.write(seen_keys(unseen(first, tables, "seen", 0)), "seen", 0, "a1")
+    tables.commit(spark, 0, "a1")
+    # An attempt of batch 1 that died before its commit record must not hide its keys.
+    tables.write(seen_keys(spark.createDataFrame([("2025-03-02", "9", 0)], schema)), "seen", 1, "dead")
+
+    later = spark.createDataFrame([("2025-03-01", "1", 4), ("2025-03-01", None, 5), ("-", "7", 6),
+                                   ("2025-03-02", "9", 8), ("2025-03-01", "2", 9)], schema)
+    kept = sorted(r["n"] for r in unseen(later, tables, "seen", 1).collect())
+    # Ids seen only by the dead attempt stay, as do new ids.
+    assert kept == [8, 9]
+    # A replay of batch 0 sees no batch before it, so it keeps what its first attempt kept.
+    assert sorted(r["n"] for r in unseen(first, tables, "seen", 0).collect()) == [1, 2, 3]
