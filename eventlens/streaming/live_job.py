@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens import storage
-from eventlens.functions.time import format_utc, time_of_day
+from eventlens.functions.time import format_utc, is_iso_utc, time_of_day
 from eventlens.operators.dedup import first_per_key
 from eventlens.plans import live
 from eventlens.plans.activity import DAILY_STATS_COLUMNS, daily_stats
@@ -104,7 +104,7 @@ def live_root(spark: SparkSession, folder: str, out_root: str | None = None) ->
 def _new_events(batch: DataFrame, tables: BatchTables, batch_id: int) -> DataFrame:
     """Decoded events of the batch, once per id, that no earlier batch recorded."""
     events = decode_events(batch).select(*SCHEMAS["events"].fieldNames()).dropDuplicates(["id"]) \
-        .withColumn("_seen_day", F.coalesce("day", F.lit("-")))
+        .withColumn("_seen_day", F.when(is_iso_utc("created_at_text"), F.col("day")).otherwise(F.lit("-")))
     return unseen(events, tables, "seen_ids", batch_id)
 
 
