@@ -265,13 +265,23 @@ def compare_repos_closing_markers(spark: SparkSession, folder: str, repo_a: str,
     return closing_markers(log_table, bins.get(repo_a), bins.get(repo_b))
 
 
-def run_compare_repos_closing_markers(spark: SparkSession, folder: str) -> DataFrame:
-    """Markers for the two repositories with the most closed pull requests (ties by name)."""
-    durs = durations(_times(spark, folder, "pull_request"), ["repo_name"])
+def _busiest_markers(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """Markers for the two repositories with the most closed items of ``kind`` (ties by name)."""
+    durs = durations(_times(spark, folder, kind), ["repo_name"])
     busiest = durs.groupBy("repo_name").count().orderBy(F.desc("count"), F.asc("repo_name")).limit(2) \
         .collect()
     names = [row["repo_name"] for row in busiest] + [None, None]
-    return compare_repos_closing_markers(spark, folder, names[0], names[1], "pull_request")
+    return compare_repos_closing_markers(spark, folder, names[0], names[1], kind)
+
+
+def run_compare_repos_closing_markers(spark: SparkSession, folder: str) -> DataFrame:
+    """Markers for the two repositories with the most closed pull requests (ties by name)."""
+    return _busiest_markers(spark, folder, "pull_request")
+
+
+def run_compare_repos_issue_closing_markers(spark: SparkSession, folder: str) -> DataFrame:
+    """Markers for the two repositories with the most closed issues (ties by name)."""
+    return _busiest_markers(spark, folder, "issue")
 
 
 def run_label_closing_time_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,18 @@ def test_compare_markers_mark_the_bins_of_both_means(spark, folder):
     assert [tuple(r) for r in registered] == [tuple(r) for r in markers]
 
 
+def test_issue_markers_mark_the_bins_of_the_two_busiest_repositories(spark, folder):
+    summary = {r["repo_name"]: r for r in closing.run_repo_issue_closing_summary(spark, folder).collect()}
+    log_rows = closing.run_issue_closing_time_log_histogram(spark, folder).orderBy("bin").collect()
+    busiest = sorted(summary.values(), key=lambda r: (-r["closed_issues"], r["repo_name"]))[:2]
+    a, b = busiest[0]["repo_name"], busiest[1]["repo_name"]
+    markers = closing.run_compare_repos_issue_closing_markers(spark, folder).orderBy("bin").collect()
+    top = max(r["frequency"] for r in log_rows)
+    assert [r["frequency"] for r in markers] == [r["frequency"] for r in log_rows]
+    assert [r["marker_a"] for r in markers] == [top if r["bin"] == summary[a]["log_bin"] else 0 for r in log_rows]
+    assert [r["marker_b"] for r in markers] == [top if r["bin"] == summary[b]["log_bin"] else 0 for r in log_rows]
+
+
 def test_stored_histograms_hold_the_four_histograms(spark, folder):
     stored = {r["histogram_name"]: r for r in closing.run_stored_histograms(spark, folder).collect()}
     assert set(stored) == {"pull_requests_bar", "issues_bar", "pull_requests_log", "issues_log"}
