@@ -217,7 +217,7 @@ def train(docs: DataFrame, sample: int = 2000, longest: int = 20_000) -> Field:
         return texts.map(packed)
 
     parts, base = [], 0
-    for row in chosen.select(prepared("text").alias("nodes")).toLocalIterator():
+    for row in chosen.select(prepared("text").alias("nodes")).collect():
         data = np.frombuffer(row.nodes, np.int32).astype(np.int64)
         n, near = data[:2]
         features, labels, edges = np.split(data[2:], [8 * n, 9 * n])
