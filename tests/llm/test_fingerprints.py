@@ -15,9 +15,9 @@ def test_likeness_estimates_the_weighted_similarity(spark):
     rng = random.Random(1)
     pairs = []
     for i in range(300):
-        one = rng.choices([f"w{j}" for j in range(60)], weights=range(1, 61), k=120)
+        one = rng.choices([f"w{i}.{j}" for j in range(60)], weights=range(1, 61), k=120)
         cut = rng.randint(0, 120)
-        pairs.append((i, " ".join(one), " ".join(one[:cut] + rng.choices([f"v{j}" for j in range(60)], k=120 - cut))))
+        pairs.append((i, " ".join(one), " ".join(one[:cut] + rng.choices([f"v{i}.{j}" for j in range(60)], k=120 - cut))))
     frame = spark.createDataFrame(pairs, "id long, one string, other string")
     sides = [fingerprints(frame.selectExpr("id", f"{side} text"), 64).withColumnRenamed("fingerprint", side)
              for side in ("one", "other")]
