@@ -75,24 +75,33 @@ def anchored(width: int, short: int):
     return rows
 
 
-def sort_suffixes(data: bytes, width: int) -> np.ndarray:
-    """Starts of the suffixes of ``data`` in order of their first ``width`` bytes at least."""
+def sort_suffixes(data: bytes, width: int, wanted: np.ndarray | None = None) -> np.ndarray:
+    """Starts of the suffixes of ``data`` in order of their first ``width`` bytes at least.
+
+    If only some are ``wanted``, a few more come with them: those that their places follow from.
+    """
     codes = np.frombuffer(data, np.uint8).astype(np.int64)
     n = len(codes)
     differs = np.flatnonzero(np.append(codes[1:] != codes[:-1], True))
     end = differs[np.searchsorted(differs, np.arange(n))]  # last of the run of equal bytes
     smaller = (end < n - 1) & (codes[np.minimum(end + 1, n - 1)] > codes)
-    direct = np.array(sorted(np.flatnonzero(smaller).tolist(), key=lambda i: data[i:i + width]), np.int64)
+    wanted = np.ones(n, bool) if wanted is None else wanted.copy()
+    ahead = np.flatnonzero(wanted[:-1] & ~smaller[:-1]) + 1
+    while len(ahead := ahead[~wanted[ahead]]):
+        wanted[ahead] = True
+        ahead = ahead[~smaller[ahead] & (ahead < n - 1)] + 1
+    direct = np.array(sorted(np.flatnonzero(smaller & wanted).tolist(), key=lambda i: data[i:i + width]), np.int64)
     direct_of = np.split(direct, np.searchsorted(codes[direct], np.arange(1, 256)))
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
-    induced[codes[-1]].append(np.array([n - 1]))  # the last suffix is larger than the empty one
+    if wanted[-1]:
+        induced[codes[-1]].append(np.array([n - 1]))  # the last suffix is larger than the empty one
     result = []
 
     def scan(rows: np.ndarray) -> None:
         """Put the suffixes one byte before ``rows`` in line in their buckets, unless they are sorted already."""
         result.append(rows)
         before = rows[rows > 0] - 1
-        before = before[~smaller[before]]
+        before = before[~smaller[before] & wanted[before]]
         before = before[np.argsort(codes[before], kind="stable")]
         for own in np.split(before, np.flatnonzero(np.diff(codes[before])) + 1):
             if len(own):
@@ -109,7 +118,10 @@ def repeats(parts: list[bytes], width: int) -> list[list[int]]:
     """Starts of the windows of each part that occur elsewhere in the parts."""
     data = EDGE.join(parts)
     first = np.cumsum([0] + [len(p) + 1 for p in parts])
-    order = sort_suffixes(data, width).tolist()
+    wanted = np.zeros(len(data), bool)
+    for start, part in zip(first.tolist(), parts, strict=False):
+        wanted[start:start + len(part) - width + 1] = True
+    order = sort_suffixes(data, width, wanted).tolist()
     found = set()
     for one, other in zip(order, order[1:], strict=False):
         if data[one:one + width] == data[other:other + width]:
@@ -142,7 +154,7 @@ def sorted_shards(width: int):
 
         def spans() -> pd.DataFrame:
             found = repeats([r.around for r in held], width) if held else []
-            return pd.DataFrame([(r.doc_id, r.text_id, *run) for r, starts in zip(held, found, strict=True)
+            return pd.DataFrame([(r.doc_id, r.text_id, *run) for r, starts in zip(held, found, strict=True) if not r.gone
                                  for run in runs(starts, r.first, width)], columns=["doc_id", "text_id", "start", "end"])
         for batch in batches:
             for row in batch.itertuples():
@@ -159,9 +171,9 @@ def windows(width: int):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame([(r.doc_id, r.text_id, r.first + i, *(int(x) - (1 << 63) for x in divmod(
-                xxhash.xxh3_128_intdigest(r.around[i:i + width]), 1 << 64)))
-                for r in batch.itertuples() for i in range(len(r.around) - width + 1)],
-                columns=["doc_id", "text_id", "start", "high", "low"])
+                xxhash.xxh3_128_intdigest(r.around[i:i + width]), 1 << 64)),
+                r.gone) for r in batch.itertuples() for i in range(len(r.around) - width + 1)],
+                columns=["doc_id", "text_id", "start", "high", "low", "gone"])
     return rows
 
 
@@ -180,19 +192,22 @@ def repeated_spans(docs: DataFrame, width: int = 400, short: int = 32) -> DataFr
     whole = found.join(kinds.filter("n > 1").select("anchor", "high", "low"), ["anchor", "high", "low"]) \
         .select("doc_id", "text_id", F.col("first").cast("long").alias("start"), (F.col("last") + width).cast("long").alias("end"))
 
-    # One of each kind of surroundings is compared with the other kinds of its anchor.
+    # One of each kind of surroundings is compared with the other kinds of its anchor.  Kinds that occur
+    # several times are gone already, but what they share with others goes there, too.
     one = F.min(F.struct("doc_id", "text_id", "first", "last")).alias("_one")
     differing = found.join(kinds.filter("kinds > 1"), ["anchor", "high", "low"]) \
-        .groupBy("anchor", "high", "low", "kinds").agg(one).select("anchor", "kinds", "_one.*")
+        .groupBy("anchor", "high", "low", "kinds").agg(one, F.count("*").alias("n")) \
+        .select("anchor", "kinds", (F.col("n") > 1).alias("gone"), "_one.*")
 
     around = F.substring(F.col("text").cast("binary"), F.col("first") + 1, F.col("last") - F.col("first") + width)
     parts = docs.join(differing, ["doc_id", "text_id"]) \
-        .select("anchor", "kinds", "doc_id", "text_id", "first", around.alias("around")).checkpoint()
+        .select("anchor", "kinds", "gone", "doc_id", "text_id", "first", around.alias("around")).checkpoint()
     few = parts.filter(F.col("kinds") <= CROWD).repartition("anchor").sortWithinPartitions("anchor") \
         .mapInPandas(sorted_shards(width), SPANS)
-    each = parts.filter(F.col("kinds") > CROWD).mapInPandas(windows(width), "doc_id long, text_id long, start long, high long, low long")
+    each = parts.filter(F.col("kinds") > CROWD).mapInPandas(
+        windows(width), "doc_id long, text_id long, start long, high long, low long, gone boolean")
     several = each.groupBy("high", "low").agg(F.count("*").alias("n")).filter("n > 1").select("high", "low")
-    many = each.join(several, ["high", "low"]).select("doc_id", "text_id", "start", (F.col("start") + width).alias("end"))
+    many = each.filter("not gone").join(several, ["high", "low"]).select("doc_id", "text_id", "start", (F.col("start") + width).alias("end"))
     return whole.unionByName(few).unionByName(many)
 
 
