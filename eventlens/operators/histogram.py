@@ -66,7 +66,8 @@ def log_edges(lo: float, hi: float, bins: int = LOG_BINS) -> Edges:
     """``bins`` equal-width edges from lo to hi, widened by 0.5 each way when lo equals hi."""
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
-    values = [lo + i * (hi - lo) / bins for i in range(bins + 1)]
+    # The outer edges are lo and hi themselves: computed ones may round to just inside them.
+    values = [lo, *[lo + i * (hi - lo) / bins for i in range(1, bins)], hi]
     return Edges(tuple(values), first_bin=1)
 
 

@@ -197,9 +197,8 @@ def thin_hour_files(spark: SparkSession, raw: DataFrame, out_root: str, redo: bo
 
 def read_thinned(spark: SparkSession, out_root: str) -> DataFrame | None:
     """Thinned lines, each hour file from its newest run."""
-    try:
-        df = spark.read.option("basePath", out_root).parquet(f"{out_root}/run=*")
-    except Exception:
+    df = storage.if_exists(lambda: spark.read.option("basePath", out_root).parquet(f"{out_root}/run=*"))
+    if df is None:
         return None
     newest = df.groupBy("source_file").agg(F.max("run").alias("run"))
     return df.join(newest, ["source_file", "run"], "left_semi").select(*THIN_COLUMNS)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from eventlens import storage
 from eventlens.operators.histogram import duration_bounds, fixed_histogram, log_histogram
-from eventlens.operators.sizing import broadcast_if_small
 from eventlens.plans import activity, archive_checks, closing, contributors, normalise, watched
 from eventlens.sources.archive import hour_range, read_raw_events
 from eventlens.sources.watch_list import read_watch_list
@@ -24,8 +23,7 @@ from eventlens.sources.watch_list import read_watch_list
 def archive_lines_in_range(raw: DataFrame, start_hour: datetime | str, end_hour: datetime | str
                            ) -> DataFrame:
     """Lines archived in the hour files of the inclusive range."""
-    hours = broadcast_if_small(hour_range(raw.sparkSession, start_hour, end_hour)
-                               .select(F.col("file_name").alias("source_file")))
+    hours = hour_range(raw.sparkSession, start_hour, end_hour).select(F.col("file_name").alias("source_file"))
     return raw.join(hours, "source_file", "left_semi")
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from eventlens import storage
 from eventlens.functions.time import day_of_text, format_utc, month_of_text, parse_utc
 from eventlens.operators.dedup import one_per_id
-from eventlens.operators.sizing import broadcast_if_small
 from eventlens.operators.topk import rank_within_group
 from eventlens.sources.archive import read_raw_events
 from eventlens.sources.watch_list import read_watch_list
@@ -26,7 +25,7 @@ MONTH_END = "2025-03-31"
 
 
 def _watched(raw: DataFrame, watch: DataFrame) -> DataFrame:
-    names = broadcast_if_small(watch.select("repo_name").distinct())
+    names = watch.select("repo_name").distinct()
     return raw.withColumn("repo_name", F.col("repo.name")).join(names, "repo_name", "left_semi")
 
 

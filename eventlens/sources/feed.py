@@ -62,8 +62,17 @@ def _string_field(v: Column, path: str) -> Column:
 
 
 def parsed_value(value: Column | str = "value") -> Column:
-    """Standard-JSON parse of a message text as a variant; null when it is not JSON."""
-    return F.try_parse_json(F.col(value) if isinstance(value, str) else value)
+    """Standard-JSON parse of a message text as a variant; null when it is not one JSON value and nothing else.
+
+    The parser ignores what follows the first value, so the text is parsed as the only
+    element of an array.  A text that closes that array itself would still pass; where
+    one might, it must also parse as the only field of an object.
+    """
+    text = F.col(value) if isinstance(value, str) else value
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_variant_get(array, "$[1]", "variant").isNull() & (
+        ~text.rlike(r"\}\s*\]") | F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull())
+    return F.when(alone, F.try_variant_get(array, "$[0]", "variant"))
 
 
 def is_valid_event(v: Column, needs_type: bool = True) -> Column:

@@ -12,7 +12,9 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +48,8 @@ def input_key(*paths: str) -> str:
 
 def new_run_id() -> str:
     """Run ids sort by start time, so the newest run is the greatest id."""
-    return f"{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    now = time.time_ns()
+    return f"{time.strftime('%Y%m%d%H%M%S', time.gmtime(now // 10**9))}{now % 10**9:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def balanced(df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -98,13 +101,20 @@ def save_and_reload(df: DataFrame, table_path: str, partition_by: tuple[str, ...
     return df.sparkSession.read.schema(df.schema).parquet(run_path).select(*cols)
 
 
-def latest_run(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The newest complete run of a table, or None when the table has none."""
+def if_exists(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None where its path does not exist; any other error is raised."""
     try:
-        newest = spark.read.schema("run_id string").parquet(f"{table_path}/_runs") \
-            .agg(F.max("run_id")).first()[0]
-    except Exception:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
+
+
+def latest_run(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The newest complete run of a table, or None when the table has none."""
+    runs = if_exists(lambda: spark.read.schema("run_id string").parquet(f"{table_path}/_runs"))
+    newest = runs.agg(F.max("run_id")).first()[0] if runs is not None else None
     if not newest:
         return None
     return spark.read.parquet(f"{table_path}/run={newest}")

@@ -32,6 +32,8 @@ from pyspark.sql import types as T
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
+from eventlens.storage import if_exists
+
 _LOCKS: dict[str, threading.Lock] = {}
 _LOCKS_GUARD = threading.Lock()
 
@@ -65,11 +67,10 @@ class BatchTables:
 
     def _batches(self, spark: SparkSession) -> dict[int, str]:
         """One committed attempt per batch id (the smallest recorded attempt)."""
-        try:
-            records = spark.read.schema("attempt_id string, batch_id long").parquet(f"{self.root}/_commits")
-            chosen = records.groupBy("batch_id").agg(F.min("attempt_id").alias("attempt")).collect()
-        except Exception:
+        records = if_exists(lambda: spark.read.schema("attempt_id string, batch_id long").parquet(f"{self.root}/_commits"))
+        if records is None:
             return {}
+        chosen = records.groupBy("batch_id").agg(F.min("attempt_id").alias("attempt")).collect()
         return {r["batch_id"]: r["attempt"] for r in chosen}
 
     def compactions(self, spark: SparkSession, name: str) -> list[tuple[int, str]]:
@@ -79,14 +80,12 @@ class BatchTables:
         chain is followed back from the newest record to one starting at the
         first batch.  A fold starts there itself; segments link to the previous.
         """
-        try:
-            records = spark.read.schema("attempt_id string, from_batch long, upto long") \
-                .parquet(f"{self.root}/_compactions/{name}")
-            rows = records.groupBy("upto").agg(F.min("attempt_id").alias("attempt"),
-                                               F.min_by("from_batch", "attempt_id").alias("from_batch")) \
-                .collect()
-        except Exception:
+        records = if_exists(lambda: spark.read.schema("attempt_id string, from_batch long, upto long")
+                            .parquet(f"{self.root}/_compactions/{name}"))
+        if records is None:
             return []
+        rows = records.groupBy("upto").agg(F.min("attempt_id").alias("attempt"),
+                                           F.min_by("from_batch", "attempt_id").alias("from_batch")).collect()
         by_upto = {r["upto"]: (r["from_batch"], r["attempt"]) for r in rows}
         chain, upto = [], max(by_upto, default=-1)
         while upto != -1:

@@ -43,11 +43,8 @@ class ProgressError(RuntimeError):
 
 
 def _progress(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(PROGRESS_SCHEMA).option("recursiveFileLookup", "true") \
-            .parquet(f"{root}/progress")
-    except Exception:
-        return None
+    return storage.if_exists(lambda: spark.read.schema(PROGRESS_SCHEMA).option("recursiveFileLookup", "true")
+                             .parquet(f"{root}/progress"))
 
 
 def ingested_events(spark: SparkSession, root: str) -> DataFrame:
@@ -112,8 +109,10 @@ def resume_archive_ingest(spark: SparkSession, folder: str, out_root: str | None
         # Copies share their event time, so only the days of this step can hold earlier copies;
         # naming them lets the read of the event table prune every other day partition.
         days = [r["day"] for r in fresh.select("day").distinct().collect()]
-        written = ingested_events(spark, root).where(F.col("day").isin(days)).select("day", "id")
-        new_events = fresh.join(written, ["day", "id"], "left_anti")
+        # An event whose time does not parse has no day; those are compared with each other.
+        written = ingested_events(spark, root).where(F.col("day").isin(days) | F.col("day").isNull()) \
+            .select(F.col("day").alias("_day"), F.col("id").alias("_id"))
+        new_events = fresh.join(written, F.col("day").eqNullSafe(F.col("_day")) & (F.col("id") == F.col("_id")), "left_anti")
         new_events.sortWithinPartitions("day").write.mode("errorifexists").partitionBy("day") \
             .parquet(f"{root}/events/step={step}/attempt={attempt}")
         spark.createDataFrame([(name, lines, True, step, attempt) for name, lines in chunk],

@@ -32,7 +32,9 @@ from eventlens.sources.feed import ORDERED_TOPIC, decode_events, decode_ordered,
 from eventlens.streaming.exactly_once import (COMPACT_AFTER, SEEN, BatchTables, compact_if_due, new_attempt,
                                               run_until_caught_up, seen_keys, sum_fold, unseen)
 
-LATENESS = "10 seconds"
+#: Events up to ten seconds late count.  Spark drops times equal to the watermark, and event times are
+#: whole seconds, so the watermark trails by one more.
+LATENESS = "11 seconds"
 
 _L, _S, _I = T.LongType(), T.StringType(), T.IntegerType()
 SCHEMAS = {
