@@ -205,8 +205,11 @@ def train(docs: DataFrame, sample: int = 2000, longest: int = 20_000) -> Field:
     Only the nodes' features and edges reach the driver.  Without such texts every
     feature's potential is 0, and the field adds nothing.
     """
-    chosen = docs.select("text").filter(F.length("text") <= longest).filter(F.col("text").rlike("[0-9@]")) \
-        .orderBy(F.xxhash64("text"), "text").limit(sample)
+    marked = docs.select("text", F.xxhash64("text").alias("order")).filter(F.length("text") <= longest) \
+        .filter(F.col("text").rlike("[0-9@]"))
+    # Only hashes are sorted to find the sample; copies of a text count once.
+    last = marked.select("order").distinct().orderBy("order").limit(sample).agg(F.max("order")).first()[0]
+    chosen = marked.filter(F.col("order") <= F.lit(last).cast("long")).groupBy("order").agg(F.min("text").alias("text"))
 
     @F.pandas_udf(BinaryType())
     def prepared(texts: pd.Series) -> pd.Series:
