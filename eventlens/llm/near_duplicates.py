@@ -8,8 +8,8 @@ without one of its symbols, and all such pairs meet in some bucket.  At a simila
 
 Links are then confirmed on the full sets of shingles.  Equal sets are one node from the
 start.  In a bucket, all are first compared with one member, which joins most groups of
-copies at once; only members that are still in different components are compared further.
-No pair is read whose sizes or sketches rule a link out.
+copies at once; only members that are still in different components are compared further, in
+crowded buckets only if they differ from the best linked member in the same shingles.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ REMEMBERED = 1_000_000
 #: Bits of each symbol in the sketch that is compared before two texts are, and how many of all 240 may
 #: differ.  A pair at a similarity of 0.8 differs in 24 bits on average, and in over 72 with a chance under 1 in a million.
 SKETCH_BITS, SKETCH_ERRORS = 6, 72
+#: Members of a bucket that are simply compared with each other.
+FEW = 8
 MEASURED = StructType().add("n_shingles", LongType()).add("set_id", StringType()) \
     .add("sketch", ArrayType(LongType())).add("keys", ArrayType(LongType()))
 
@@ -136,15 +138,72 @@ def compared_with_one(buckets: DataFrame, order: Column, percent: int) -> DataFr
 
 
 def compared_with_all(buckets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of bucket members in different components, of which only those of about the same size meet."""
-    sized = buckets.withColumn("size", F.floor(F.ln("n_shingles") / F.ln(F.lit(100 / percent)) + 1e-9))
-    other = sized.select("key", F.explode(F.array("size", F.col("size") - 1)).alias("size"), F.col("size").alias("_size"),
-                         F.col("node").alias("_node"), F.col("component").alias("_component"),
-                         F.col("n_shingles").alias("_n"), F.col("sketch").alias("_sketch"))
-    once = (F.col("_size") > F.col("size")) | (F.col("node") < F.col("_node"))
-    return sized.join(other, ["key", "size"]) \
-        .filter(once & (F.col("component") != F.col("_component")) & plausible(percent)) \
-        .select(F.least("node", "_node").alias("a"), F.greatest("node", "_node").alias("b"))
+    """Pairs of members of each bucket that are in different components."""
+    other = buckets.select("key", F.col("node").alias("_node"), F.col("component").alias("_component"),
+                           F.col("n_shingles").alias("_n"), F.col("sketch").alias("_sketch"))
+    return buckets.join(other, "key") \
+        .filter((F.col("node") < F.col("_node")) & (F.col("component") != F.col("_component")) & plausible(percent)) \
+        .select(F.col("node").alias("a"), F.col("_node").alias("b"))
+
+
+def differences(width: int, percent: int):
+    """In what shingles a text differs from a hub, as far as a text linked with it has to share one of them.
+
+    Let two sets differ from a hub in d and e shingles.  They are linked only if at least
+    (d + e - most) / 2 of these are the same, where ``most`` is what linked sets of their sizes may
+    differ in.  So they share one among the ``first`` of each in any fixed order.  ``half`` of them will
+    do against a text that is not linked with the hub, as that differs in more than ``most`` itself.
+    """
+    total, rest = 100 + percent, 100 - percent
+
+    @F.pandas_udf("n long, d long, apart boolean, half long, first long, own array<long>")
+    def differing(texts: pd.Series, hubs: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, hub in zip(texts, hubs, strict=True):
+            own, centre = shingles(text, width), shingles_again(hub, width)
+            new, lost = np.setdiff1d(own, centre, assume_unique=True), np.setdiff1d(centre, own, assume_unique=True)
+            n, c, d = len(own), len(centre), len(new) + len(lost)
+            apart = total * d > rest * (n + c)
+            half = d - (total * d + rest * (c - n)) // (2 * total)
+            first = d + 1 + (rest * (n + c) - total * d) // (2 * total) if apart else half
+            rows.append((n, d, apart, half, max(first, half), np.concatenate([new, lost]).view(np.int64)))
+        return pd.DataFrame(rows, columns=["n", "d", "apart", "half", "first", "own"])
+    return differing
+
+
+def compared_by_hubs(buckets: DataFrame, links: DataFrame | None, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs of bucket members in different components that differ from the bucket's hub in the same shingles.
+
+    The hub is the member with most links.  Copies that each have changes of their own never meet,
+    however many of them there are.
+    """
+    ranked = buckets.withColumn("degree", F.lit(0))
+    if links is not None:
+        degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+        ranked = buckets.join(degrees, "node", "left").fillna(0, ["degree"])
+    hubs = ranked.groupBy("key").agg(F.min(F.struct((-F.col("degree")).alias("order"), "node", "component")).alias("_h")) \
+        .select("key", F.col("_h.node").alias("hub"), F.col("_h.component").alias("hub_component"))
+    members = buckets.join(hubs, "key").select("node", "component", "hub", "hub_component").distinct()
+    rows = members.join(texts.select(F.col("doc_id").alias("node"), "text"), "node") \
+        .join(texts.select(F.col("doc_id").alias("hub"), F.col("text").alias("_hub")), "hub") \
+        .withColumn("_d", differences(width, percent)("text", "_hub")).select(*members.columns, "_d.*") \
+        .checkpoint()
+    # The rarest differences come first.  Those that only one text has meet no other, but take their places.
+    parts = rows.select("node", "hub", F.explode("own").alias("shingle"))
+    several = parts.groupBy("hub", "shingle").agg(F.count("*").alias("times")).filter("times > 1")
+    ordered = parts.join(several, ["hub", "shingle"]).groupBy("node", "hub") \
+        .agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("own"))
+    parts = rows.drop("own").join(ordered, ["node", "hub"]) \
+        .select("*", F.posexplode("own").alias("place", "_s")).withColumn("at", F.col("place") + F.col("d") - F.size("own")) \
+        .filter("at < first").select("node", "component", "hub", "n", "d", "apart", "half", "at", "_s.shingle").checkpoint()
+    one, other = parts.filter("at < half").alias("x"), parts.filter("apart").alias("y")
+    once = F.expr("not x.apart or y.at < y.half and x.node < y.node")
+    enough = F.expr(f"{2 * (100 + percent)} * least(x.d - x.at, y.d - y.at) >= "
+                    f"{100 + percent} * (x.d + y.d) - {100 - percent} * (x.n + y.n)")
+    met = one.join(other, (F.col("x.hub") == F.col("y.hub")) & (F.col("x.shingle") == F.col("y.shingle"))
+                   & (F.col("x.component") != F.col("y.component")) & once & enough)
+    return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")) \
+        .unionByName(rows.filter("component != hub_component and not apart").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")))
 
 
 def unsettled(buckets: DataFrame, components: DataFrame) -> DataFrame:
@@ -156,29 +215,6 @@ def unsettled(buckets: DataFrame, components: DataFrame) -> DataFrame:
     return named.join(several, "key").checkpoint()
 
 
-def linkable(left: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Members of ``left`` without those that share too few shingles with all others together.
-
-    A link between sets of n and m shingles needs percent * (n + m) / (100 + percent) common ones,
-    where m is at least the smallest size in the buckets that still allows for a link.  Copies with
-    many changes fail this at once, however many of them there are.
-    """
-    @F.pandas_udf(ArrayType(LongType()))
-    def own_shingles(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: shingles(text, width).view(np.int64))
-
-    smallest = left.groupBy("key").agg(F.min("n_shingles").alias("_m"))
-    nodes = left.join(smallest, "key").groupBy("node", "n_shingles").agg(F.min("_m").alias("_m")) \
-        .withColumn("_m", F.greatest(F.col("_m"), F.ceil(F.col("n_shingles") * percent / 100)))
-    rows = texts.withColumnRenamed("doc_id", "node").join(nodes, "node") \
-        .select("node", (percent * (F.col("n_shingles") + F.col("_m"))).alias("need"), own_shingles("text").alias("own")) \
-        .select("node", "need", F.explode("own").alias("shingle")).checkpoint()
-    common = rows.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1").select("shingle")
-    fit = rows.join(common, "shingle").groupBy("node").agg(F.count("*").alias("n"), F.first("need").alias("need")) \
-        .filter(F.col("n") * (100 + percent) >= F.col("need")).select("node")
-    return left.join(fit, "node").checkpoint()
-
-
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, ``n_shingles``, ``component_id`` and ``kept`` of every row of ``docs`` (doc_id, text).
 
@@ -210,8 +246,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         last = size[1] <= size[0] or seed > 1 and 2 * size[1] >= remaining
         # First the smallest member, mostly the same one in all buckets of a group; then a random one in each.
         order = F.xxhash64("node", "key", F.lit(seed)) if seed else F.col("node")
-        left = linkable(left, texts, width, percent) if last else left
-        pairs = (compared_with_all(left, percent) if last else compared_with_one(left, order, percent)).distinct()
+        if last:
+            members = left.groupBy("key").agg(F.count("*").alias("n"))
+            pairs = compared_with_all(left.join(members.filter(F.col("n") <= FEW).select("key"), "key"), percent)
+            crowded = left.join(members.filter(F.col("n") > FEW).select("key"), "key")
+            pairs = pairs.unionByName(compared_by_hubs(crowded, links, texts, width, percent))
+        else:
+            pairs = compared_with_one(left, order, percent)
+        pairs = pairs.distinct()
         pairs = pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
         pairs = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("_b")), "b") \
             .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("_a")), "a") \

@@ -67,3 +67,27 @@ def test_groups_against_every_pair(spark):
             assert (r.n_shingles, r.component_id) == (len(sets[r.doc_id]), expected[r.doc_id])
             assert r.kept == (r.doc_id == r.component_id)
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_a_crowd_of_copies_around_a_missing_original(spark):
+    """Copies with changes of their own, of which some pairs are linked only with each other."""
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for i in range(260):
+        copy = list(base)
+        for _ in range(rng.choice([3, 5, 7, 9, 12])):
+            copy[rng.randrange(150)] = f"x{rng.random()}"
+        texts.append(copy)
+        if i % 8 == 0:
+            copy = list(copy)
+            copy[rng.randrange(150)] = f"y{i}"
+            texts.append(copy)
+    rng.shuffle(texts)
+    sets = [{tuple(t[i:i + 3]) for i in range(148)} for t in texts]
+    edges = [(a, b) for a in range(len(sets)) for b in range(a)
+             if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    expected = plain_components(range(len(sets)), edges)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert len(set(expected.values())) > 20
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs, 3, 85).collect()} == expected
