@@ -28,3 +28,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         size, total = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")) \
         .unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def within_two_links(edges: DataFrame) -> DataFrame:
+    """``node`` and, as its ``component``, the least neighbour of its least neighbour.
+
+    Nodes with the same one are connected, but not all connected nodes have the same one.  That is enough to
+    tell what need not be compared, at a small part of the cost of whole components.
+    """
+    least = edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("_e")) \
+        .groupBy(F.col("_e.a").alias("node")).agg(F.min("_e.b").alias("b")).select("node", F.least("node", "b").alias("b"))
+    return least.join(least.select(F.col("node").alias("b"), F.col("b").alias("component")), "b").select("node", "component")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructType
 
-from eventlens.llm.components import connected_components
+from eventlens.llm.components import connected_components, within_two_links
 
 CHUNKS, CHUNK, SYMBOL_BITS = 10, 4, 19
 FOLD = bytes(range(256)).lower()
@@ -228,9 +228,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "set_id", F.when(F.col("doc_id").isNotNull(), F.col("set_id"))).checkpoint()
     classes = sets.filter("set_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "sketch", "keys")).alias("_c")) \
         .select("set_id", F.col("_c.doc_id").alias("node"), "_c.n_shingles", "_c.sketch", "_c.keys")
-    filed = classes.select("node", "n_shingles", "sketch", F.explode("keys").alias("key"))
+    filed = classes.select("node", F.explode("keys").alias("key"))
     shared = filed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    buckets = filed.join(shared, "key").withColumn("component", F.col("node")).checkpoint()
+    buckets = filed.join(shared, "key").join(classes.select("node", "n_shingles", "sketch"), "node") \
+        .withColumn("component", F.col("node")).checkpoint()
 
     texts = docs.join(buckets.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi") \
         .groupBy("doc_id").agg(F.min("text").alias("text")).checkpoint()
@@ -244,8 +245,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         if not size[0]:
             break
         last = size[1] <= size[0] or seed > 1 and 2 * size[1] >= remaining
-        # First the smallest member, mostly the same one in all buckets of a group; then a random one in each.
-        order = F.xxhash64("node", "key", F.lit(seed)) if seed else F.col("node")
+        # First the smallest member, mostly the same one in all buckets of a group; then a random one.
+        order = F.xxhash64("node", F.lit(seed)) if seed else F.col("node")
         if last:
             members = left.groupBy("key").agg(F.count("*").alias("n"))
             pairs = compared_with_all(left.join(members.filter(F.col("n") <= FEW).select("key"), "key"), percent)
@@ -261,13 +262,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         found = pairs.filter("linked").select("a", "b")
         links = found if links is None else links.unionByName(found)
         tested = pairs.select("a", "b") if tested is None else tested.unionByName(pairs.select("a", "b"))
-        components = connected_components(links)
         if last:
             break
-        left, remaining, seed = unsettled(buckets, components), size[1], seed + 1
-    joined = classes.select("set_id", "node")
+        left, remaining, seed = unsettled(left, within_two_links(links)), size[1], seed + 1
+    joined = sets.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("node"))
     if links is not None:
-        joined = joined.join(components, "node", "left").withColumn("node", F.coalesce("component", "node"))
+        joined = joined.join(connected_components(links), "node", "left").withColumn("node", F.coalesce("component", "node"))
     return sets.join(joined.select("set_id", F.col("node").alias("component_id")), "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")) \
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
