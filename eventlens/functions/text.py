@@ -17,10 +17,10 @@ PERIOD_UNITS = (
 
 
 def period_text(seconds: Column | str, zero_text: str = "0 sec") -> Column:
-    """Two largest non-zero units of a duration, e.g. 3646 -> ``1 h, 46 sec``.
+    """Two largest non-zero units of a duration, e.g. 7209 -> ``2 h, 9 sec``.
 
     The duration is cut to whole seconds first.  Units may be skipped
-    (``1 h, 46 sec``); a zero duration gives ``zero_text`` and null gives null.
+    (``2 h, 9 sec``); a zero duration gives ``zero_text`` and null gives null.
     """
     s = (F.col(seconds) if isinstance(seconds, str) else seconds).cast("long")
     parts = []

@@ -13,10 +13,10 @@ from eventlens.plans import closing, live
 
 
 def test_period_text_golden_values(spark):
-    rows = spark.createDataFrame([(168039959.0,), (3646.0,), (0.0,), (0.4,), (86400.0,), (3600.0,), (None,)],
+    rows = spark.createDataFrame([(76032007.0,), (7209.0,), (0.0,), (0.4,), (86400.0,), (3600.0,), (None,)],
                                  "s double")
     out = [r[0] for r in rows.select(period_text(F.col("s"))).collect()]
-    assert out == ["5 y, 3 m", "1 h, 46 sec", "0 sec", "0 sec", "1 d", "1 h", None]
+    assert out == ["2 y, 5 m", "2 h, 9 sec", "0 sec", "0 sec", "1 d", "1 h", None]
     empty_zero = spark.createDataFrame([(0.0,)], "s double").select(period_text(F.col("s"), "")).first()[0]
     assert empty_zero == ""
 
@@ -110,13 +110,11 @@ def test_top_k_ties_and_global_top(spark):
 
 
 def test_distinct_top_keeps_each_name_once(spark):
-    # The ordered rows of a topic ranking: typescript 683, hacktoberfest 682, python 682, ...
-    rows = [("d1", "typescript", 683), ("d2", "hacktoberfest", 682), ("d3", "python", 682),
-            ("d4", "typescript", 682), ("d5", "hacktoberfest", 681), ("d6", "python", 681)]
+    rows = [("d1", "maps", 40), ("d2", "chess", 31), ("d3", "maps", 31), ("d4", "audio", 12), ("d5", "chess", 9)]
     df = spark.createDataFrame(rows, "day string, topic string, num_of_occurrences long")
     top = live.distinct_top(df, "topic", "num_of_occurrences", "best_day_count").orderBy("rank").collect()
     assert [(r["topic"], r["best_day_count"]) for r in top[:3]] == [
-        ("typescript", 683), ("hacktoberfest", 682), ("python", 682)]
+        ("maps", 40), ("chess", 31), ("audio", 12)]
     assert len(top) == 3
 
 
