@@ -1,11 +1,11 @@
 """Fingerprints of texts by consistent weighted sampling.
 
-A text is a set of words weighted by how often they occur.  Each sample draws, for each
-word, two gamma variables and a uniform one from hashes of the word, and picks one word
-and a level of its weight.  Two texts pick the same with a probability equal to their
-generalised Jaccard similarity: the sum of the smaller weights over that of the larger.
-So the share of equal samples in two fingerprints estimates it, with a standard error of
-at most ``0.5 / sqrt(samples)``.
+A text is a set of words weighted by how often they occur: a word that occurs three times
+has the levels 1, 2 and 3.  Each sample hashes every level of every word and picks the
+least.  Two texts pick the same with a probability equal to their generalised Jaccard
+similarity: the sum of the smaller weights over that of the larger.  So the share of equal
+samples in two fingerprints estimates it, with a standard error of at most
+``0.5 / sqrt(samples)``.
 
 All of it is built-in expressions, which Spark compiles.
 """
@@ -15,33 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 16
+SAMPLES = 64
 SPACE = " \t\n\x0b\f\r"
 LOW = (1 << 32) - 1
 #: Hexadecimal digits that a fingerprint keeps of each sample.
 DIGITS = 8
 
 
-def parts(bits: Column, *widths: int) -> list[Column]:
-    """Uniform numbers above 0 and up to 1, each from so many bits of a hash."""
-    return [(F.shiftrightunsigned(bits, sum(widths[:i])).bitwiseAND((1 << width) - 1) + 1) / F.lit(float(1 << width))
-            for i, width in enumerate(widths)]
-
-
-def bid(sample: int) -> Column:
-    """What ``term`` with ``log_n`` bids in one sample: its rank in the upper bits, its identity in the lower.
-
-    The least bid of a text wins.  Ranks compare the logarithm of the usual exponential form.
-    """
-    first, second, shift = parts(F.xxhash64("term", F.lit(2 * sample)), 21, 21, 22)
-    third, fourth = parts(F.xxhash64("term", F.lit(2 * sample + 1)), 32, 32)
-    step = F.lit(1e-9) - F.ln(first * second)
-    level = F.floor(F.col("log_n") / step + shift)
-    rank = F.ln(F.lit(1e-12) - F.ln(third * fourth)) - step * (level - shift + 1)
-    return F.shiftleft(((rank + 128) * F.lit(float(1 << 23))).cast("long"), 32) \
-        .bitwiseOR(F.col("term").bitwiseXOR(level).bitwiseAND(LOW))
-
-
 def fingerprints(texts: DataFrame, samples: int = SAMPLES) -> DataFrame:
     """Fingerprint of every text of ``texts``, which has ``text`` and columns that together name each row.
 
@@ -52,11 +32,13 @@ def fingerprints(texts: DataFrame, samples: int = SAMPLES) -> DataFrame:
     """
     keys = [c for c in texts.columns if c not in ("text", "fingerprint")]
     words = F.split(F.btrim(F.coalesce("text", F.lit("")), F.lit(SPACE)), f"[{SPACE}]+")
-    terms = texts.select(*keys, F.explode(words).alias("_word")).groupBy(*keys, F.xxhash64("_word").alias("term")) \
-        .agg(F.ln(F.count("*")).alias("log_n"))
-    bids = terms.groupBy(*keys).agg(*[F.min(bid(i)).alias(f"_{i}") for i in range(samples)])
-    return bids.select(*keys, F.concat(*[F.lpad(F.lower(F.hex(F.col(f"_{i}").bitwiseAND(LOW))), DIGITS, "0")
-                                         for i in range(samples)]).alias("fingerprint"))
+    terms = texts.select(*keys, F.explode(words).alias("_word")).groupBy(*keys, F.xxhash64("_word").alias("_term")) \
+        .agg(F.count("*").alias("_n"))
+    levels = terms.select(*keys, "_term", F.explode(F.sequence(F.lit(1).cast("long"), "_n")).alias("_level")) \
+        .select(*keys, F.xxhash64("_term", "_level").alias("_level"))
+    picks = levels.groupBy(*keys).agg(*[F.min(F.xxhash64("_level", F.lit(i))).alias(f"_{i}") for i in range(samples)])
+    return picks.select(*keys, F.concat(*[F.lpad(F.lower(F.hex(F.col(f"_{i}").bitwiseAND(LOW))), DIGITS, "0")
+                                          for i in range(samples)]).alias("fingerprint"))
 
 
 def likeness(one: Column | str, other: Column | str, samples: int = SAMPLES) -> Column:

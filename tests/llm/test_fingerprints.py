@@ -19,9 +19,9 @@ def test_likeness_estimates_the_weighted_similarity(spark):
         cut = rng.randint(0, 120)
         pairs.append((i, " ".join(one), " ".join(one[:cut] + rng.choices([f"v{i}.{j}" for j in range(60)], k=120 - cut))))
     frame = spark.createDataFrame(pairs, "id long, one string, other string")
-    sides = [fingerprints(frame.selectExpr("id", f"{side} text"), 64).withColumnRenamed("fingerprint", side)
+    sides = [fingerprints(frame.selectExpr("id", f"{side} text")).withColumnRenamed("fingerprint", side)
              for side in ("one", "other")]
-    near = {r.id: r.near for r in sides[0].join(sides[1], "id").select("id", likeness("one", "other", 64).alias("near"))
+    near = {r.id: r.near for r in sides[0].join(sides[1], "id").select("id", likeness("one", "other").alias("near"))
             .collect()}
     errors = np.array([near[i] - similarity(one, other) for i, one, other in pairs])
     assert abs(errors.mean()) < 0.01 and errors.std() < 0.07
