@@ -29,8 +29,10 @@ SPANS = ArrayType(StructType().add("kind", StringType()).add("start", IntegerTyp
 
 STRING = r""""(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'"""
 TERM = rf"(?:{STRING}|[^\s\"'+,;(){{}}\[\]<>]++)"
-#: ``name = term + term``, ``"key": term``, ``name: Type = term``, ``name := term`` and ``key => term``.
-ASSIGNMENT = re.compile(rf"""(?<![\w.$-])([A-Za-z_][\w.-]*+)["']?[ \t]*+
+#: ``name = term + term``, ``"key": term``, ``name: Type = term``, ``name := term``, ``key => term``, ``$name = term``,
+#: ``$env:name = term``, ``table["key"] = term`` and ``--name=term``; in ``--option=name=term`` the inner name counts.
+ASSIGNMENT = re.compile(rf"""(?<![\w.$-])(?:\$(?:[A-Za-z]++:(?=[A-Za-z_]))?|--?(?![\w.-]++[=:]\w[\w.-]*+[=:]["']?\w))?
+    ([A-Za-z_][\w.-]*+)(?:["'](?:[ \t]*+\])?)?[ \t]*+
     (?::[ \t]*+[A-Za-z_][\w.\[\]]*+[ \t]*+(?==))?
     (?::=|=>|=(?!=)|:(?![:/]))[ \t]*+
     ({TERM}(?:[ \t]*+\+[ \t]*+{TERM})*+)""", re.VERBOSE)
@@ -76,8 +78,8 @@ def sensitive_literals(text: str) -> list[tuple[int, int]]:
             term = text[start:end]
             if term[0] in "\"'":
                 start, end = start + 1, end - 1
-            elif term in values:
-                ahead.append((term, weight))
+            elif (constant := term.removeprefix("$")) in values:
+                ahead.append((constant, weight))
                 continue
             if weight * randomness(text[start:end]) >= REPORTED:
                 found[start, end] = True

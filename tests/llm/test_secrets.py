@@ -16,7 +16,10 @@ def test_literal_reaches_a_sensitive_name_through_constants():
 
 
 def test_assignment_forms():
-    for line in (f'"db_pwd": "{KEY}"', f"db_pwd: {KEY}", f"db_pwd := '{KEY}'", f'db_pwd: str = "{KEY}"', f"pwd => {KEY}"):
+    for line in (f'"db_pwd": "{KEY}"', f"db_pwd: {KEY}", f"db_pwd := '{KEY}'", f'db_pwd: str = "{KEY}"', f"pwd => {KEY}",
+                 f'$secret_key = "{KEY}"', f'config["token"] = "{KEY}"', f'os.environ["API_TOKEN"] = "{KEY}"',
+                 f"$conf['db']['pwd'] = '{KEY}'", f"--secret-key={KEY}", f'--secret-key="{KEY}"',
+                 f"--env=DB_PWD={KEY}", f'$env:DB_PWD = "{KEY}"', f'$k = "{KEY}"; $db_pwd = $k;'):
         assert spans(line) == [("literal", KEY)], line
 
 
