@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens import storage
+from eventlens.functions.time import format_utc
 from eventlens.operators.histogram import duration_bounds, fixed_histogram, log_histogram
 from eventlens.plans import activity, archive_checks, closing, contributors, normalise, watched
 from eventlens.sources.archive import hour_range, read_raw_events
@@ -55,6 +56,7 @@ def historical_tables(raw: DataFrame, watch: DataFrame) -> dict[str, tuple[DataF
         "watched_repo_star_totals": (watched.watched_repo_star_totals(stars, watch), ()),
         "repo_contributions_by_month": (by_month, ("month",)),
         "repo_contributors_total": (watched.repo_contributors_total(by_month), ()),
+        "repo_activity_by_hour": (watched.repo_activity_by_hour(raw, watch), ()),
         "archive_quality_by_file": (archive_checks.archive_quality_by_file(raw), ()),
     }
 
@@ -67,20 +69,28 @@ def run_historical_replay(spark: SparkSession, folder: str, start_hour: str = ar
     watch = read_watch_list(spark, folder)
     root = f"{storage.shared_root(spark, out_root)}/replay/{storage.input_key(folder)}/{storage.new_run_id()}"
     counts = []
-    for name, (df, partition_by) in historical_tables(raw, watch).items():
+
+    def store(name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         stored = storage.save_and_reload(df, f"{root}/{name}", partition_by)
-        counts.append(stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"),
-                                                                           "rows"))
-    for kind, times in (("pull_requests", closing.pull_request_closing_times(raw)),
-                        ("issues", closing.issue_closing_times(raw))):
-        durs = closing.durations(storage.save_and_reload(times, f"{root}/_{kind}_times"))
+        counts.append(stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
+        return stored
+
+    stored = {name: store(name, df, partition_by)
+              for name, (df, partition_by) in historical_tables(raw, watch).items()}
+    day = format_utc("hour_start", "yyyy-MM-dd")
+    first_day, last_day = hour_range(spark, start_hour, end_hour).agg(F.min(day), F.max(day)).first()
+    store("star_history_calendar",
+          watched.star_history_calendar(stored["watched_repo_stars_by_day"], watch, first_day, last_day))
+    for kind, times, summary, count_name in (
+            ("pull_requests", "pull_request_closing_times", "repo_pr_closing_summary", "closed_prs"),
+            ("issues", "issue_closing_times", "repo_issue_closing_summary", "closed_issues")):
+        durs = closing.durations(stored[times], ["repo_name"])
         bounds = duration_bounds(durs)
-        for form, table in (("bar", fixed_histogram(durs, max_value=bounds["hi"])[1]),
-                            ("log", log_histogram(durs, bounds=bounds)[1])):
-            record = closing.histogram_record(f"{kind}_{form}", table, form == "log")
-            stored = storage.save_and_reload(record, f"{root}/histograms/{kind}_{form}")
-            counts.append(stored.agg(F.count(F.lit(1)).alias("rows"))
-                          .select(F.lit(f"histograms/{kind}_{form}").alias("table_name"), "rows"))
+        fixed, fixed_table = fixed_histogram(durs, max_value=bounds["hi"])
+        log, log_table = log_histogram(durs, bounds=bounds)
+        for form, table in (("bar", fixed_table), ("log", log_table)):
+            store(f"histograms/{kind}_{form}", closing.histogram_record(f"{kind}_{form}", table, form == "log"))
+        store(summary, closing.closing_summary(durs, fixed, fixed_table, log, count_name))
     out = counts[0]
     for part in counts[1:]:
         out = out.unionByName(part)

@@ -5,7 +5,8 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.plans import closing, replay
+from eventlens import storage
+from eventlens.plans import closing, replay, watched
 from eventlens.streaming import live_job
 from tests.oracle import data_dir
 
@@ -91,6 +92,17 @@ def test_historical_replay_writes_every_table(spark, folder):
     assert rows["events_norm"] < out["events_norm"]
 
 
+def test_historical_replay_stores_summaries_calendar_and_hours(spark, folder):
+    written = {r["table_name"]: r["location"] for r in replay.run_historical_replay(spark, folder).collect()}
+    for name, job in (("repo_pr_closing_summary", closing.run_repo_pr_closing_summary),
+                      ("repo_issue_closing_summary", closing.run_repo_issue_closing_summary),
+                      ("star_history_calendar", watched.run_star_history_calendar),
+                      ("repo_activity_by_hour", watched.run_repo_activity_by_hour)):
+        stored = storage.latest_run(spark, f"{written[name]}/{name}")
+        expected = job(spark, folder)
+        assert sorted(map(str, stored.select(*expected.columns).collect())) == sorted(map(str, expected.collect())), name
+
+
 def test_star_fork_messages_cover_every_star_and_fork(spark, folder):
     decoded = live_job.run_decode_live_feed(spark, folder)
     expected = decoded.where(F.col("type").isin("WatchEvent", "ForkEvent")).select("id").collect()
