@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from eventlens import storage
 from eventlens.functions.time import day_of_text, parse_utc
 from eventlens.operators.dedup import one_per_id
+from eventlens.schema import RAW_EVENTS
 from eventlens.sources.archive import read_hour_files, read_raw_events
 
 THIN_COLUMNS = ["id", "type", "actor", "repo", "created_at", "action", "size", "distinct_size",
@@ -196,10 +197,16 @@ def thin_hour_files(spark: SparkSession, raw: DataFrame, out_root: str, redo: bo
 
 
 def read_thinned(spark: SparkSession, out_root: str) -> DataFrame | None:
-    """Thinned lines, each hour file from its newest run."""
-    df = storage.if_exists(lambda: spark.read.option("basePath", out_root).parquet(f"{out_root}/run=*"))
-    if df is None:
+    """Thinned lines, each hour file from its newest completed run; None before the first one.
+
+    A run that died half-way has no completion record, so its files do not count as done.
+    """
+    completed = storage.if_exists(lambda: spark.read.schema("run_id string").parquet(f"{out_root}/_runs"))
+    if completed is None:
         return None
+    lines = thin_events(spark.createDataFrame([], RAW_EVENTS)).schema.add("run", "string")
+    df = spark.read.schema(lines).option("basePath", out_root).parquet(f"{out_root}/run=*") \
+        .join(completed.select(F.col("run_id").alias("run")), "run", "left_semi")
     newest = df.groupBy("source_file").agg(F.max("run").alias("run"))
     return df.join(newest, ["source_file", "run"], "left_semi").select(*THIN_COLUMNS)
 

@@ -60,18 +60,19 @@ def balanced(df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
 
 
 def write_run(df: DataFrame, table_path: str, partition_by: tuple[str, ...] = (),
-              sort_within: tuple[str, ...] = ()) -> str:
+              sort_within: tuple[str, ...] = (), rebalance: bool = True) -> str:
     """Write ``df`` as a new run of the table at ``table_path``; return the run folder.
 
     ``partition_by`` lays the run out by key (e.g. ``day``) so that readers of
     one key prune the rest.  The ``rebalance`` hint lets adaptive execution
     size the write tasks: small outputs are coalesced into few files, and a
     key holding a large share of the rows is split over several tasks
-    instead of landing in one.
+    instead of landing in one.  Without ``rebalance`` each task writes the rows it
+    has, which saves a shuffle where they already lie together.
     """
     run_id = new_run_id()
     run_path = f"{table_path}/run={run_id}"
-    writer_df = balanced(df, partition_by)
+    writer_df = balanced(df, partition_by) if rebalance else df
     if sort_within:
         writer_df = writer_df.sortWithinPartitions(*partition_by, *sort_within)
     writer = writer_df.write.mode("errorifexists")
