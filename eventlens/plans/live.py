@@ -89,6 +89,38 @@ def distinct_top(popularity: DataFrame, name: str, measure: str, best_name: str)
         .select("rank", name, best_name, "best_day")
 
 
+def stars_by_hour(events: DataFrame) -> DataFrame:
+    """Stars of each repository per hour, ``hour`` counted from the start of 1970."""
+    hour = F.floor(F.unix_seconds("created_at") / 3600)
+    return events.where((F.col("type") == "WatchEvent") & F.col("repo").isNotNull()) \
+        .groupBy("repo", hour.alias("hour")).agg(F.count(F.lit(1)).alias("stars"))
+
+
+def trending_repos(hourly: DataFrame) -> DataFrame:
+    """At every full hour the five repositories whose stars of the last 24 hours most exceed their usual day.
+
+    The usual day is the mean of the 7 days before; ties go by repository, descending.  Hours run from the first to
+    the last star.  ``hourly`` holds the stars of each hour once.  They enter the last day at its end, and leave it for
+    the week before 24 hours later, so running sums of these changes give both figures, whatever the spans' lengths.
+    """
+    n, none = F.col("stars"), F.lit(0).cast("long")
+    changes = hourly.select("repo", F.explode(F.array(*[
+        F.struct((F.col("hour") + after).alias("hour"), day.alias("day"), week.alias("week"))
+        for after, day, week in ((1, n, none), (1 + 24, -n, n), (1 + 8 * 24, none, -n))])).alias("_c")) \
+        .groupBy("repo", "_c.hour").agg(F.sum("_c.day").alias("day"), F.sum("_c.week").alias("week"))
+    order = Window.partitionBy("repo").orderBy("hour")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    last = (hourly.agg(F.max("hour")).first()[0] or 0) + 1
+    # Until the next change the figures stay; while a repository has stars of the last day, that is 24 hours at most.
+    until = F.least(F.lead("hour").over(order) - 1, F.lit(last))
+    hours = changes.select("repo", "hour", F.sum("day").over(so_far).alias("stars_24h"),
+                           F.sum("week").over(so_far).alias("stars_week_before"), until.alias("until")) \
+        .where((F.col("stars_24h") > 0) & (F.col("hour") <= F.col("until"))) \
+        .withColumn("hour", F.explode(F.sequence("hour", "until")))
+    top = top_k_per_group(hours, ["hour"], [F.desc(7 * F.col("stars_24h") - F.col("stars_week_before")), F.desc("repo")], TOP_LIVE)
+    return top.select(F.timestamp_seconds(F.col("hour") * 3600).alias("as_of"), "rank", "repo", "stars_24h", "stars_week_before")
+
+
 def latest_star_fork_feed(events: DataFrame) -> DataFrame:
     """The 20 latest star and fork events, oldest first, with a readable line each."""
     kinds = events.where(F.col("type").isin("WatchEvent", "ForkEvent")).select(

@@ -159,3 +159,17 @@ FROM (SELECT * FROM ({_PER_SECOND_SQL}) ORDER BY second_start DESC LIMIT 7)
 LATEST_ACTIVE_DAY_SQL = f"""
 SELECT '2025-03-31' AS as_of_day, max(day) AS latest_day FROM ({DAILY_STATS_SQL}) WHERE day <= '2025-03-31'
 """
+
+LIVE_TRENDING_REPOS_SQL = f"""
+WITH stars AS (SELECT repo, created_at AS t FROM ({FEED_EVENTS_SQL}) WHERE type = 'WatchEvent' AND repo IS NOT NULL),
+hours AS (SELECT unnest(generate_series(date_trunc('hour', min(t)) + INTERVAL 1 HOUR,
+  date_trunc('hour', max(t)) + INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS as_of FROM stars),
+counted AS (SELECT as_of, repo, count(*) FILTER (WHERE t >= as_of - INTERVAL 24 HOUR) AS stars_24h,
+    count(*) FILTER (WHERE t < as_of - INTERVAL 24 HOUR) AS stars_week_before
+  FROM hours JOIN stars ON t < as_of AND t >= as_of - INTERVAL 192 HOUR GROUP BY as_of, repo)
+SELECT * FROM (
+  SELECT as_of, CAST(row_number() OVER (PARTITION BY as_of
+    ORDER BY 7 * stars_24h - stars_week_before DESC, repo COLLATE "binary" DESC) AS INTEGER) AS rank, repo, stars_24h, stars_week_before
+  FROM counted WHERE stars_24h > 0)
+WHERE rank <= 5
+"""

@@ -1,273 +1,113 @@
 """Historical result tables kept current from the archive read as a stream.
 
-The archive is read as a file stream in arrival order.  Lines repeated
-across micro-batches are dropped by an anti join of each micro-batch against
-the ids earlier batches recorded (``seen_ids``, one more partial table,
-partitioned by the day of the event time).  Copies of a line share their
-event time, so only the partitions of the batch's own days are read: the
-work per batch follows the batch's days, not the length of the stream, and
-the stream itself keeps no state.  Each micro-batch then goes through the
-same batch functions the backfill jobs use (they remove copies within the
-batch), and their outputs are written as per-batch partials with a commit
-record (``exactly_once.BatchTables``).  The final
-tables are the partials summed (counters) or merged (closing-time upserts).
-Because a replayed batch writes a new attempt that readers ignore once one is
-recorded, replays, stops and restarts leave every table unchanged.  Once
-``compact_after`` batches piled up, each table's partials are folded into one
-(sums for counters, the merge for closing times), so the number of folders a
-reader opens stays bounded on a long-running stream.
+The archive is read as a file stream in arrival order.  Each micro-batch adds its lines to the days
+they belong to, and the results of just these days are computed anew, by the same functions that
+the backfill jobs use (they count repeated lines once).  So lines may arrive late, repeated or out
+of order, and a batch may run twice, without a trace in the results.
 
-Closing-time upserts need no deduplication: the last-write-wins merge is
-idempotent, so repeated lines cannot change it.
+Closing times need no such days: the last write wins by event time, whatever the order of arrival,
+so each batch adds what it knows, and readers merge.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventlens import storage
-from eventlens.functions.predicates import is_bot
-from eventlens.functions.time import day_of_text, is_iso_utc
 from eventlens.plans import closing, contributors, watched
-from eventlens.plans.activity import DAILY_STATS_COLUMNS, daily_stats_from_archive
+from eventlens.plans.activity import daily_stats_from_archive
 from eventlens.sources.archive import stream_raw_events
 from eventlens.sources.watch_list import read_watch_list
-from eventlens.streaming.exactly_once import (COMPACT_AFTER, SEEN, BatchTables, compact_if_due, new_attempt,
-                                              run_until_caught_up, seen_keys, sum_fold, unseen)
-
-_L, _S, _I, _B = T.LongType(), T.StringType(), T.IntegerType(), T.BooleanType()
-_TS = T.TimestampType()
-_ORDER = T.StructType([T.StructField("ts", _TS), T.StructField("nid", T.DecimalType(38, 0))])
+from eventlens.streaming.batches import MONTH, PeriodTables, append, catch_up
 
 SCHEMAS = {
-    "daily_stats": T.StructType([T.StructField("day", _S)] + [T.StructField(c, _L) for c in
-                                                               DAILY_STATS_COLUMNS[1:]]),
-    "contributions": T.StructType([T.StructField("day", _S), T.StructField("username", _S),
-                                   T.StructField("contributions", _L)]),
-    "pull_requests": T.StructType([T.StructField("day", _S), T.StructField("is_bot", _B),
-                                   T.StructField("were_accepted", _B), T.StructField("pull_requests", _L)]),
-    "event_types": T.StructType([T.StructField("day", _S), T.StructField("is_bot", _B),
-                                 T.StructField("event_type", _S), T.StructField("events", _L)]),
-    "watched_stars": T.StructType([T.StructField("repo_name", _S), T.StructField("day", _S),
-                                   T.StructField("stars", _L)]),
-    "watched_contributions": T.StructType([T.StructField("repo_name", _S), T.StructField("month", _S),
-                                           T.StructField("username", _S), T.StructField("contributions", _L)]),
-    "seen_ids": SEEN,
-    "closing_times": T.StructType([
-        T.StructField("kind", _S), T.StructField("repo_name", _S), T.StructField("number", _I),
-        T.StructField("opening_time", _TS), T.StructField("opening_time__order", _ORDER),
-        T.StructField("closing_time", _TS), T.StructField("closing_time__order", _ORDER)]),
-}
-
-# The archive fields the streaming jobs read; everything else is pruned at the scan.
-_LINE_FIELDS = ["id", "type", "actor", "repo", "created_at", "payload", "source_file"]
+    "daily_stats": "day string, commits long, stars long, forks long, pull_requests long",
+    "contributions_by_day": "day string, username string, is_bot boolean, contributions long",
+    "pull_requests_by_acceptance": "day string, is_bot boolean, were_accepted boolean, pull_requests long",
+    "events_per_type_by_day": "day string, is_bot boolean, event_type string, events long",
+    "watched_repo_stars_by_day": "repo_name string, day string, stars long",
+    "repo_contributions_by_month": "repo_name string, month string, username string, contributions long",
+    "closing_times": "kind string, repo_name string, number int, opening_time timestamp, "
+                     "opening_time__order struct<ts: timestamp, nid: decimal(38, 0)>, closing_time timestamp, "
+                     "closing_time__order struct<ts: timestamp, nid: decimal(38, 0)>"}
+CLOSING_KEYS = ["kind", "repo_name", "number"]
 
 
 def _root(spark: SparkSession, folder: str, job: str, out_root: str | None) -> str:
     return f"{storage.shared_root(spark, out_root)}/streams/{job}/{storage.input_key(folder)}"
 
 
-def _source(spark: SparkSession, folder: str, lines: DataFrame | None, max_files: int | None) -> DataFrame:
-    stream = lines if lines is not None else stream_raw_events(spark, folder, max_files)
-    return stream.select(*_LINE_FIELDS)
-
-
-def _seen_day(created_at: str = "created_at"):
-    """The ``seen_ids`` partition of a line: the day of its event time, ``-`` when it has none."""
-    return F.when(is_iso_utc(created_at), day_of_text(created_at)).otherwise(F.lit("-"))
-
-
-def _tables(root: str) -> BatchTables:
-    return BatchTables(f"{root}/tables", partition_by={"seen_ids": "day"})
-
-
-def _unseen(tables: BatchTables):
-    """Keep the lines of a micro-batch whose id no earlier batch recorded in ``seen_ids``."""
-    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
-        lines = batch.withColumn("_seen_day", _seen_day())
-        return unseen(lines, tables, "seen_ids", batch_id).drop("_seen_day")
-    return prepare
-
-
-def _seen_ids(batch: DataFrame) -> DataFrame:
-    return seen_keys(batch.withColumn("_seen_day", _seen_day()))
-
-
-def _batch_writer(tables: BatchTables, outputs, prepare=None):
-    """A ``foreachBatch`` function writing every output's partial and then the commit record.
-
-    ``prepare`` (batch, batch id) -> rows, when given, selects the rows every output reads.
-    """
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        attempt = new_attempt()
-        if prepare is not None:
-            batch = prepare(batch, batch_id)
-        batch = batch.persist()
-        try:
-            for name, build in outputs.items():
-                tables.write(build(batch), name, batch_id, attempt)
-            tables.commit(batch.sparkSession, batch_id, attempt)
-        finally:
-            batch.unpersist()
-
-    return process
-
-
-# Key columns of every counter table; the other columns are summed.
-KEYS = {
-    "daily_stats": ["day"],
-    "contributions": ["day", "username"],
-    "pull_requests": ["day", "is_bot", "were_accepted"],
-    "event_types": ["day", "is_bot", "event_type"],
-    "watched_stars": ["repo_name", "day"],
-    "watched_contributions": ["repo_name", "month", "username"],
-}
-CLOSING_KEYS = ["kind", "repo_name", "number"]
-
-
-def _measures(name: str) -> list[str]:
-    return [f.name for f in SCHEMAS[name].fields if f.name not in KEYS[name]]
+def _update(spark: SparkSession, folder: str, lines: DataFrame | None, tables: PeriodTables) -> dict[str, DataFrame]:
+    """Take in the new lines of the archive and return all tables."""
+    catch_up(lines if lines is not None else stream_raw_events(spark, folder), tables.process, f"{tables.root}/checkpoint")
+    return {name: tables.read(spark, name, SCHEMAS[name]) for name in tables.outputs}
 
 
-def _sum(spark: SparkSession, tables: BatchTables, name: str, keys: list[str]) -> DataFrame:
-    schema = SCHEMAS[name]
-    return tables.read_sum(spark, name, schema, keys, _measures(name)).select(*schema.fieldNames())
-
-
-def _fold(name: str):
-    if name == "seen_ids":
-        return None
-    if name == "closing_times":
-        return lambda rows: closing.merge_latest(rows, CLOSING_KEYS)
-    return sum_fold(KEYS[name], _measures(name))
-
-
-def _run(spark: SparkSession, stream: DataFrame, tables: BatchTables, outputs, checkpoint: str,
-         compact_after: int, dedup: bool = True) -> None:
-    """Run the stream until caught up, then fold the partials once enough batches piled up.
-
-    With ``dedup``, lines whose id an earlier batch saw are dropped first and
-    the batch's ids are recorded in ``seen_ids``.
-    """
-    prepare = None
-    if dedup:
-        outputs = {**outputs, "seen_ids": _seen_ids}
-        prepare = _unseen(tables)
-    folds = {name: (SCHEMAS[name], _fold(name)) for name in outputs}
-    run_until_caught_up(stream, _batch_writer(tables, outputs, prepare), checkpoint,
-                        then=lambda: compact_if_due(spark, tables, folds, compact_after))
-
-
-# ---------------------------------------------------------------- daily totals
-
 def run_incremental_daily_counters(spark: SparkSession, folder: str, out_root: str | None = None,
-                                   lines: DataFrame | None = None, max_files_per_trigger: int | None = None,
-                                   compact_after: int = COMPACT_AFTER) -> DataFrame:
+                                   lines: DataFrame | None = None) -> DataFrame:
     """Bring the daily totals up to date from the streamed archive; return the table."""
-    root = _root(spark, folder, "daily_counters", out_root)
-    tables = _tables(root)
-    stream = _source(spark, folder, lines, max_files_per_trigger)
-    _run(spark, stream, tables, {"daily_stats": daily_stats_from_archive}, f"{root}/checkpoint", compact_after)
-    return _sum(spark, tables, "daily_stats", ["day"])
+    tables = PeriodTables(_root(spark, folder, "daily_counters", out_root), {"daily_stats": daily_stats_from_archive},
+                          {"daily_stats": "day"})
+    return _update(spark, folder, lines, tables)["daily_stats"]
 
 
-# ---------------------------------------------------------------- bots and humans
-
-def _bot_human_tables(spark: SparkSession, folder: str, out_root: str | None, lines: DataFrame | None,
-                      max_files: int | None, compact_after: int = COMPACT_AFTER) -> BatchTables:
-    root = _root(spark, folder, "bot_human_counters", out_root)
-    tables = _tables(root)
-    stream = _source(spark, folder, lines, max_files)
-    outputs = {
-        "contributions": lambda b: contributors.contributions_by_day(b).drop("is_bot"),
-        "pull_requests": contributors.pull_requests_by_acceptance,
-        "event_types": contributors.events_per_type_by_day,
-    }
-    _run(spark, stream, tables, outputs, f"{root}/checkpoint", compact_after)
-    return tables
+def bot_human_tables(spark: SparkSession, folder: str, out_root: str | None = None,
+                     lines: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The contribution, pull-request and event-type tables, all from one streamed read of the archive."""
+    outputs = {"contributions_by_day": contributors.contributions_by_day,
+               "pull_requests_by_acceptance": contributors.pull_requests_by_acceptance,
+               "events_per_type_by_day": contributors.events_per_type_by_day}
+    tables = PeriodTables(_root(spark, folder, "bot_human_counters", out_root), outputs, dict.fromkeys(outputs, "day"))
+    return _update(spark, folder, lines, tables)
 
 
 def run_bot_human_counters_stream(spark: SparkSession, folder: str, out_root: str | None = None,
-                                  lines: DataFrame | None = None, max_files_per_trigger: int | None = None,
-                                  compact_after: int = COMPACT_AFTER) -> DataFrame:
-    """One streamed read feeding the contribution, pull-request and event-type tables.
-
-    Returns the contribution table; ``bot_human_tables`` reads all three.
-    """
-    tables = _bot_human_tables(spark, folder, out_root, lines, max_files_per_trigger, compact_after)
-    return contributions_table(spark, tables)
-
-
-def contributions_table(spark: SparkSession, tables: BatchTables) -> DataFrame:
-    return _sum(spark, tables, "contributions", ["day", "username"]) \
-        .withColumn("is_bot", is_bot("username")).select(*contributors.CONTRIBUTION_COLUMNS)
+                                  lines: DataFrame | None = None) -> DataFrame:
+    """Bring the tables of ``bot_human_tables`` up to date; return the contributions."""
+    return bot_human_tables(spark, folder, out_root, lines)["contributions_by_day"]
 
 
-def bot_human_tables(spark: SparkSession, tables: BatchTables) -> dict[str, DataFrame]:
-    return {
-        "contributions_by_day": contributions_table(spark, tables),
-        "pull_requests_by_acceptance": _sum(spark, tables, "pull_requests", ["day", "is_bot", "were_accepted"]),
-        "events_per_type_by_day": _sum(spark, tables, "event_types", ["day", "is_bot", "event_type"]),
-    }
+def watch_list_tables(spark: SparkSession, folder: str, out_root: str | None = None,
+                      lines: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Daily stars and monthly contributions of the watched repositories, from one streamed read of the archive.
 
-
-# ---------------------------------------------------------------- watched repositories
-
-def _watch_tables(spark: SparkSession, folder: str, out_root: str | None, lines: DataFrame | None,
-                  max_files: int | None, compact_after: int = COMPACT_AFTER) -> BatchTables:
-    root = _root(spark, folder, "watch_list_counters", out_root)
-    tables = _tables(root)
+    Only lines of watched repositories are kept, by month.
+    """
     watch = read_watch_list(spark, folder)
-    stream = _source(spark, folder, lines, max_files)
-    outputs = {
-        "watched_stars": lambda b: watched.watched_repo_stars_by_day(b, watch),
-        "watched_contributions": lambda b: watched.repo_contributions_by_month(b, watch),
-    }
-    _run(spark, stream, tables, outputs, f"{root}/checkpoint", compact_after)
-    return tables
+    names = watch.select(F.col("repo_name").alias("_watched")).distinct()
+    stream = lines if lines is not None else stream_raw_events(spark, folder)
+    outputs = {"watched_repo_stars_by_day": lambda b: watched.watched_repo_stars_by_day(b, watch),
+               "repo_contributions_by_month": lambda b: watched.repo_contributions_by_month(b, watch)}
+    tables = PeriodTables(_root(spark, folder, "watch_list_counters", out_root), outputs,
+                          {"watched_repo_stars_by_day": "day", "repo_contributions_by_month": "month"}, MONTH)
+    return _update(spark, folder, stream.join(names, F.col("repo.name") == F.col("_watched"), "left_semi"), tables)
 
 
 def run_watch_list_counters_stream(spark: SparkSession, folder: str, out_root: str | None = None,
-                                   lines: DataFrame | None = None, max_files_per_trigger: int | None = None,
-                                   compact_after: int = COMPACT_AFTER) -> DataFrame:
-    """Star and contributor tables of the watched repositories from one streamed read.
-
-    Returns the daily star table; ``watched_contribution_table`` reads the other.
-    """
-    tables = _watch_tables(spark, folder, out_root, lines, max_files_per_trigger, compact_after)
-    return _sum(spark, tables, "watched_stars", ["repo_name", "day"])
-
-
-def watched_contribution_table(spark: SparkSession, tables: BatchTables) -> DataFrame:
-    return _sum(spark, tables, "watched_contributions", ["repo_name", "month", "username"])
-
+                                   lines: DataFrame | None = None) -> DataFrame:
+    """Bring the tables of ``watch_list_tables`` up to date; return the daily stars."""
+    return watch_list_tables(spark, folder, out_root, lines)["watched_repo_stars_by_day"]
 
-# ---------------------------------------------------------------- closing times
 
-def _closing_partial(batch: DataFrame) -> DataFrame:
+def closing_times(batch: DataFrame) -> DataFrame:
+    """Closing times of pull requests and issues of some lines, with the order of their events."""
     prs = closing.merge_latest(closing.closed_pull_request_times(batch), closing.PR_KEYS) \
         .withColumnRenamed("pull_request_number", "number").withColumn("kind", F.lit("pull_request"))
     issues = closing.merge_latest(closing.closed_issue_times(batch), closing.ISSUE_KEYS) \
         .withColumnRenamed("issue_number", "number").withColumn("kind", F.lit("issue"))
-    return prs.unionByName(issues).select(*SCHEMAS["closing_times"].fieldNames())
+    return prs.unionByName(issues)
 
 
 def run_closing_times_merge_stream(spark: SparkSession, folder: str, out_root: str | None = None,
-                                   lines: DataFrame | None = None, max_files_per_trigger: int | None = None,
-                                   compact_after: int = COMPACT_AFTER) -> DataFrame:
-    """Closing times of pull requests and issues upserted from the streamed archive.
+                                   lines: DataFrame | None = None) -> DataFrame:
+    """Closing times of pull requests and issues merged from the streamed archive.
 
-    The later event wins by event time (then numeric id), not by arrival, so
-    the order in which lines arrive does not matter.
+    The later event wins by event time (then numeric id), so neither the order in which lines arrive
+    nor a batch that ran twice matters.
     """
     root = _root(spark, folder, "closing_times", out_root)
-    tables = BatchTables(f"{root}/tables")
-    stream = _source(spark, folder, lines, max_files_per_trigger)
-    _run(spark, stream, tables, {"closing_times": _closing_partial}, f"{root}/checkpoint", compact_after,
-         dedup=False)
-    parts = tables.read(spark, "closing_times", SCHEMAS["closing_times"]).drop("batch_id")
-    merged = closing.merge_latest(parts, CLOSING_KEYS)
-    return merged.select("kind", "repo_name", "number", "opening_time", "closing_time")
+    catch_up(lines if lines is not None else stream_raw_events(spark, folder),
+             lambda batch, _: append(closing_times(batch), f"{root}/closing_times", "kind"), f"{root}/checkpoint")
+    known = spark.read.schema(SCHEMAS["closing_times"]).parquet(f"{root}/closing_times")
+    return closing.merge_latest(known, CLOSING_KEYS).select(*CLOSING_KEYS, "opening_time", "closing_time")

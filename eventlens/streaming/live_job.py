@@ -1,226 +1,154 @@
-"""The live screen job: the message feed read as a stream, kept in exactly-once tables.
-
-One streaming read of the live-events topic decodes every message, removes
-redeliveries (decoded events by id, undecodable messages by their position)
-within each micro-batch and against the keys earlier batches recorded in two
-seen-key tables partitioned by day (the event's day for ids, the broker's day
-for positions: copies share both), so the stream keeps no per-key state, and
-writes per micro-batch:
-the decoded events, the quarantine of undecodable messages, the star/fork
-messages for downstream consumers, and partial sums of the four live
-counters.  A second read of the ordered topic keeps its (id, time) rows and
-a third counts events per second of event time behind a ten-second
-watermark.  All three run until the input is caught up and stop; their
-checkpoints let the next run continue, so the registered queries below pay
-only for new input.
-
-Each query of the live screen then reads these tables and ranks them.
+"""The live screen job: the message feed read once as a stream, and the questions asked of it.
+
+One stream decodes every message and appends it to the log of the live screen, by kind (events,
+undecodable messages, ordered events) and day.  Redelivered messages are dropped when the log is
+read.  Queries first let the stream catch up, which costs only new input, and then read the days
+they need.  Two questions have streams of their own: the event rate, which stops counting after a
+lateness limit, and the messages for other consumers, which must not contain repeats.
+
+``start_live_screen`` keeps the stream running and computes the screen anew after each batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from eventlens import storage
-from eventlens.functions.time import format_utc, is_iso_utc, time_of_day
-from eventlens.operators.dedup import first_per_key
+from eventlens.functions.predicates import counts_for_daily_stats
+from eventlens.functions.time import format_utc, time_of_day
+from eventlens.operators.dedup import first_per_key, one_per_id
 from eventlens.plans import live
 from eventlens.plans.activity import DAILY_STATS_COLUMNS, daily_stats
-from eventlens.sources.feed import ORDERED_TOPIC, decode_events, decode_ordered, quarantine_rows, stream_feed
-from eventlens.streaming.exactly_once import (COMPACT_AFTER, SEEN, BatchTables, compact_if_due, new_attempt,
-                                              run_until_caught_up, seen_keys, sum_fold, unseen)
+from eventlens.sources.feed import (LIVE_TOPIC, ORDERED_TOPIC, decode_events, decode_ordered, quarantine_rows, stream_feed,
+                                    with_parsed)
+from eventlens.streaming.batches import append, catch_up
 
 #: Events up to ten seconds late count.  Spark drops times equal to the watermark, and event times are
 #: whole seconds, so the watermark trails by one more.
 LATENESS = "11 seconds"
+REFRESH = "5 seconds"
+
+EVENT, UNDECODABLE, ORDERED = "event", "undecodable", "ordered"
+LOG = (
+    "kind string, day string, id string, type string, repo string, actor string, created_at timestamp, created_at_text string, "
+    "action string, push_size long, push_distinct_size long, pr_language string, pr_topics array<string>, "
+    "topic string, partition int, offset long, broker_ts timestamp, value string, reason string")
+QUARANTINE_COLUMNS = ["topic", "partition", "offset", "broker_ts", "value", "reason"]
+SNAPSHOT = "day string, section string, rank int, name string, value bigint"
+
+
+class LiveLog:
+    """The stored log of one feed, below ``root``, and where its streams keep their checkpoints."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def store(self, messages: DataFrame, batch_id: int) -> None:
+        """Decode a micro-batch of messages and append it."""
+        parsed = with_parsed(messages).persist()
+        live_messages, day = parsed.where(F.col("topic") == LIVE_TOPIC), "yyyy-MM-dd"
+        kinds = [
+            (EVENT, decode_events(live_messages)),
+            (UNDECODABLE, quarantine_rows(live_messages).withColumn("day", format_utc("broker_ts", day))),
+            (ORDERED, decode_ordered(messages.where(F.col("topic") == ORDERED_TOPIC)).withColumn("day", format_utc("created_at", day)))]
+        rows = messages.sparkSession.createDataFrame([], LOG)
+        for kind, part in kinds:
+            rows = rows.unionByName(part.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
+        append(rows, f"{self.root}/log", "kind", "day")
+        parsed.unpersist()
+
+    def rows(self, kind: str) -> DataFrame:
+        """Everything of a kind as it was delivered, repeats included; a filter on ``day`` opens only those folders."""
+        log = storage.if_exists(lambda: self.spark.read.schema(LOG).parquet(f"{self.root}/log"))
+        return (self.spark.createDataFrame([], LOG) if log is None else log).where(F.col("kind") == kind)
+
+    def events(self) -> DataFrame:
+        """Decoded events, one per id."""
+        return one_per_id(self.rows(EVENT))
+
+    def newest(self, rows: DataFrame, enough: int, *distinct: str) -> DataFrame:
+        """``rows`` of the newest days only: as many days as hold ``enough`` different values of ``distinct``."""
+        days = sorted((r["day"] for r in rows.select("day").distinct().collect() if r["day"]), reverse=True)
+        for day in days[:-1]:
+            newest = rows.where(F.col("day") >= day)
+            if newest.select(*distinct).distinct().limit(enough).count() == enough:
+                return newest
+        return rows
+
+    def snapshot(self, as_of: str) -> DataFrame:
+        """The live screen for the latest active day not after ``as_of``; only that day's events are read in full."""
+        counted = counts_for_daily_stats("type", "action", "push_size", "push_distinct_size")
+        active = self.newest(self.rows(EVENT).where(counted & (F.col("day") <= as_of)), 1, "day")
+        day = active.agg(F.max("day")).first()[0]
+        if day is None:
+            return self.spark.createDataFrame([], SNAPSHOT)
+        events = one_per_id(self.rows(EVENT).where(F.col("day") == day))
+        return live.dashboard_snapshot(day, daily_stats(events), live.repo_popularity_by_day(events),
+                                       live.language_popularity_by_day(events), live.topic_popularity_by_day(events))
+
+
+def live_log(spark: SparkSession, folder: str, out_root: str | None = None) -> LiveLog:
+    return LiveLog(spark, f"{storage.shared_root(spark, out_root)}/live/{storage.input_key(folder)}")
+
+
+def update_live_log(spark: SparkSession, folder: str, out_root: str | None = None, messages: DataFrame | None = None) -> LiveLog:
+    """Bring the log of the feed in ``folder`` up to date and return it.
+
+    ``messages`` may be any streaming DataFrame shaped like the message log (for example
+    ``sources.feed.stream_kafka``); by default the stored log of ``folder`` is read as a file stream.
+    """
+    log = live_log(spark, folder, out_root)
+    source = messages if messages is not None else stream_feed(spark, folder)
+    catch_up(source, log.store, f"{log.root}/checkpoints/log")
+    return log
+
+
+# ---------------------------------------------------------------- the running screen
+
+def start_live_screen(log: LiveLog, messages: DataFrame, as_of: str = "9999-12-31", every: str = REFRESH) -> StreamingQuery:
+    """Keep the log current from a stream of messages, and compute the screen anew after each batch, ``every`` so often.
 
-_L, _S, _I = T.LongType(), T.StringType(), T.IntegerType()
-SCHEMAS = {
-    "daily_stats": T.StructType([T.StructField("day", _S)] + [T.StructField(c, _L) for c in
-                                                               DAILY_STATS_COLUMNS[1:]]),
-    "repo_popularity_by_day": T.StructType([T.StructField("day", _S), T.StructField("repo", _S),
-                                            T.StructField("stars", _L), T.StructField("forks", _L)]),
-    "language_popularity_by_day": T.StructType([T.StructField("day", _S), T.StructField("language", _S),
-                                                T.StructField("num_of_occurrences", _L)]),
-    "topic_popularity_by_day": T.StructType([T.StructField("day", _S), T.StructField("topic", _S),
-                                             T.StructField("num_of_occurrences", _L)]),
-    "events": T.StructType([
-        T.StructField("id", _S), T.StructField("type", _S), T.StructField("repo", _S),
-        T.StructField("actor", _S), T.StructField("created_at", T.TimestampType()),
-        T.StructField("created_at_text", _S), T.StructField("day", _S), T.StructField("action", _S),
-        T.StructField("push_size", _L), T.StructField("push_distinct_size", _L),
-        T.StructField("pr_language", _S), T.StructField("pr_topics", T.ArrayType(_S))]),
-    "quarantine": T.StructType([
-        T.StructField("topic", _S), T.StructField("partition", _I), T.StructField("offset", _L),
-        T.StructField("broker_ts", T.TimestampType()), T.StructField("value", _S),
-        T.StructField("reason", _S)]),
-    "star_fork_messages": T.StructType([T.StructField("id", _S), T.StructField("value", _S)]),
-    "ordered": T.StructType([T.StructField("id", _S), T.StructField("created_at", T.TimestampType()),
-                             T.StructField("partition", _I), T.StructField("offset", _L)]),
-    "per_second": T.StructType([T.StructField("second_start", T.TimestampType()),
-                                T.StructField("events", _L)]),
-    "seen_ids": SEEN,
-    "seen_positions": SEEN,
-}
-COUNTERS = {
-    "daily_stats": (["day"], DAILY_STATS_COLUMNS[1:]),
-    "repo_popularity_by_day": (["day", "repo"], ["stars", "forks"]),
-    "language_popularity_by_day": (["day", "language"], ["num_of_occurrences"]),
-    "topic_popularity_by_day": (["day", "topic"], ["num_of_occurrences"]),
-}
-
-
-def _last_count_per_second(rows: DataFrame) -> DataFrame:
-    """Fold of the per-second table: the last count the stream emitted for each second."""
-    return rows.groupBy("second_start").agg(F.max_by("events", "batch_id").alias("events"),
-                                             F.max("batch_id").alias("batch_id"))
-
-
-# How each table's partials fold when compacted (None: append-only, rewritten as segments).
-EVENT_FOLDS = {
-    "events": None,
-    **{name: sum_fold(keys, measures) for name, (keys, measures) in COUNTERS.items()},
-    "star_fork_messages": None,
-    "quarantine": None,
-    "seen_ids": None,
-    "seen_positions": None,
-}
-
-
-class LiveTables:
-    """The partial tables of the three live streams (each stream has its own batch ids)."""
-
-    def __init__(self, root: str):
-        self.events = BatchTables(f"{root}/tables/live_events",
-                                  partition_by={"seen_ids": "day", "seen_positions": "day"})
-        self.ordered = BatchTables(f"{root}/tables/ordered")
-        self.per_second = BatchTables(f"{root}/tables/per_second")
-
-
-def live_root(spark: SparkSession, folder: str, out_root: str | None = None) -> str:
-    return f"{storage.shared_root(spark, out_root)}/live/{storage.input_key(folder)}"
-
-
-def _new_events(batch: DataFrame, tables: BatchTables, batch_id: int) -> DataFrame:
-    """Decoded events of the batch, once per id, that no earlier batch recorded."""
-    events = decode_events(batch).select(*SCHEMAS["events"].fieldNames()).dropDuplicates(["id"]) \
-        .withColumn("_seen_day", F.when(is_iso_utc("created_at_text"), F.col("day")).otherwise(F.lit("-")))
-    return unseen(events, tables, "seen_ids", batch_id)
-
-
-def _new_quarantine(batch: DataFrame, tables: BatchTables, batch_id: int) -> DataFrame:
-    """Undecodable messages of the batch, once per position, that no earlier batch recorded."""
-    rows = quarantine_rows(batch).dropDuplicates(["topic", "partition", "offset"]) \
-        .withColumn("_seen_day", F.coalesce(format_utc("broker_ts", "yyyy-MM-dd"), F.lit("-"))) \
-        .withColumn("_position", F.to_json(F.struct("topic", "partition", "offset")))
-    return unseen(rows, tables, "seen_positions", batch_id, key="_position")
-
-
-def live_events_batch(batch: DataFrame, tables: BatchTables, batch_id: int) -> None:
-    """Write every live table's partial for one micro-batch of parsed messages."""
-    attempt = new_attempt()
-    spark = batch.sparkSession
-    batch = batch.persist()
-    try:
-        events = _new_events(batch, tables, batch_id).persist()
-        try:
-            tables.write(events.select(*SCHEMAS["events"].fieldNames()), "events", batch_id, attempt)
-            tables.write(daily_stats(events).select(*DAILY_STATS_COLUMNS), "daily_stats", batch_id, attempt)
-            tables.write(live.repo_popularity_by_day(events), "repo_popularity_by_day", batch_id, attempt)
-            tables.write(live.language_popularity_by_day(events), "language_popularity_by_day",
-                         batch_id, attempt)
-            tables.write(live.topic_popularity_by_day(events), "topic_popularity_by_day", batch_id, attempt)
-            tables.write(live.star_fork_messages(events), "star_fork_messages", batch_id, attempt)
-            tables.write(seen_keys(events), "seen_ids", batch_id, attempt)
-        finally:
-            events.unpersist()
-        bad = _new_quarantine(batch, tables, batch_id).persist()
-        try:
-            tables.write(bad.select(*SCHEMAS["quarantine"].fieldNames()), "quarantine", batch_id, attempt)
-            tables.write(seen_keys(bad, key="_position"), "seen_positions", batch_id, attempt)
-        finally:
-            bad.unpersist()
-        tables.commit(spark, batch_id, attempt)
-    finally:
-        batch.unpersist()
-
-
-def write_batch(df: DataFrame, tables: BatchTables, name: str, batch_id: int) -> None:
-    """Write one table's partial of a micro-batch and commit it."""
-    attempt = new_attempt()
-    tables.write(df, name, batch_id, attempt)
-    tables.commit(df.sparkSession, batch_id, attempt)
-
-
-def run_live_job(spark: SparkSession, folder: str, out_root: str | None = None,
-                 messages: DataFrame | None = None, max_files_per_trigger: int | None = None,
-                 compact_after: int = COMPACT_AFTER) -> LiveTables:
-    """Bring every live table of the feed in ``folder`` up to date; return the tables.
-
-    ``messages`` may be any streaming DataFrame shaped like the message log
-    (for example ``sources.feed.stream_kafka``); by default the stored log of
-    ``folder`` is read as a file stream.  Each stream's partials are compacted
-    once ``compact_after`` batches piled up.
+    Screens are written to two folders in turn, so that readers always find a whole one.  Both belong to this run.
     """
-    root = live_root(spark, folder, out_root)
-    tables = LiveTables(root)
-    source = messages if messages is not None else stream_feed(spark, folder, max_files_per_trigger)
-
-    parsed = live.live_messages(source)
-    event_folds = {name: (SCHEMAS[name], fold) for name, fold in EVENT_FOLDS.items()}
-    run_until_caught_up(parsed, lambda df, bid: live_events_batch(df, tables.events, bid),
-                        f"{root}/checkpoints/live_events",
-                        then=lambda: compact_if_due(spark, tables.events, event_folds, compact_after))
-
-    ordered = decode_ordered(source.where(F.col("topic") == ORDERED_TOPIC)).drop("broker_ts")
-    run_until_caught_up(
-        ordered, lambda df, bid: write_batch(df, tables.ordered, "ordered", bid),
-        f"{root}/checkpoints/ordered",
-        then=lambda: compact_if_due(spark, tables.ordered, {"ordered": (SCHEMAS["ordered"], None)},
-                                    compact_after))
-
-    # Redelivered copies share id and (whole-second) event time, so deduplicating
-    # on both behind the watermark counts each event once per second while the
-    # dedup state only spans the lateness limit, and each window is a plain count.
-    per_second = (ordered.withWatermark("created_at", LATENESS)
-                  .dropDuplicates(["id", "created_at"])
-                  .groupBy(F.window("created_at", "1 second"))
-                  .agg(F.count(F.lit(1)).alias("events"))
-                  .select(F.col("window.start").alias("second_start"), "events"))
-    run_until_caught_up(
-        per_second,
-        lambda df, bid: write_batch(df.sortWithinPartitions("second_start"), tables.per_second,
-                                    "per_second", bid),
-        f"{root}/checkpoints/per_second", output_mode="update",
-        then=lambda: compact_if_due(spark, tables.per_second,
-                                    {"per_second": (SCHEMAS["per_second"], _last_count_per_second)},
-                                    compact_after))
-    return tables
-
-
-def read_counter(spark: SparkSession, tables: LiveTables, name: str) -> DataFrame:
-    keys, measures = COUNTERS[name]
-    return tables.events.read_sum(spark, name, SCHEMAS[name], keys, measures).select(*SCHEMAS[name].fieldNames())
+    run = f"{log.root}/screens/run={storage.new_run_id()}"
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        log.store(batch, batch_id)
+        log.snapshot(as_of).withColumn("refresh", F.lit(batch_id).cast("long")).coalesce(1) \
+            .write.mode("overwrite").parquet(f"{run}/turn={batch_id % 2}")
+
+    return messages.writeStream.foreachBatch(refresh).option("checkpointLocation", f"{log.root}/checkpoints/log") \
+        .trigger(processingTime=every).start()
+
+
+def read_live_screen(log: LiveLog) -> DataFrame | None:
+    """The newest screen that ``start_live_screen`` wrote; None before the first."""
+    screens = storage.if_exists(lambda: log.spark.read.schema(f"{SNAPSHOT}, refresh long, run string, turn int")
+                                .option("ignoreMissingFiles", "true").parquet(f"{log.root}/screens"))
+    newest = None if screens is None else screens.agg(F.max(F.struct("run", "refresh"))).first()[0]
+    if newest is None:
+        return None
+    return screens.where((F.col("run") == newest["run"]) & (F.col("refresh") == newest["refresh"])).drop("refresh", "run", "turn")
 
 
 # ---------------------------------------------------------------- registered live queries
 
 def run_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return read_counter(spark, run_live_job(spark, folder), "daily_stats")
+    return daily_stats(update_live_log(spark, folder).events()).select(*DAILY_STATS_COLUMNS)
 
 
 def run_repo_popularity_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    return read_counter(spark, run_live_job(spark, folder), "repo_popularity_by_day")
+    return live.repo_popularity_by_day(update_live_log(spark, folder).events())
 
 
 def run_language_popularity_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    return read_counter(spark, run_live_job(spark, folder), "language_popularity_by_day")
+    return live.language_popularity_by_day(update_live_log(spark, folder).events())
 
 
 def run_topic_popularity_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    return read_counter(spark, run_live_job(spark, folder), "topic_popularity_by_day")
+    return live.topic_popularity_by_day(update_live_log(spark, folder).events())
 
 
 def run_top_starred_repos_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,45 +181,83 @@ def run_distinct_top_topics(spark: SparkSession, folder: str) -> DataFrame:
                              "num_of_occurrences", "best_day_count")
 
 
+def run_live_trending_repos(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hour the repositories with most stars beyond their usual day (see ``live.trending_repos``), as a table."""
+    log = update_live_log(spark, folder)
+    return storage.save_and_reload(live.trending_repos(live.stars_by_hour(log.events())), f"{log.root}/trending")
+
+
 def run_decode_live_feed(spark: SparkSession, folder: str) -> DataFrame:
-    tables = run_live_job(spark, folder)
-    return tables.events.read(spark, "events", SCHEMAS["events"]).select(*live.EVENT_COLUMNS)
+    return update_live_log(spark, folder).events().select(*live.EVENT_COLUMNS)
 
 
 def run_live_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    tables = run_live_job(spark, folder)
-    return tables.events.read(spark, "quarantine", SCHEMAS["quarantine"]).drop("batch_id")
+    return update_live_log(spark, folder).rows(UNDECODABLE).select(*QUARANTINE_COLUMNS) \
+        .dropDuplicates(["topic", "partition", "offset"])
+
+
+def publish_star_fork_messages(spark: SparkSession, folder: str, out_root: str | None = None,
+                               messages: DataFrame | None = None) -> DataFrame:
+    """Write every star and fork event of the feed once as a JSON line (``id``, ``value``) for other consumers.
+
+    Repeats are dropped in the stream, whose state holds the ids published so far; Spark's file sink then keeps each
+    line once across restarts.
+    """
+    root = live_log(spark, folder, out_root).root
+    events = decode_events(live.live_messages(messages if messages is not None else stream_feed(spark, folder)))
+    stars_and_forks = events.where(F.col("type").isin("WatchEvent", "ForkEvent")).dropDuplicates(["id"])
+    live.star_fork_messages(stars_and_forks).writeStream.format("json").trigger(availableNow=True) \
+        .option("checkpointLocation", f"{root}/checkpoints/star_fork_messages") \
+        .start(f"{root}/star_fork_messages").awaitTermination()
+    return spark.read.schema("id string, value string").json(f"{root}/star_fork_messages")
 
 
 def run_star_fork_messages(spark: SparkSession, folder: str) -> DataFrame:
-    tables = run_live_job(spark, folder)
-    return tables.events.read(spark, "star_fork_messages", SCHEMAS["star_fork_messages"]).drop("batch_id")
+    return publish_star_fork_messages(spark, folder)
 
 
 def run_latest_star_fork_feed(spark: SparkSession, folder: str) -> DataFrame:
-    tables = run_live_job(spark, folder)
-    return live.latest_star_fork_feed(tables.events.read(spark, "events", SCHEMAS["events"]))
+    log = update_live_log(spark, folder)
+    kinds = log.rows(EVENT).where(F.col("type").isin("WatchEvent", "ForkEvent"))
+    return live.latest_star_fork_feed(one_per_id(log.newest(kinds, live.LATEST_FEED, "id")))
 
 
 def run_ordered_feed_events(spark: SparkSession, folder: str) -> DataFrame:
-    tables = run_live_job(spark, folder)
-    rows = tables.ordered.read(spark, "ordered", SCHEMAS["ordered"]).drop("batch_id")
-    return first_per_key(rows, ["id"], ["partition", "offset"]).select("id", "created_at", "partition",
-                                                                         "offset")
+    rows = update_live_log(spark, folder).rows(ORDERED).select("id", "created_at", "partition", "offset")
+    return first_per_key(rows, ["id"], ["partition", "offset"]).select("id", "created_at", "partition", "offset")
+
+
+def count_events_per_second(spark: SparkSession, folder: str, out_root: str | None = None,
+                            messages: DataFrame | None = None) -> DataFrame:
+    """Events of the ordered topic for each second of their time, without those more than ten seconds late.
+
+    Repeats share their id and time, so the stream forgets both together, after the lateness limit.  A second's count
+    only ever grows, so the largest one written is the last, also after a batch that ran twice.
+    """
+    root = live_log(spark, folder, out_root).root
+    source = messages if messages is not None else stream_feed(spark, folder)
+    counts = decode_ordered(source.where(F.col("topic") == ORDERED_TOPIC)).withWatermark("created_at", LATENESS) \
+        .dropDuplicates(["id", "created_at"]).groupBy(F.window("created_at", "1 second")) \
+        .agg(F.count(F.lit(1)).alias("events")).select(F.col("window.start").alias("second_start"), "events")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.orderBy("second_start").write.mode("append").parquet(f"{root}/per_second")
+
+    catch_up(counts, write, f"{root}/checkpoints/per_second", output_mode="update")
+    written = spark.read.schema("second_start timestamp, events long").parquet(f"{root}/per_second")
+    return written.groupBy("second_start").agg(F.max("events").alias("events")) \
+        .select("second_start", time_of_day("second_start").alias("time_of_day"), "events").orderBy("second_start")
 
 
 def run_events_per_second(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-second counts as last updated by the stream (windows too late for the watermark are absent)."""
-    tables = run_live_job(spark, folder)
-    rows = tables.per_second.read(spark, "per_second", SCHEMAS["per_second"])
-    last = rows.groupBy("second_start").agg(F.max_by("events", "batch_id").alias("events"))
-    return last.select("second_start", time_of_day("second_start").alias("time_of_day"), "events") \
-        .orderBy("second_start")
+    return count_events_per_second(spark, folder)
 
 
 def run_latest_event_seconds(spark: SparkSession, folder: str) -> DataFrame:
     """The seven latest seconds, counting every ordered event (no lateness limit)."""
-    return live.latest_event_seconds(live.events_per_second(run_ordered_feed_events(spark, folder)))
+    log = update_live_log(spark, folder)
+    newest = one_per_id(log.newest(log.rows(ORDERED), live.LATEST_SECONDS, "created_at"))
+    return live.latest_event_seconds(live.events_per_second(newest))
 
 
 def run_latest_active_day(spark: SparkSession, folder: str, as_of: str = live.AS_OF) -> DataFrame:
@@ -300,12 +266,4 @@ def run_latest_active_day(spark: SparkSession, folder: str, as_of: str = live.AS
 
 def run_live_dashboard_snapshot(spark: SparkSession, folder: str, as_of: str = live.AS_OF) -> DataFrame:
     """One refresh of the live screen for the latest active day not after ``as_of``."""
-    tables = run_live_job(spark, folder)
-    stats = read_counter(spark, tables, "daily_stats")
-    day = live.latest_active_day(stats, as_of).first()["latest_day"]
-    schema = "day string, section string, rank int, name string, value bigint"
-    if day is None:
-        return spark.createDataFrame([], schema)
-    return live.dashboard_snapshot(day, stats, read_counter(spark, tables, "repo_popularity_by_day"),
-                                   read_counter(spark, tables, "language_popularity_by_day"),
-                                   read_counter(spark, tables, "topic_popularity_by_day"))
+    return update_live_log(spark, folder).snapshot(as_of)

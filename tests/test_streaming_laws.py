@@ -1,28 +1,35 @@
-"""Exactly-once laws of the streaming jobs and the resumable ingest.
+"""Laws of the streaming jobs and the resumable ingest: restarts, repeats and order leave no trace.
 
 Input files are written here, in stages, from the odd test tables (nulls,
 repeated rows, repeated keys); each stage is followed by a restart of the job
 from its checkpoint.  Every final table must equal the batch result.
 """
 
+import glob
 import json
 import tempfile
+import time
+from datetime import datetime, timedelta, timezone
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from eventlens.plans import activity, closing, contributors, live
-from eventlens.schema import RAW_EVENTS
+from eventlens.plans import activity, closing, contributors, live, watched
+from eventlens.schema import FEED_MESSAGES, RAW_EVENTS
 from eventlens.sources.archive import read_raw_events
-from eventlens.streaming import archive_jobs, ingest, live_job
-from eventlens.schema import FEED_MESSAGES
 from eventlens.sources.feed import read_feed
-from eventlens.streaming.exactly_once import (BatchTables, new_attempt, run_until_caught_up, seen_keys, sum_fold,
-                                              unseen)
+from eventlens.sources.watch_list import read_watch_list
+from eventlens.streaming import archive_jobs, ingest, live_job
+from eventlens.streaming.batches import PeriodTables, catch_up
 from tests.oracle import data_dir, rows_of_spark
 
 
+def scratch():
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
 def _same(a, b):
     cols = a.columns
     key = lambda r: tuple((v is None, str(v)) for v in r)
@@ -54,14 +61,26 @@ def _run_in_stages(spark, raw, job, **kwargs):
     return result
 
 
-def test_incremental_daily_counters_survive_restarts_and_repeats(spark, raw):
-    result = _run_in_stages(spark, raw, archive_jobs.run_incremental_daily_counters)
-    _same(result, activity.daily_stats_from_archive(raw))
+def test_daily_counters_survive_restarts_and_repeats(spark, raw):
+    _same(_run_in_stages(spark, raw, archive_jobs.run_incremental_daily_counters), activity.daily_stats_from_archive(raw))
 
 
-def test_bot_human_counters_survive_restarts_and_repeats(spark, raw):
-    result = _run_in_stages(spark, raw, archive_jobs.run_bot_human_counters_stream)
-    _same(result, contributors.contributions_by_day(raw))
+def test_bot_human_tables_survive_restarts_and_repeats(spark, raw):
+    tables = _run_in_stages(spark, raw, archive_jobs.bot_human_tables)
+    _same(tables["contributions_by_day"], contributors.contributions_by_day(raw))
+    _same(tables["pull_requests_by_acceptance"], contributors.pull_requests_by_acceptance(raw))
+    _same(tables["events_per_type_by_day"], contributors.events_per_type_by_day(raw))
+
+
+def test_watch_list_tables_survive_restarts_and_repeats(spark, raw):
+    folder, out_root, watch = data_dir("odd"), scratch(), read_watch_list(spark, data_dir("odd"))
+    staged = scratch()
+    for stage in _stages(raw):
+        stage.repartition(3).write.mode("append").parquet(staged)
+        lines = spark.readStream.schema(RAW_EVENTS).option("maxFilesPerTrigger", "2").parquet(staged)
+        tables = archive_jobs.watch_list_tables(spark, folder, out_root, lines)
+    _same(tables["watched_repo_stars_by_day"], watched.watched_repo_stars_by_day(raw, watch))
+    _same(tables["repo_contributions_by_month"], watched.repo_contributions_by_month(raw, watch))
 
 
 def test_closing_merge_is_independent_of_arrival_order(spark, raw):
@@ -81,78 +100,159 @@ def test_closing_merge_is_independent_of_arrival_order(spark, raw):
     _same(result, prs.unionByName(issues))
 
 
-def test_replayed_batch_replaces_instead_of_adding(spark):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    tables = BatchTables(root)
-    part = spark.createDataFrame([("2025-03-01", 5)], "day string, n long")
-    tables.write(part, "counts", 0, "a1")
-    tables.commit(spark, 0, "a1")
-    tables.write(part, "counts", 0, "a2")  # the batch replayed after a crash
-    tables.commit(spark, 0, "a2")
-    tables.write(part, "counts", 1, "b1")  # an attempt that died before its commit record
-    schema = part.schema
-    total = tables.read_sum(spark, "counts", schema, ["day"], ["n"]).collect()
-    assert [(r["day"], r["n"]) for r in total] == [("2025-03-01", 5)]
-
-
-def test_compaction_changes_no_table_and_skips_late_replays(spark):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    tables = BatchTables(root)
-    schema = spark.createDataFrame([], "day string, n long").schema
-
-    def batch(batch_id, rows, attempt):
-        for name in ("counts", "log"):
-            tables.write(spark.createDataFrame(rows, schema), name, batch_id, attempt)
-        tables.commit(spark, batch_id, attempt)
-
-    batch(0, [("d1", 1), ("d2", 2)], "a0")
-    batch(1, [("d1", 3)], "a1")
-    assert tables.compact(spark, "counts", schema, sum_fold(["day"], ["n"])) == 1
-    assert tables.compact(spark, "log", schema) == 1
-    batch(2, [("d2", 5)], "a2")
-    batch(1, [("d1", 3)], "a0x")  # a replay of a batch that is already compacted
-    assert tables.uncompacted(spark, "log") == 1
-    assert tables.compact(spark, "log", schema) == 2  # a second segment, batch 2 only
-    assert tables.compact(spark, "log", schema) == 2  # nothing new: no new segment
-    batch(3, [("d3", 7)], "a3")
-    counts = {r["day"]: r["n"] for r in tables.read_sum(spark, "counts", schema, ["day"], ["n"]).collect()}
-    assert counts == {"d1": 4, "d2": 7, "d3": 7}
-    log = sorted((r["day"], r["n"], r["batch_id"]) for r in tables.read(spark, "log", schema).collect())
-    assert log == [("d1", 1, 0), ("d1", 3, 1), ("d2", 2, 0), ("d2", 5, 2), ("d3", 7, 3)]
-    assert [upto for upto, _ in tables.compactions(spark, "log")] == [1, 2]
-    assert tables.compact(spark, "counts", schema, sum_fold(["day"], ["n"])) == 3
-    assert [upto for upto, _ in tables.compactions(spark, "counts")] == [3]
-    counts = {r["day"]: r["n"] for r in tables.read_sum(spark, "counts", schema, ["day"], ["n"]).collect()}
-    assert counts == {"d1": 4, "d2": 7, "d3": 7}
-
-
-def test_compacted_stream_tables_equal_the_batch_results(spark, raw):
-    daily = _run_in_stages(spark, raw, archive_jobs.run_incremental_daily_counters, compact_after=2)
-    _same(daily, activity.daily_stats_from_archive(raw))
-    contributions = _run_in_stages(spark, raw, archive_jobs.run_bot_human_counters_stream, compact_after=1)
-    _same(contributions, contributors.contributions_by_day(raw))
-    merged = _run_in_stages(spark, raw, archive_jobs.run_closing_times_merge_stream, compact_after=1)
-    plain = _run_in_stages(spark, raw, archive_jobs.run_closing_times_merge_stream, compact_after=0)
-    _same(merged, plain)
-
-
-def test_compacted_live_tables_equal_one_uncompacted_run(spark):
-    folder = data_dir("odd")
+def test_batch_that_failed_half_way_runs_again_and_counts_once(spark, raw):
+    folder, root, failures = scratch(), scratch(), []
+    raw.repartition(4).write.parquet(f"{folder}/lines")
+    lines = spark.readStream.schema(RAW_EVENTS).option("maxFilesPerTrigger", "2").parquet(f"{folder}/lines")
+
+    def failing_once(rows):
+        if not failures:
+            failures.append(1)
+            raise ValueError("failure injected after the first table of a batch")
+        return contributors.events_per_type_by_day(rows)
+
+    tables = PeriodTables(root, {"daily_stats": activity.daily_stats_from_archive, "events_per_type_by_day": failing_once},
+                          {"daily_stats": "day", "events_per_type_by_day": "day"})
+    with pytest.raises(StreamingQueryException):
+        catch_up(lines, tables.process, f"{root}/checkpoint")
+    catch_up(lines, tables.process, f"{root}/checkpoint")
+    for name, expected in (("daily_stats", activity.daily_stats_from_archive(raw)),
+                           ("events_per_type_by_day", contributors.events_per_type_by_day(raw))):
+        _same(tables.read(spark, name, archive_jobs.SCHEMAS[name]), expected)
+
+
+def test_batches_compute_only_the_days_they_touch(spark, raw):
+    root, seen = scratch(), []
+
+    def build(rows):
+        seen.append({r[0] for r in rows.select(F.substring("created_at", 1, 10)).distinct().collect()})
+        return activity.daily_stats_from_archive(rows)
+
+    tables = PeriodTables(root, {"daily_stats": build}, {"daily_stats": "day"})
+    for batch_id, day in enumerate(["2025-03-02", "2025-03-03", "2025-03-02"]):
+        tables.process(raw.where(F.col("created_at").startswith(day)), batch_id)
+    tables.process(raw.limit(0), 3)
+    assert seen == [{"2025-03-02"}, {"2025-03-03"}, {"2025-03-02"}]
+    some = raw.where(F.substring("created_at", 1, 10).isin("2025-03-02", "2025-03-03"))
+    _same(tables.read(spark, "daily_stats", archive_jobs.SCHEMAS["daily_stats"]), activity.daily_stats_from_archive(some))
+
+
+def test_live_log_drops_repeats_of_earlier_batches(spark):
+    folder, staged, out_root = data_dir("odd"), scratch(), scratch()
     feed = read_feed(spark, folder)
-    staged = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    out_root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    tables = None
-    for part in feed.randomSplit([1.0, 1.0, 1.0], seed=7):
-        part.repartition(2).write.mode("append").parquet(staged)
+    parts = feed.randomSplit([1.0, 1.0], seed=11)
+    for part in [parts[0], parts[1], parts[0]]:  # the first file is delivered again, positions included
+        part.coalesce(1).write.mode("append").parquet(staged)
         messages = spark.readStream.schema(FEED_MESSAGES).option("maxFilesPerTrigger", "1").parquet(staged)
-        tables = live_job.run_live_job(spark, folder, out_root=out_root, messages=messages, compact_after=2)
-    assert tables.events.compactions(spark, "events")
-    for name in live_job.COUNTERS:
-        _same(live_job.read_counter(spark, tables, name),
-              live_job.read_counter(spark, live_job.run_live_job(spark, folder), name))
-    events = tables.events.read(spark, "events", live_job.SCHEMAS["events"])
-    assert events.count() == events.select("id").distinct().count() == \
-        live_job.run_decode_live_feed(spark, folder).count()
+        log = live_job.update_live_log(spark, folder, out_root, messages)
+        published = live_job.publish_star_fork_messages(spark, folder, out_root, messages)
+    expected = live.feed_events(feed)
+    _same(log.events().select(*live.EVENT_COLUMNS), expected.select(*live.EVENT_COLUMNS))
+    assert log.rows(live_job.EVENT).count() > expected.count()
+    bad = log.rows(live_job.UNDECODABLE).select(*live_job.QUARANTINE_COLUMNS).dropDuplicates(["topic", "partition", "offset"])
+    _same(bad, live.quarantine(feed).select(*live_job.QUARANTINE_COLUMNS))
+    # Whoever reads the published files by themselves finds each event once.
+    _same(published, live.star_fork_messages(expected))
+    lines = [json.loads(line) for path in glob.glob(f"{log.root}/star_fork_messages/*.json") for line in open(path, encoding="utf-8")]
+    assert sorted(line["id"] for line in lines) == sorted(r.id for r in published.collect())
+
+
+def message(offset, seconds, kind="WatchEvent", topic="live-events", **more):
+    """A made-up feed message about an event ``seconds`` after noon."""
+    at = datetime(2025, 3, 5, 12, tzinfo=timezone.utc) + timedelta(seconds=seconds)
+    event = {"id": str(more.pop("id", offset)), "type": kind, "repo": {"full_name": more.pop("repo", "a/b")},
+             "created_at": at.strftime("%Y-%m-%dT%H:%M:%SZ"), **more}
+    return topic, 0, offset, at, json.dumps(event)
+
+
+def deliver(spark, folder, *messages):
+    spark.createDataFrame(list(messages), FEED_MESSAGES).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_live_screen_refreshes_while_messages_arrive(spark):
+    staged = scratch()
+    log = live_job.LiveLog(spark, scratch())
+    assert live_job.read_live_screen(log) is None
+    deliver(spark, staged, message(0, 0), message(1, 1, repo="c/d"), message(2, 1, repo="c/d"))
+    screen = live_job.start_live_screen(log, spark.readStream.schema(FEED_MESSAGES).parquet(staged), every="1 second")
+
+    def stars_when(enough):
+        """The starred repositories of the screen, once all ``enough`` stars are on it."""
+        for _ in range(240):
+            shown = live_job.read_live_screen(log)
+            rows = [] if shown is None else shown.collect()
+            if any(r.section == "stats" and r.name == "stars" and r.value >= enough for r in rows):
+                return [(r.name, r.value) for r in sorted(rows, key=lambda r: r["rank"]) if r.section == "stars"]
+            time.sleep(0.5)
+        raise AssertionError("the screen did not change")
+
+    try:
+        assert stars_when(3) == [("c/d", 2), ("a/b", 1)]
+        deliver(spark, staged, message(3, 5), message(4, 5), message(2, 1, repo="c/d"))
+        assert stars_when(5) == [("a/b", 3), ("c/d", 2)]
+        deliver(spark, staged, message(5, 86400, repo="next/day"), message(6, 86400, repo="next/day"))
+        for _ in range(240):
+            if {r.day for r in live_job.read_live_screen(log).collect()} == {"2025-03-06"}:
+                break
+            time.sleep(0.5)
+        assert stars_when(2) == [("next/day", 2)]
+    finally:
+        screen.stop()
+
+
+def test_events_per_second_leaves_out_only_late_events(spark):
+    staged, out_root, at = scratch(), scratch(), lambda offset, s, **k: message(offset, s, topic="live-events-ordered", **k)
+    batches = [[at(0, 100), at(1, 100)], [at(2, 200), at(3, 190)],
+               # 190 is ten seconds late and counts, also once more; 189 and 150 are later than that.
+               [at(4, 190), at(5, 189), at(6, 150), at(7, 200, id=2), at(8, 195)], [at(9, 300)]]
+    for batch in batches:
+        deliver(spark, staged, *batch)
+        messages = spark.readStream.schema(FEED_MESSAGES).parquet(staged)
+        counts = live_job.count_events_per_second(spark, "feed", out_root, messages)
+    noon = datetime(2025, 3, 5, 12, tzinfo=timezone.utc).timestamp()
+    found = [(r.second_start.timestamp() - noon, r.events) for r in counts.collect()]
+    assert found == [(100, 2), (190, 2), (195, 1), (200, 1), (300, 1)]
+
+
+def test_events_per_second_are_written_in_time_order(spark):
+    out_root = scratch()
+    live_job.count_events_per_second(spark, data_dir("odd"), out_root)
+    files = sorted(glob.glob(f"{live_job.live_log(spark, data_dir('odd'), out_root).root}/per_second/part-*"))
+    seconds = [t for file in files for t in pq.read_table(file)["second_start"].to_pylist()]
+    assert seconds and seconds == sorted(seconds)
+
+
+def test_events_per_second_never_exceeds_true_counts(spark):
+    folder = data_dir("odd")
+    streamed = {r["second_start"]: r["events"] for r in live_job.run_events_per_second(spark, folder).collect()}
+    exact = {r["second_start"]: r["events"]
+             for r in live.events_per_second(live_job.run_ordered_feed_events(spark, folder)).collect()}
+    assert streamed
+    assert all(streamed[s] <= exact[s] for s in streamed)
+    assert sum(streamed.values()) >= 0.9 * sum(exact.values())
+
+
+def test_trending_repos(spark):
+    hour = 3600
+    # Four stars a day for eight days against three within the last one.
+    stars = [message(i, i * 6 * hour, repo="old/r") for i in range(32)] + [
+        message(100 + i, 8 * 24 * hour - (i + 1) * hour, repo="new/r") for i in range(3)]
+    feed = spark.createDataFrame([*stars, stars[0]], FEED_MESSAGES)
+    rows = {(r.as_of.timestamp(), r["rank"]): (r.repo, r.stars_24h, r.stars_week_before)
+            for r in live.trending_repos(live.stars_by_hour(live.feed_events(feed))).collect()}
+    noon = datetime(2025, 3, 5, 12, tzinfo=timezone.utc).timestamp()
+    assert rows[noon + hour, 1] == ("old/r", 1, 0) and (noon, 1) not in rows
+    assert rows[noon + 8 * 24 * hour, 1] == ("new/r", 3, 0) and rows[noon + 8 * 24 * hour, 2] == ("old/r", 4, 28)
+    assert max(rows) == (noon + 8 * 24 * hour, 2)
+
+
+def test_star_fork_messages_are_json_with_the_four_keys(spark):
+    rows = live_job.run_star_fork_messages(spark, data_dir("odd")).collect()
+    assert rows
+    for row in rows[:200]:
+        body = json.loads(row["value"])
+        assert list(body) == ["username", "event_type", "repo_name", "timestamp"]
+        assert body["event_type"] in ("WatchEvent", "ForkEvent")
 
 
 def test_resume_ingest_after_stops_equals_one_run(spark, raw):
@@ -179,25 +279,6 @@ def test_resume_ingest_rejects_progress_that_moves_backwards():
     assert ingest._check({"2025-03-01-0.json.gz": (10, True)}, files) == 1
 
 
-def test_star_fork_messages_are_json_with_the_four_keys(spark):
-    rows = live_job.run_star_fork_messages(spark, data_dir("odd")).collect()
-    assert rows
-    for row in rows[:200]:
-        body = json.loads(row["value"])
-        assert list(body) == ["username", "event_type", "repo_name", "timestamp"]
-        assert body["event_type"] in ("WatchEvent", "ForkEvent")
-
-
-def test_events_per_second_never_exceeds_true_counts(spark):
-    folder = data_dir("odd")
-    streamed = {r["second_start"]: r["events"] for r in live_job.run_events_per_second(spark, folder).collect()}
-    exact = {r["second_start"]: r["events"]
-             for r in live.events_per_second(live_job.run_ordered_feed_events(spark, folder)).collect()}
-    assert streamed
-    assert all(streamed[s] <= exact[s] for s in streamed)
-    assert sum(streamed.values()) >= 0.9 * sum(exact.values())
-
-
 def test_thinned_hour_files_are_skipped_unless_redone(spark, raw):
     from eventlens.plans import normalise
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -205,90 +286,3 @@ def test_thinned_hour_files_are_skipped_unless_redone(spark, raw):
     again = normalise.thin_hour_files(spark, raw, out)
     redone = normalise.thin_hour_files(spark, raw, out, redo=True)
     assert first.count() == again.count() == redone.count() == raw.count()
-
-
-def _failing_once_writer(tables, failures):
-    """A batch writer that, on its first call, dies between the two tables of batch 0."""
-    def process(df, batch_id):
-        attempt = new_attempt()
-        tables.write(df.select("id", "type"), "events", batch_id, attempt)
-        if not failures:
-            failures.append(batch_id)
-            raise ValueError("failure injected between the two tables of a batch")
-        tables.write(df.groupBy("type").agg(F.count(F.lit(1)).alias("events")), "per_type", batch_id,
-                     attempt)
-        tables.commit(df.sparkSession, batch_id, attempt)
-    return process
-
-
-def test_failed_batch_is_restarted_and_counted_once(spark, raw):
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    raw.select("id", "type").repartition(4).write.parquet(f"{folder}/lines")
-    lines = spark.readStream.schema("id string, type string").option("maxFilesPerTrigger", "2") \
-        .parquet(f"{folder}/lines")
-    tables, failures = BatchTables(f"{root}/tables"), []
-    run_until_caught_up(lines, _failing_once_writer(tables, failures), f"{root}/checkpoint",
-                        restart_delay=0.1)
-    assert failures == [0]
-    events = tables.read(spark, "events", T.StructType.fromDDL("id string, type string")).drop("batch_id")
-    _same(events, raw.select("id", "type"))
-    counts = tables.read_sum(spark, "per_type", T.StructType.fromDDL("type string, events long"),
-                             ["type"], ["events"])
-    _same(counts, raw.groupBy("type").agg(F.count(F.lit(1)).cast("long").alias("events")))
-
-
-def test_stream_that_keeps_failing_gives_up_after_its_restarts(spark, raw):
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    raw.select("id").write.parquet(f"{folder}/lines")
-    lines = spark.readStream.schema("id string").parquet(f"{folder}/lines")
-    calls = []
-
-    def always_fails(df, batch_id):
-        calls.append(batch_id)
-        raise ValueError("failure injected on every call")
-
-    with pytest.raises(RuntimeError, match="failed 3 times"):
-        run_until_caught_up(lines, always_fails, f"{root}/checkpoint", restarts=2, restart_delay=0.1)
-    assert calls == [0, 0, 0]
-
-
-def test_live_tables_drop_messages_seen_in_earlier_batches(spark):
-    folder = data_dir("odd")
-    feed = read_feed(spark, folder)
-    staged = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    out_root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    parts = feed.randomSplit([1.0, 1.0], seed=11)
-    # The last stage delivers the first stage's file again, positions included.
-    tables = None
-    for part in [parts[0], parts[1], parts[0]]:
-        part.coalesce(1).write.mode("append").parquet(staged)
-        messages = spark.readStream.schema(FEED_MESSAGES).option("maxFilesPerTrigger", "1").parquet(staged)
-        tables = live_job.run_live_job(spark, folder, out_root=out_root, messages=messages)
-    quarantine = tables.events.read(spark, "quarantine", live_job.SCHEMAS["quarantine"]).drop("batch_id")
-    _same(quarantine, live.quarantine(feed).select(*live_job.SCHEMAS["quarantine"].fieldNames()))
-    events = tables.events.read(spark, "events", live_job.SCHEMAS["events"]).drop("batch_id")
-    _same(events, live.feed_events(feed).select(*live_job.SCHEMAS["events"].fieldNames()))
-    for name in live_job.COUNTERS:
-        _same(live_job.read_counter(spark, tables, name),
-              live_job.read_counter(spark, live_job.run_live_job(spark, folder), name))
-
-
-def test_unseen_drops_keys_of_earlier_committed_batches_only(spark):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    tables = BatchTables(root, partition_by={"seen": "day"})
-    schema = "_seen_day string, id string, n int"
-    first = spark.createDataFrame([("2025-03-01", "1", 1), ("2025-03-01", None, 2), ("-", "7", 3)], schema)
-    tables.write(seen_keys(unseen(first, tables, "seen", 0)), "seen", 0, "a1")
-    tables.commit(spark, 0, "a1")
-    # An attempt of batch 1 that died before its commit record must not hide its keys.
-    tables.write(seen_keys(spark.createDataFrame([("2025-03-02", "9", 0)], schema)), "seen", 1, "dead")
-
-    later = spark.createDataFrame([("2025-03-01", "1", 4), ("2025-03-01", None, 5), ("-", "7", 6),
-                                   ("2025-03-02", "9", 8), ("2025-03-01", "2", 9)], schema)
-    kept = sorted(r["n"] for r in unseen(later, tables, "seen", 1).collect())
-    # Ids seen only by the dead attempt stay, as do new ids.
-    assert kept == [8, 9]
-    # A replay of batch 0 sees no batch before it, so it keeps what its first attempt kept.
-    assert sorted(r["n"] for r in unseen(first, tables, "seen", 0).collect()) == [1, 2, 3]
