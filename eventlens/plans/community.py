@@ -35,8 +35,8 @@ def newcomer_retention(contributions: DataFrame) -> DataFrame:
         F.round(active * 100 / F.col("cohort_size"), 2).alias("retention"))
 
 
-def repo_commits(raw: DataFrame) -> DataFrame:
-    """Commits of each person to each repository, pushed or in merged pull requests, without bots."""
+def repo_commits(raw: DataFrame, with_bots: bool = False) -> DataFrame:
+    """Commits of each known user to each repository, pushed or in merged pull requests, above 0; bots only if asked for."""
     pr = F.col("payload.pull_request")
     pushed = F.col("type") == "PushEvent"
     merged = (F.col("type") == "PullRequestEvent") & is_merged_close("payload.action", pr["merged_at"])
@@ -44,7 +44,8 @@ def repo_commits(raw: DataFrame) -> DataFrame:
         "id", F.col("repo.name").alias("repo_name"),
         F.when(pushed, F.col("actor.login")).otherwise(pr["user"]["login"]).alias("username"),
         F.when(pushed, F.col("payload.distinct_size")).otherwise(pr["commits"]).alias("commits")))
-    return credits.where(~is_bot("username")).groupBy("repo_name", "username").agg(F.sum("commits").alias("commits")) \
+    counted = F.col("username").isNotNull() if with_bots else ~is_bot("username")
+    return credits.where(counted).groupBy("repo_name", "username").agg(F.sum("commits").alias("commits")) \
         .where("commits > 0")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens import storage
+from eventlens.functions.predicates import is_merged_close
 from eventlens.functions.time import day_of_text, format_utc, month_of_text, parse_utc
 from eventlens.operators.dedup import one_per_id
 from eventlens.operators.topk import rank_within_group
@@ -67,17 +68,14 @@ def watched_repo_star_totals(stars_by_day: DataFrame, watch: DataFrame) -> DataF
 
 
 def watched_credits(raw: DataFrame, watch: DataFrame) -> DataFrame:
-    """``id, repo_name, month, username, credit``: every push and merged pull request of a watched repo."""
+    """``id, repo_name, month, username, credit``: every push and merged pull request of a watched repo, from one scan."""
     pr = F.col("payload.pull_request")
-    events = _watched(raw.where(F.col("type").isin("PushEvent", "PullRequestEvent")), watch)
-    pushes = events.where(F.col("type") == "PushEvent").select(
+    pushed = F.col("type") == "PushEvent"
+    merged = (F.col("type") == "PullRequestEvent") & is_merged_close("payload.action", pr["merged_at"])
+    return one_per_id(_watched(raw.where(pushed | merged), watch).select(
         "id", "repo_name", month_of_text("created_at").alias("month"),
-        F.col("actor.login").alias("username"), F.col("payload.distinct_size").alias("credit"))
-    merged = events.where((F.col("type") == "PullRequestEvent") & (F.col("payload.action") == "closed")
-                          & pr["merged_at"].isNotNull()).select(
-        "id", "repo_name", month_of_text("created_at").alias("month"),
-        pr["user"]["login"].alias("username"), pr["commits"].alias("credit"))
-    return one_per_id(pushes.unionByName(merged))
+        F.when(pushed, F.col("actor.login")).otherwise(pr["user"]["login"]).alias("username"),
+        F.when(pushed, F.col("payload.distinct_size")).otherwise(pr["commits"]).alias("credit")))
 
 
 def repo_contributions_by_month(raw: DataFrame, watch: DataFrame) -> DataFrame:

@@ -122,11 +122,13 @@ def quarantine_rows(parsed: DataFrame) -> DataFrame:
         F.when(F.col("value").isNull(), F.lit("null_value")).otherwise(F.lit("unparsable")).alias("reason"))
 
 
+def ordered_events(parsed: DataFrame) -> DataFrame:
+    """``(id, created_at)`` and position of ordered-topic messages that were parsed to ``_v``, if both are valid."""
+    return parsed.where(is_valid_event(F.col("_v"), needs_type=False)).select(
+        _string_field(F.col("_v"), "$.id").alias("id"), parse_utc(_string_field(F.col("_v"), "$.created_at")).alias("created_at"),
+        "partition", "offset", "broker_ts")
+
+
 def decode_ordered(messages: DataFrame) -> DataFrame:
     """``(id, created_at)`` of ordered-topic messages with string id and ISO created_at."""
-    v = parsed_value("value")
-    return (messages.withColumn("_v", v)
-            .where(is_valid_event(F.col("_v"), needs_type=False))
-            .select(_string_field(F.col("_v"), "$.id").alias("id"),
-                    parse_utc(_string_field(F.col("_v"), "$.created_at")).alias("created_at"),
-                    "partition", "offset", "broker_ts"))
+    return ordered_events(messages.withColumn("_v", parsed_value("value")))

@@ -21,8 +21,8 @@ from eventlens.functions.time import format_utc, time_of_day
 from eventlens.operators.dedup import first_per_key, one_per_id
 from eventlens.plans import live
 from eventlens.plans.activity import DAILY_STATS_COLUMNS, daily_stats
-from eventlens.sources.feed import (LIVE_TOPIC, ORDERED_TOPIC, decode_events, decode_ordered, quarantine_rows, stream_feed,
-                                    with_parsed)
+from eventlens.sources.feed import (LIVE_TOPIC, ORDERED_TOPIC, decode_events, decode_ordered, ordered_events,
+                                    quarantine_rows, stream_feed, with_parsed)
 from eventlens.streaming.batches import append, catch_up
 
 #: Events up to ten seconds late count.  Spark drops times equal to the watermark, and event times are
@@ -46,13 +46,13 @@ class LiveLog:
         self.spark, self.root = spark, root
 
     def store(self, messages: DataFrame, batch_id: int) -> None:
-        """Decode a micro-batch of messages and append it."""
+        """Decode a micro-batch of messages and append it.  It is kept parsed, as every field would parse it again."""
         parsed = with_parsed(messages).persist()
         live_messages, day = parsed.where(F.col("topic") == LIVE_TOPIC), "yyyy-MM-dd"
         kinds = [
             (EVENT, decode_events(live_messages)),
             (UNDECODABLE, quarantine_rows(live_messages).withColumn("day", format_utc("broker_ts", day))),
-            (ORDERED, decode_ordered(messages.where(F.col("topic") == ORDERED_TOPIC)).withColumn("day", format_utc("created_at", day)))]
+            (ORDERED, ordered_events(parsed.where(F.col("topic") == ORDERED_TOPIC)).withColumn("day", format_utc("created_at", day)))]
         rows = messages.sparkSession.createDataFrame([], LOG)
         for kind, part in kinds:
             rows = rows.unionByName(part.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
