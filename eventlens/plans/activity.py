@@ -51,8 +51,7 @@ def run_daily_stats_from_archive(spark: SparkSession, folder: str, out_root: str
                                  ) -> DataFrame:
     """Backfill job: daily totals of the archive of ``folder``, written as a table keyed by day."""
     result = daily_stats_from_archive(read_raw_events(spark, folder))
-    root = storage.shared_root(spark, out_root)
-    return storage.save_and_reload(result.coalesce(1), f"{root}/daily_stats_from_archive",
+    return storage.save_and_reload(result.coalesce(1), storage.table_path(spark, "daily_stats_from_archive", folder, out_root),
                                    columns=DAILY_STATS_COLUMNS)
 
 

@@ -14,6 +14,8 @@ statistics of issues.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -167,48 +169,47 @@ def histogram_record(name: str, table: DataFrame, log_form: bool) -> DataFrame:
 
 
 # ---------------------------------------------------------------- jobs over a table folder
+#
+# The three closing-time jobs bring the stored tables up to date with the archive.  Histograms, summaries and
+# label statistics read these tables, and only build one that is missing.
 
-def _store(spark: SparkSession, df: DataFrame, name: str, folder: str, out_root: str | None,
-           keys: list[str]) -> DataFrame:
-    """Upsert ``df`` into the stored table ``name`` of this input and return the new state.
+def _stored(spark: SparkSession, folder: str, name: str, build: Callable[[DataFrame], DataFrame], keys: list[str],
+            update: bool, out_root: str | None) -> DataFrame:
+    """The stored table ``name`` of the archive in ``folder``.
 
-    The previous state (if any) and the new rows are merged with
-    ``merge_latest``, so stored values are replaced only by later non-null
-    ones.  The merged state is written as a new run.
+    To ``update`` it, or where there is none yet, the archive is read and merged into it with ``merge_latest``, so
+    stored values are replaced only by later non-null ones.  The merged state is written as a new run.
     """
-    root = storage.shared_root(spark, out_root)
-    path = f"{root}/{name}/{storage.input_key(folder)}"
-    previous = storage.latest_run(spark, path)
-    merged = df if previous is None else merge_latest(previous.unionByName(df), keys)
-    return storage.save_and_reload(merged, path)
+    path = storage.table_path(spark, name, folder, out_root)
+    stored = storage.latest_run(spark, path)
+    if stored is not None and not update:
+        return stored
+    new = build(read_raw_events(spark, folder))
+    return storage.save_and_reload(new if stored is None else merge_latest(stored.unionByName(new), keys), path)
 
 
-def stored_pull_request_times(spark: SparkSession, folder: str, out_root: str | None = None
-                              ) -> DataFrame:
-    return _store(spark, pull_request_closing_times(read_raw_events(spark, folder)),
-                  "pull_request_closing_times", folder, out_root, PR_KEYS)
+def stored_pull_request_times(spark: SparkSession, folder: str, update: bool = False, out_root: str | None = None) -> DataFrame:
+    return _stored(spark, folder, "pull_request_closing_times", pull_request_closing_times, PR_KEYS, update, out_root)
 
 
-def stored_issue_times(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
-    return _store(spark, issue_closing_times(read_raw_events(spark, folder)),
-                  "issue_closing_times", folder, out_root, ISSUE_KEYS)
+def stored_issue_times(spark: SparkSession, folder: str, update: bool = False, out_root: str | None = None) -> DataFrame:
+    return _stored(spark, folder, "issue_closing_times", issue_closing_times, ISSUE_KEYS, update, out_root)
 
 
-def stored_label_times(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
-    return _store(spark, issue_closing_times_by_label(read_raw_events(spark, folder)),
-                  "issue_closing_times_by_label", folder, out_root, LABEL_KEYS)
+def stored_label_times(spark: SparkSession, folder: str, update: bool = False, out_root: str | None = None) -> DataFrame:
+    return _stored(spark, folder, "issue_closing_times_by_label", issue_closing_times_by_label, LABEL_KEYS, update, out_root)
 
 
 def run_pull_request_closing_times(spark: SparkSession, folder: str) -> DataFrame:
-    return public(stored_pull_request_times(spark, folder)).select(*PR_KEYS, *TIMES)
+    return public(stored_pull_request_times(spark, folder, update=True)).select(*PR_KEYS, *TIMES)
 
 
 def run_issue_closing_times(spark: SparkSession, folder: str) -> DataFrame:
-    return public(stored_issue_times(spark, folder)).select(*ISSUE_KEYS, *TIMES)
+    return public(stored_issue_times(spark, folder, update=True)).select(*ISSUE_KEYS, *TIMES)
 
 
 def run_issue_closing_times_by_label(spark: SparkSession, folder: str) -> DataFrame:
-    return public(stored_label_times(spark, folder)).select(*LABEL_KEYS, *TIMES)
+    return public(stored_label_times(spark, folder, update=True)).select(*LABEL_KEYS, *TIMES)
 
 
 def _times(spark: SparkSession, folder: str, kind: str) -> DataFrame:
@@ -312,8 +313,7 @@ def stored_histograms(spark: SparkSession, folder: str) -> DataFrame:
 def run_stored_histograms(spark: SparkSession, folder: str, out_root: str | None = None,
                           refresh: bool = True) -> DataFrame:
     """Write the histogram table (recomputed by default); ``refresh=False`` reads the stored one."""
-    root = storage.shared_root(spark, out_root)
-    path = f"{root}/histograms/{storage.input_key(folder)}"
+    path = storage.table_path(spark, "histograms", folder, out_root)
     if not refresh:
         stored = storage.latest_run(spark, path)
         if stored is not None:

@@ -158,8 +158,7 @@ def run_normalise_events(spark: SparkSession, folder: str, out_root: str | None
     read of a day range prune the rest of the month.
     """
     events = normalise_events(read_raw_events(spark, folder))
-    root = storage.shared_root(spark, out_root)
-    return storage.save_and_reload(events, f"{root}/events_norm", partition_by=("day",),
+    return storage.save_and_reload(events, storage.table_path(spark, "events_norm", folder, out_root), partition_by=("day",),
                                    columns=NORMALISED_COLUMNS)
 
 

@@ -1,8 +1,8 @@
 """Historical replay: run an hour range of the archive through every historical analysis.
 
 The lines of the range's hour files (a left-semi join with the generated hour
-list) go through each backfill plan, and every result table is written below
-one replay folder.  The returned rows list the tables written with their row
+list) are copied once, go through each backfill plan, and every result table is
+written below one replay folder; tables that follow from others are built on those.  The returned rows list the tables written with their row
 counts, read back from storage.
 """
 
@@ -28,36 +28,37 @@ def archive_lines_in_range(raw: DataFrame, start_hour: datetime | str, end_hour:
     return raw.join(hours, "source_file", "left_semi")
 
 
-def historical_tables(raw: DataFrame, watch: DataFrame) -> dict[str, tuple[DataFrame, tuple[str, ...]]]:
-    """Every historical result table of the given lines, with its partition columns."""
-    contributions = contributors.contributions_by_day(raw)
-    acceptance = contributors.pull_requests_by_acceptance(raw)
-    per_type = contributors.events_per_type_by_day(raw)
-    by_label = closing.issue_closing_times_by_label(raw)
-    stars = watched.watched_repo_stars_by_day(raw, watch)
-    by_month = watched.repo_contributions_by_month(raw, watch)
+def tables_of_lines(lines: DataFrame, watch: DataFrame) -> dict[str, tuple[DataFrame, tuple[str, ...]]]:
+    """The result tables that need the archived lines themselves, with their partition columns."""
     return {
-        "events_norm": (normalise.normalise_events(raw), ("day",)),
-        "daily_stats_from_archive": (activity.daily_stats_from_archive(raw), ()),
-        "contributions_by_day": (contributions, ("day",)),
-        "top_human_contributors_by_day": (contributors.top_human_contributors(contributions), ()),
-        "top_clean_human_contributors_by_day": (contributors.top_clean_human_contributors(contributions), ()),
-        "top_bot_contributors_by_day": (contributors.top_bot_contributors(contributions), ()),
-        "pull_requests_by_acceptance": (acceptance, ()),
-        "merge_rate_by_day": (contributors.merge_rate_by_day(acceptance), ()),
-        "events_per_type_by_day": (per_type, ()),
-        "bot_human_event_shares": (contributors.bot_human_event_shares(per_type), ()),
-        "pull_request_closing_times": (closing.public(closing.pull_request_closing_times(raw)), ()),
-        "issue_closing_times": (closing.public(closing.issue_closing_times(raw)), ()),
-        "issue_closing_times_by_label": (closing.public(by_label), ()),
-        "label_closing_time_stats": (closing.label_closing_time_stats(closing.public(by_label)), ()),
-        "repo_label_overall_stats": (closing.repo_label_overall_stats(closing.public(by_label)), ()),
-        "watched_repo_stars_by_day": (stars, ("day",)),
-        "watched_repo_star_totals": (watched.watched_repo_star_totals(stars, watch), ()),
-        "repo_contributions_by_month": (by_month, ("month",)),
-        "repo_contributors_total": (watched.repo_contributors_total(by_month), ()),
-        "repo_activity_by_hour": (watched.repo_activity_by_hour(raw, watch), ()),
-        "archive_quality_by_file": (archive_checks.archive_quality_by_file(raw), ()),
+        "events_norm": (normalise.normalise_events(lines), ("day",)),
+        "daily_stats_from_archive": (activity.daily_stats_from_archive(lines), ()),
+        "contributions_by_day": (contributors.contributions_by_day(lines), ("day",)),
+        "pull_requests_by_acceptance": (contributors.pull_requests_by_acceptance(lines), ()),
+        "events_per_type_by_day": (contributors.events_per_type_by_day(lines), ()),
+        "pull_request_closing_times": (closing.public(closing.pull_request_closing_times(lines)), ()),
+        "issue_closing_times": (closing.public(closing.issue_closing_times(lines)), ()),
+        "issue_closing_times_by_label": (closing.public(closing.issue_closing_times_by_label(lines)), ()),
+        "watched_repo_stars_by_day": (watched.watched_repo_stars_by_day(lines, watch), ("day",)),
+        "repo_contributions_by_month": (watched.repo_contributions_by_month(lines, watch), ("month",)),
+        "repo_activity_by_hour": (watched.repo_activity_by_hour(lines, watch), ()),
+        "archive_quality_by_file": (archive_checks.archive_quality_by_file(lines), ()),
+    }
+
+
+def tables_of_tables(stored: dict[str, DataFrame], watch: DataFrame) -> dict[str, DataFrame]:
+    """The result tables that follow from those of ``tables_of_lines``."""
+    contributions, by_label = stored["contributions_by_day"], stored["issue_closing_times_by_label"]
+    return {
+        "top_human_contributors_by_day": contributors.top_human_contributors(contributions),
+        "top_clean_human_contributors_by_day": contributors.top_clean_human_contributors(contributions),
+        "top_bot_contributors_by_day": contributors.top_bot_contributors(contributions),
+        "merge_rate_by_day": contributors.merge_rate_by_day(stored["pull_requests_by_acceptance"]),
+        "bot_human_event_shares": contributors.bot_human_event_shares(stored["events_per_type_by_day"]),
+        "label_closing_time_stats": closing.label_closing_time_stats(by_label),
+        "repo_label_overall_stats": closing.repo_label_overall_stats(by_label),
+        "watched_repo_star_totals": watched.watched_repo_star_totals(stored["watched_repo_stars_by_day"], watch),
+        "repo_contributors_total": watched.repo_contributors_total(stored["repo_contributions_by_month"]),
     }
 
 
@@ -65,9 +66,10 @@ def run_historical_replay(spark: SparkSession, folder: str, start_hour: str = ar
                           end_hour: str = archive_checks.RANGE_END, out_root: str | None = None
                           ) -> DataFrame:
     """Replay the hour range through every historical analysis; one row per table written."""
-    raw = archive_lines_in_range(read_raw_events(spark, folder), start_hour, end_hour)
     watch = read_watch_list(spark, folder)
-    root = f"{storage.shared_root(spark, out_root)}/replay/{storage.input_key(folder)}/{storage.new_run_id()}"
+    root = f"{storage.table_path(spark, 'replay', folder, out_root)}/{storage.new_run_id()}"
+    # The archive is scanned once, for the lines of the range; the analyses read their columns of this copy.
+    lines = storage.save_and_reload(archive_lines_in_range(read_raw_events(spark, folder), start_hour, end_hour), f"{root}/lines")
     counts = []
 
     def store(name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -75,8 +77,9 @@ def run_historical_replay(spark: SparkSession, folder: str, start_hour: str = ar
         counts.append(stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
         return stored
 
-    stored = {name: store(name, df, partition_by)
-              for name, (df, partition_by) in historical_tables(raw, watch).items()}
+    stored = {name: store(name, df, partition_by) for name, (df, partition_by) in tables_of_lines(lines, watch).items()}
+    for name, df in tables_of_tables(stored, watch).items():
+        store(name, df)
     day = format_utc("hour_start", "yyyy-MM-dd")
     first_day, last_day = hour_range(spark, start_hour, end_hour).agg(F.min(day), F.max(day)).first()
     store("star_history_calendar",

@@ -117,8 +117,7 @@ def run_watched_repo_stars_by_day(spark: SparkSession, folder: str, out_root: st
                                   ) -> DataFrame:
     """Daily stars of watched repositories, written as a table partitioned by day."""
     result = watched_repo_stars_by_day(read_raw_events(spark, folder), read_watch_list(spark, folder))
-    root = storage.shared_root(spark, out_root)
-    return storage.save_and_reload(result, f"{root}/watched_repo_stars_by_day", partition_by=("day",),
+    return storage.save_and_reload(result, storage.table_path(spark, "watched_repo_stars_by_day", folder, out_root), partition_by=("day",),
                                    columns=["repo_name", "day", "stars"])
 
 
@@ -138,8 +137,7 @@ def run_repo_contributions_by_month(spark: SparkSession, folder: str, out_root:
                                     ) -> DataFrame:
     """Monthly contributions to watched repositories, written partitioned by repository and month."""
     result = repo_contributions_by_month(read_raw_events(spark, folder), read_watch_list(spark, folder))
-    root = storage.shared_root(spark, out_root)
-    return storage.save_and_reload(result, f"{root}/repo_contributions_by_month",
+    return storage.save_and_reload(result, storage.table_path(spark, "repo_contributions_by_month", folder, out_root),
                                    partition_by=("month",),
                                    columns=["repo_name", "month", "username", "contributions"])
 

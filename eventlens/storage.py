@@ -46,6 +46,11 @@ def input_key(*paths: str) -> str:
     return digest[:12]
 
 
+def table_path(spark: SparkSession, name: str, folder: str, out_root: str | None = None) -> str:
+    """Where the result table ``name`` of the input ``folder`` is kept; each input has its own."""
+    return f"{shared_root(spark, out_root)}/{name}/{input_key(folder)}"
+
+
 def new_run_id() -> str:
     """Run ids sort by start time, so the newest run is the greatest id."""
     now = time.time_ns()
