@@ -24,7 +24,7 @@ FOLDED_WORD = re.compile(rb"[^ ]+")
 RUNS = ArrayType(StructType().add("start", IntegerType()).add("end", IntegerType()))
 FOUND = StructType().add("n_words", LongType()).add("runs", RUNS).add("items", ArrayType(StringType()))
 #: Bytes of text in a shard, bytes of benchmark text searched for at once, and distance of kept positions.
-SHARD, BLOCK, KEPT = 8_000_000, 8_000_000, 16
+SHARD, BLOCK, KEPT = 2_000_000, 8_000_000, 16
 
 
 def words(text: str | None) -> list[bytes]:

@@ -31,7 +31,7 @@ FOLD = bytes(range(256)).lower()
 FACTORS = np.random.default_rng(11).integers(1 << 62, (1 << 63) - 1, CHUNKS * CHUNK, np.uint64) | np.uint64(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Hashes of words that a task remembers at once.
-REMEMBERED = 1_000_000
+REMEMBERED = 100_000
 #: Bits of each symbol in the sketch that is compared before two texts are, and how many of all 240 may
 #: differ.  A pair at a similarity of 0.8 differs in 24 bits on average, and in over 72 with a chance under 1 in a million.
 SKETCH_BITS, SKETCH_ERRORS = 6, 72

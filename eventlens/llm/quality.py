@@ -25,7 +25,7 @@ for _class, _members in enumerate(CLASS_MEMBERS, 1):
 OWN = CLASSES + 7
 FEATURES = 3 * OWN + 3
 #: Bytes of text whose lines are measured at once, which bounds memory beside one long text.
-CHUNK = 4_000_000
+CHUNK = 1_000_000
 
 
 def line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
