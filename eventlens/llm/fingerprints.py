@@ -1,11 +1,11 @@
 """Fingerprints of texts by consistent weighted sampling.
 
-A text is a set of words weighted by how often they occur: a word that occurs three times
-has the levels 1, 2 and 3.  Each sample hashes every level of every word and picks the
-least.  Two texts pick the same with a probability equal to their generalised Jaccard
+A text is a set of words weighted by how often they occur.  For each sample, every word draws
+two gamma variates and a uniform one from its own hash.  They round the word's weight down to a
+random grid and turn the result into a bid, and the word with the least bid is the sample.  Two texts
+pick the same word at the same grid point with a probability equal to their generalised Jaccard
 similarity: the sum of the smaller weights over that of the larger.  So the share of equal
-samples in two fingerprints estimates it, with a standard error of at most
-``0.5 / sqrt(samples)``.
+samples in two fingerprints estimates it, with a standard error of at most ``0.5 / sqrt(samples)``.
 
 All of it is built-in expressions, which Spark compiles.
 """
@@ -22,6 +22,35 @@ LOW = (1 << 32) - 1
 DIGITS = 8
 
 
+def uniform(hashed: Column, place: int, bits: int) -> Column:
+    """A number between 0 and 1, both excluded, from ``bits`` bits of a hash."""
+    return (F.shiftrightunsigned(hashed, place * bits).bitwiseAND((1 << bits) - 1).cast("double") + 0.5) * F.lit(0.5 ** bits)
+
+
+def bid(sample: int) -> Column:
+    """Logarithm of the bid of ``_term`` with the weight ``exp(_log)``.
+
+    It depends on the term and its grid point only, so equal bids are equal samples.
+    """
+    one, other = F.xxhash64("_term", F.lit(2 * sample)), F.xxhash64("_term", F.lit(2 * sample + 1))
+    step = -F.ln(uniform(one, 0, 21) * uniform(one, 1, 21))
+    shift = uniform(one, 2, 21)
+    height = -F.ln(uniform(other, 0, 32) * uniform(other, 1, 32))
+    return F.ln(height) - step * (F.floor(F.col("_log") / step + shift) - shift + 1.0)
+
+
+def weighted_fingerprints(terms: DataFrame, samples: int = SAMPLES) -> DataFrame:
+    """Fingerprint of each weighted set of ``terms``: ``_term`` (long), ``_weight`` above 0, and columns that name the set.
+
+    Each term stands once in a set.
+    """
+    keys = [c for c in terms.columns if c not in ("_term", "_weight")]
+    picks = terms.select(*keys, "_term", F.ln("_weight").alias("_log")).groupBy(*keys) \
+        .agg(*[F.min(bid(i)).alias(f"_{i}") for i in range(samples)])
+    return picks.select(*keys, F.concat(*[F.lpad(F.lower(F.hex(F.xxhash64(f"_{i}").bitwiseAND(LOW))), DIGITS, "0")
+                                          for i in range(samples)]).alias("fingerprint"))
+
+
 def fingerprints(texts: DataFrame, samples: int = SAMPLES) -> DataFrame:
     """Fingerprint of every text of ``texts``, which has ``text`` and columns that together name each row.
 
@@ -32,13 +61,8 @@ def fingerprints(texts: DataFrame, samples: int = SAMPLES) -> DataFrame:
     """
     keys = [c for c in texts.columns if c not in ("text", "fingerprint")]
     words = F.split(F.btrim(F.coalesce("text", F.lit("")), F.lit(SPACE)), f"[{SPACE}]+")
-    terms = texts.select(*keys, F.explode(words).alias("_word")).groupBy(*keys, F.xxhash64("_word").alias("_term")) \
-        .agg(F.count("*").alias("_n"))
-    levels = terms.select(*keys, "_term", F.explode(F.sequence(F.lit(1).cast("long"), "_n")).alias("_level")) \
-        .select(*keys, F.xxhash64("_term", "_level").alias("_level"))
-    picks = levels.groupBy(*keys).agg(*[F.min(F.xxhash64("_level", F.lit(i))).alias(f"_{i}") for i in range(samples)])
-    return picks.select(*keys, F.concat(*[F.lpad(F.lower(F.hex(F.col(f"_{i}").bitwiseAND(LOW))), DIGITS, "0")
-                                          for i in range(samples)]).alias("fingerprint"))
+    return weighted_fingerprints(texts.select(*keys, F.explode(words).alias("_word"))
+                                 .groupBy(*keys, F.xxhash64("_word").alias("_term")).agg(F.count("*").alias("_weight")), samples)
 
 
 def likeness(one: Column | str, other: Column | str, samples: int = SAMPLES) -> Column:

@@ -3,7 +3,7 @@ from collections import Counter
 
 import numpy as np
 
-from eventlens.llm.fingerprints import fingerprints, likeness
+from eventlens.llm.fingerprints import fingerprints, likeness, weighted_fingerprints
 
 
 def similarity(one, other):
@@ -34,3 +34,18 @@ def test_odd_texts(spark):
     assert len(found) == len(texts)
     assert found[0] == found[1] == found[2] and found[3] == found[4] == found[6] != found[0]
     assert fingerprints(rows.limit(0)).count() == 0
+
+
+def test_fractional_weights(spark):
+    rng = random.Random(4)
+    sets, expected = [], {}
+    for i in range(200):
+        one = {t: rng.choice([0.05, 0.4, 1.0, 2.5, 30.0]) * rng.uniform(0.5, 1.5) for t in range(40)}
+        other = {t: w * rng.choice([1, 1, 1, 0.3, 2.2]) for t, w in one.items() if rng.random() < 0.9}
+        sets += [(i, side, 1000 * i + t, w) for side, own in enumerate((one, other)) for t, w in own.items()]
+        expected[i] = sum(min(w, other.get(t, 0)) for t, w in one.items()) / sum(max(w, other.get(t, 0)) for t, w in one.items())
+    found = weighted_fingerprints(spark.createDataFrame(sets, "id long, side int, _term long, _weight double"))
+    near = found.filter("side = 0").join(found.filter("side = 1").selectExpr("id", "fingerprint other"), "id") \
+        .select("id", likeness("fingerprint", "other").alias("near")).collect()
+    errors = np.array([r.near - expected[r.id] for r in near])
+    assert len(errors) == 200 and abs(errors.mean()) < 0.015 and errors.std() < 0.075
