@@ -20,6 +20,8 @@ SPACE = " \t\n\x0b\f\r"
 LOW = (1 << 32) - 1
 #: Hexadecimal digits that a fingerprint keeps of each sample.
 DIGITS = 8
+#: Samples taken by one row.  The code for many more is a method too long for the JVM to compile.
+TOGETHER = 16
 
 
 def uniform(hashed: Column, place: int, bits: int) -> Column:
@@ -27,12 +29,12 @@ def uniform(hashed: Column, place: int, bits: int) -> Column:
     return (F.shiftrightunsigned(hashed, place * bits).bitwiseAND((1 << bits) - 1).cast("double") + 0.5) * F.lit(0.5 ** bits)
 
 
-def bid(sample: int) -> Column:
+def bid(sample: Column) -> Column:
     """Logarithm of the bid of ``_term`` with the weight ``exp(_log)``.
 
     It depends on the term and its grid point only, so equal bids are equal samples.
     """
-    one, other = F.xxhash64("_term", F.lit(2 * sample)), F.xxhash64("_term", F.lit(2 * sample + 1))
+    one, other = F.xxhash64("_term", sample), F.xxhash64(sample, "_term")
     step = -F.ln(uniform(one, 0, 21) * uniform(one, 1, 21))
     shift = uniform(one, 2, 21)
     height = -F.ln(uniform(other, 0, 32) * uniform(other, 1, 32))
@@ -45,10 +47,12 @@ def weighted_fingerprints(terms: DataFrame, samples: int = SAMPLES) -> DataFrame
     Each term stands once in a set.
     """
     keys = [c for c in terms.columns if c not in ("_term", "_weight")]
-    picks = terms.select(*keys, "_term", F.ln("_weight").alias("_log")).groupBy(*keys) \
-        .agg(*[F.min(bid(i)).alias(f"_{i}") for i in range(samples)])
-    return picks.select(*keys, F.concat(*[F.lpad(F.lower(F.hex(F.xxhash64(f"_{i}").bitwiseAND(LOW))), DIGITS, "0")
-                                          for i in range(samples)]).alias("fingerprint"))
+    parts = F.explode(F.array(*[F.lit(first) for first in range(0, samples, TOGETHER)])).alias("_first")
+    picks = terms.select(*keys, "_term", F.ln("_weight").alias("_log"), parts).groupBy(*keys, "_first") \
+        .agg(*[F.min(bid(F.col("_first") + i)).alias(f"_{i}") for i in range(TOGETHER)])
+    digits = F.concat(*[F.lpad(F.lower(F.hex(F.xxhash64(f"_{i}").bitwiseAND(LOW))), DIGITS, "0") for i in range(TOGETHER)])
+    return picks.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_first", digits.alias("digits")))).alias("_all")) \
+        .select(*keys, F.left(F.array_join("_all.digits", ""), F.lit(samples * DIGITS)).alias("fingerprint"))
 
 
 def fingerprints(texts: DataFrame, samples: int = SAMPLES) -> DataFrame:
