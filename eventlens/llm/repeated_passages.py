@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.storage import input_key, new_run_id, save_and_reload, shared_root
+from eventlens.storage import input_key, new_run_id, read_run, shared_root, write_run
 
 MULTIPLIER, INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
 #: Bits of an anchor's rank that hold its place, which bounds the bytes ranked at once.
@@ -61,6 +61,10 @@ def anchors(data: bytes, width: int, short: int) -> Iterator[tuple[int, int, int
             yield offset + place, offset + start, offset + end
 
 
+#: Where a run of windows is: the text, and its first and last window.
+PLACE = ["doc_id", "text_id", "first", "last"]
+
+
 def anchored(width: int, short: int):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -68,10 +72,10 @@ def anchored(width: int, short: int):
             for doc, text_id, text in zip(batch.doc_id, batch.text_id, batch.text, strict=True):
                 data = text.encode()
                 for at, start, end in anchors(data, width, short):
-                    around = xxhash.xxh3_128(data[start:end + width], seed=at - start).intdigest()
-                    found.append((xxhash.xxh3_64_intdigest(data[at:at + short]) - (1 << 63), (around >> 64) - (1 << 63),
-                                  (around & (1 << 64) - 1) - (1 << 63), doc, text_id, at, start, end))
-            yield pd.DataFrame(found, columns=["anchor", "high", "low", "doc_id", "text_id", "at", "first", "last"])
+                    found.append((xxhash.xxh3_64_intdigest(data[at:at + short]) - (1 << 63),
+                                  xxhash.xxh3_64_intdigest(data[start:end + width], seed=at - start) - (1 << 63),
+                                  doc, text_id, start, end))
+            yield pd.DataFrame(found, columns=["anchor", "kind", *PLACE])
     return rows
 
 
@@ -183,25 +187,24 @@ def repeated_spans(docs: DataFrame, width: int = 400, short: int = 32) -> DataFr
     ``docs`` has doc_id, text_id and text without nulls.  Spans of a text may overlap.
     """
     spark = docs.sparkSession
-    table = f"{shared_root(spark)}/anchors/{input_key(new_run_id())}"
-    found = save_and_reload(docs.mapInPandas(anchored(width, short), "anchor long, high long, low long, doc_id long, "
-                                             "text_id long, at int, first int, last int"), table)
-    kinds = found.groupBy("anchor", "high", "low").agg(F.count("*").alias("n"))
-    crowds = kinds.groupBy("anchor").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).filter("total > 1")
-    kinds = kinds.join(crowds, "anchor").select("anchor", "high", "low", "n", "kinds").checkpoint()
-    whole = found.join(kinds.filter("n > 1").select("anchor", "high", "low"), ["anchor", "high", "low"]) \
+    found = read_run(spark, write_run(
+        docs.mapInPandas(anchored(width, short), "anchor long, kind long, doc_id long, text_id long, first int, last int"),
+        f"{shared_root(spark)}/anchors/{input_key(new_run_id())}", rebalance=False))
+    # Anchor and kind are 128 bits together.  One place stands for each kind of surroundings, any one will do.
+    kinds = found.groupBy("anchor", "kind").agg(F.count("*").alias("n"), *[F.first(c).alias(c) for c in PLACE])
+    crowds = found.groupBy("anchor").agg(F.count("*").alias("total"), F.min("kind").alias("low"), F.max("kind").alias("high")) \
+        .filter("total > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ"))
+    kinds = kinds.join(crowds, "anchor").checkpoint()
+    whole = found.join(kinds.filter("n > 1").select("anchor", "kind"), ["anchor", "kind"]) \
         .select("doc_id", "text_id", F.col("first").cast("long").alias("start"), (F.col("last") + width).cast("long").alias("end"))
 
     # One of each kind of surroundings is compared with the other kinds of its anchor.  Kinds that occur
     # several times are gone already, but what they share with others goes there, too.
-    one = F.min(F.struct("doc_id", "text_id", "first", "last")).alias("_one")
-    differing = found.join(kinds.filter("kinds > 1"), ["anchor", "high", "low"]) \
-        .groupBy("anchor", "high", "low", "kinds").agg(one, F.count("*").alias("n")) \
-        .select("anchor", "kinds", (F.col("n") > 1).alias("gone"), "_one.*")
-
+    differing = kinds.filter("differ").select("anchor", (F.col("n") > 1).alias("gone"), *PLACE)
+    sizes = differing.groupBy("anchor").agg(F.count("*").alias("kinds"))
     around = F.substring(F.col("text").cast("binary"), F.col("first") + 1, F.col("last") - F.col("first") + width)
-    parts = docs.join(differing, ["doc_id", "text_id"]) \
-        .select("anchor", "kinds", "gone", "doc_id", "text_id", "first", around.alias("around")).checkpoint()
+    parts = docs.join(differing.join(sizes, "anchor"), ["doc_id", "text_id"]) \
+        .select("anchor", "kinds", "gone", "doc_id", "text_id", "first", around.alias("around"))
     few = parts.filter(F.col("kinds") <= CROWD).repartition("anchor").sortWithinPartitions("anchor") \
         .mapInPandas(sorted_shards(width), SPANS)
     each = parts.filter(F.col("kinds") > CROWD).mapInPandas(
