@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import os
 import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,15 +56,27 @@ def render(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
     return "".join(parts), spans
 
 
-def mask(starts: list[int], ends: list[int], spans: list[tuple[int, int]]) -> list[int]:
+def mask(starts: np.ndarray, ends: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
     """1 for each token that covers characters of a span; tokens and spans are sorted."""
-    result = [0] * len(starts)
-    for start, end in spans:
-        first, last = bisect_right(ends, start), bisect_left(starts, end)
-        result[first:last] = [1] * (last - first)
+    result = np.zeros(len(starts), np.int8)
+    first = np.searchsorted(ends, [start for start, _ in spans], "right")
+    last = np.searchsorted(starts, [end for _, end in spans], "left")
+    for one, other in zip(first.tolist(), last.tolist(), strict=True):
+        result[one:other] = 1
     return result
 
 
+def masked_pieces(text: str, starts: np.ndarray, ends: np.ndarray, loss: np.ndarray) -> list[str]:
+    """The stretches of ``text`` under the mask; tokens that share a character cover it once."""
+    kept = np.flatnonzero(loss)
+    if not len(kept):
+        return []
+    starts, reach = starts[kept], np.maximum.accumulate(ends[kept])
+    new = np.flatnonzero(starts[1:] > reach[:-1])
+    return [text[start:end] for start, end in zip(starts[np.append(0, new + 1)].tolist(), reach[np.append(new, -1)].tolist(),
+                                                  strict=True)]
+
+
 def load_tokenizer(definition: str) -> Tokenizer:
     """A tokenizer that keeps the marks of turns as single tokens, so no token crosses the edge of a text."""
     tokenizer = Tokenizer.from_str(definition)
@@ -90,8 +103,9 @@ def format_conversations(turns: DataFrame, definition: str) -> DataFrame:
             for conversation in conversations:
                 text, spans = render([(t["role"], t["text"]) for t in conversation])
                 encoded = tokenizer.encode(text, add_special_tokens=False)
-                starts, ends = [list(x) for x in zip(*encoded.offsets, strict=True)] or ([], [])
-                rows.append((text, encoded.ids, starts, ends, mask(starts, ends, spans)))
+                offsets = encoded.offsets
+                starts, ends = np.fromiter(chain.from_iterable(offsets), np.int32, 2 * len(offsets)).reshape(-1, 2).T.copy()
+                rows.append((text, np.array(encoded.ids, np.int32), starts, ends, mask(starts, ends, spans)))
             yield pd.DataFrame(rows, columns=FORMATTED.names)
 
     text = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")]
@@ -105,14 +119,7 @@ def read_back(formatted: pd.Series, starts: pd.Series, ends: pd.Series, masks: p
     rows = []
     for text, first, last, loss in zip(formatted, starts, ends, masks, strict=True):
         turns = [(unescape(role), unescape(body)) for role, body in TURN.findall(text)]
-        pieces, at = [], -1
-        for start, end, kept in zip(first, last, loss, strict=True):
-            if kept and end > at:  # tokens that share a character cover it once
-                if start > at:
-                    pieces.append("")
-                pieces[-1] += text[max(start, at):end]
-                at = end
-        rows.append((len(turns), "".join(f"{role}\n{body}\n" for role, body in turns), "".join(map(unescape, pieces))))
+        rows.append((len(turns), "".join(f"{role}\n{body}\n" for role, body in turns), "".join(map(unescape, masked_pieces(text, first, last, loss)))))
     return pd.DataFrame(rows, columns=READ_BACK.names)
 
 

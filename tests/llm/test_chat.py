@@ -29,7 +29,7 @@ def test_mask_against_every_pair():
         starts, ends = cuts[:-1], cuts[1:]
         edges = sorted(rng.sample(range(60), 4))
         spans = [(edges[0], edges[1]), (edges[2], edges[3])]
-        assert mask(starts, ends, spans) == [int(any(s < e2 and s2 < e for s2, e2 in spans))
+        assert mask(starts, ends, spans).tolist() == [int(any(s < e2 and s2 < e for s2, e2 in spans))
                                              for s, e in zip(starts, ends, strict=True)]
 
 
