@@ -232,10 +232,13 @@ def without_runs(texts: pd.Series, runs: pd.Series) -> pd.Series:
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
-    """``docs`` with benchmark passages cut out of ``text``, and ``n_chars`` right for the new text."""
-    cut = find_passages(docs, benchmark, width).withColumn("_cut", without_runs("text", "passages.runs"))
-    return cut.withColumns({"text": F.coalesce("_cut", "text"),
-                            "n_chars": F.coalesce(F.length("_cut").cast("long"), "n_chars")}).drop("_cut", "passages")
+    """``docs`` with benchmark passages cut out of ``text``, and ``n_chars``, if there is one, right for the new text."""
+    found = find_passages(docs, benchmark, width)
+    new = max(found.columns, key=len) + "_"  # longer than any name in use
+    changed = {"text": F.coalesce(new, "text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.coalesce(F.length(new).cast("long"), "n_chars")
+    return found.withColumn(new, without_runs("text", "passages.runs")).withColumns(changed).drop(new, "passages")
 
 
 def run_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

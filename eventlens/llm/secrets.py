@@ -133,10 +133,12 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with the secret values of ``text`` masked, and ``n_chars`` right for the new text."""
-    masked = docs.withColumn("_masked", masked_text("text"))
-    return masked.withColumns({"text": F.coalesce("_masked", "text"),
-                               "n_chars": F.coalesce(F.length("_masked").cast("long"), "n_chars")}).drop("_masked")
+    """``docs`` with the secret values of ``text`` masked, and ``n_chars``, if there is one, right for the new text."""
+    new = max(docs.columns, key=len) + "_"  # longer than any name in use
+    changed = {"text": F.coalesce(new, "text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.coalesce(F.length(new).cast("long"), "n_chars")
+    return docs.withColumn(new, masked_text("text")).withColumns(changed).drop(new)
 
 
 def counted(spans: str, kind: str) -> Column:

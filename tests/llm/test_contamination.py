@@ -70,3 +70,12 @@ def test_tables_against_plain_search(spark, monkeypatch):
 
 def test_no_phrases():
     assert Phrases([], 10).find([[b"a"], []]) == ([[], []], [set(), set()])
+
+
+def test_cutting_keeps_other_columns(spark):
+    passage = " ".join(f"word{i}" for i in range(12))
+    rows = spark.createDataFrame([(1, f"before {passage} after", 5), (2, None, 6)], "doc_id long, text string, _cut long")
+    items = spark.createDataFrame([("a", passage)], "item_id string, text string")
+    found = {r.doc_id: r for r in remove_passages(rows, items).collect()}
+    assert remove_passages(rows, items).columns == rows.columns and "word5" not in found[1].text
+    assert (found[1]._cut, found[2].text, found[2]._cut) == (5, None, 6)

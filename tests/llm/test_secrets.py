@@ -53,3 +53,13 @@ def test_tables_with_odd_rows(spark):
 def test_long_text_is_searched_whole():
     text = "word " * 200_000 + f"secret={KEY}"
     assert [s["end"] for s in secrets_in(text)] == [len(text)]
+
+
+def test_masking_keeps_other_columns(spark):
+    # A password made up for the test.
+    rows = spark.createDataFrame([(1, 'password = "hunter2hunter2"', 5), (2, None, 6)], "doc_id long, text string, _masked long")
+    found = {r.doc_id: r for r in mask_secrets(rows).collect()}
+    assert mask_secrets(rows).columns == rows.columns and "hunter2" not in found[1].text
+    assert (found[1]._masked, found[2].text, found[2]._masked) == (5, None, 6)
+    counted = mask_secrets(rows.selectExpr("*", "length(text) n_chars")).filter("doc_id = 1").first()
+    assert counted.n_chars == len(counted.text)
