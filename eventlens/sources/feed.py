@@ -90,15 +90,11 @@ def with_parsed(messages: DataFrame) -> DataFrame:
             .withColumn("_valid", is_valid_event(F.col("_v"))))
 
 
-def decode_events(parsed: DataFrame) -> DataFrame:
-    """Decoded live events of messages that went through ``with_parsed`` and are valid.
-
-    Keeps the message position (partition, offset, broker_ts) for ordering
-    duplicate deliveries.  Duplicates are not removed here.
-    """
+def event_fields() -> list[Column]:
+    """The fields of a valid live event that ``with_parsed`` parsed to ``_v``."""
     v = F.col("_v")
     created_text = _string_field(v, "$.created_at")
-    return parsed.where("_valid").select(
+    return [
         _string_field(v, "$.id").alias("id"),
         _string_field(v, "$.type").alias("type"),
         F.try_variant_get(v, "$.repo.full_name", "string").alias("repo"),
@@ -111,24 +107,36 @@ def decode_events(parsed: DataFrame) -> DataFrame:
         F.try_variant_get(v, "$.payload.distinct_size", "bigint").alias("push_distinct_size"),
         F.try_variant_get(v, "$.payload.pull_request.base.repo.language", "string").alias("pr_language"),
         F.try_variant_get(v, "$.payload.pull_request.base.repo.topics", "array<string>").alias("pr_topics"),
-        "partition", "offset", "broker_ts",
-    )
+    ]
+
+
+def decode_events(parsed: DataFrame) -> DataFrame:
+    """Decoded live events of messages that went through ``with_parsed`` and are valid.
+
+    Keeps the message position (partition, offset, broker_ts) for ordering
+    duplicate deliveries.  Duplicates are not removed here.
+    """
+    return parsed.where("_valid").select(*event_fields(), "partition", "offset", "broker_ts")
+
+
+def failure_reason() -> Column:
+    """Why a message does not decode."""
+    return F.when(F.col("value").isNull(), F.lit("null_value")).otherwise(F.lit("unparsable"))
 
 
 def quarantine_rows(parsed: DataFrame) -> DataFrame:
     """Messages of ``with_parsed`` that do not decode, with the reason."""
     return parsed.where(~F.col("_valid")).select(
-        "topic", "partition", "offset", "broker_ts", "value",
-        F.when(F.col("value").isNull(), F.lit("null_value")).otherwise(F.lit("unparsable")).alias("reason"))
+        "topic", "partition", "offset", "broker_ts", "value", failure_reason().alias("reason"))
 
 
-def ordered_events(parsed: DataFrame) -> DataFrame:
-    """``(id, created_at)`` and position of ordered-topic messages that were parsed to ``_v``, if both are valid."""
-    return parsed.where(is_valid_event(F.col("_v"), needs_type=False)).select(
-        _string_field(F.col("_v"), "$.id").alias("id"), parse_utc(_string_field(F.col("_v"), "$.created_at")).alias("created_at"),
-        "partition", "offset", "broker_ts")
+def ordered_fields() -> list[Column]:
+    """The fields of a valid ordered message that was parsed to ``_v``."""
+    v = F.col("_v")
+    return [_string_field(v, "$.id").alias("id"), parse_utc(_string_field(v, "$.created_at")).alias("created_at")]
 
 
 def decode_ordered(messages: DataFrame) -> DataFrame:
-    """``(id, created_at)`` of ordered-topic messages with string id and ISO created_at."""
-    return ordered_events(messages.withColumn("_v", parsed_value("value")))
+    """``(id, created_at)`` and position of ordered-topic messages with string id and ISO created_at."""
+    return messages.withColumn("_v", parsed_value("value")).where(is_valid_event(F.col("_v"), needs_type=False)) \
+        .select(*ordered_fields(), "partition", "offset", "broker_ts")

@@ -1,7 +1,7 @@
 """The live screen job: the message feed read once as a stream, and the questions asked of it.
 
 One stream decodes every message and appends it to the log of the live screen, by kind (events,
-undecodable messages, ordered events) and day.  Redelivered messages are dropped when the log is
+undecodable messages, ordered events, undecodable ordered messages) and day.  Redelivered messages are dropped when the log is
 read.  Queries first let the stream catch up, which costs only new input, and then read the days
 they need.  Two questions have streams of their own: the event rate, which stops counting after a
 lateness limit, and the messages for other consumers, which must not contain repeats.
@@ -21,8 +21,8 @@ from eventlens.functions.time import format_utc, time_of_day
 from eventlens.operators.dedup import first_per_key, one_per_id
 from eventlens.plans import live
 from eventlens.plans.activity import DAILY_STATS_COLUMNS, daily_stats
-from eventlens.sources.feed import (LIVE_TOPIC, ORDERED_TOPIC, decode_events, decode_ordered, ordered_events,
-                                    quarantine_rows, stream_feed, with_parsed)
+from eventlens.sources.feed import (LIVE_TOPIC, ORDERED_TOPIC, decode_events, decode_ordered, event_fields, failure_reason,
+                                    is_valid_event, ordered_fields, stream_feed, with_parsed)
 from eventlens.streaming.batches import append, catch_up
 
 #: Events up to ten seconds late count.  Spark drops times equal to the watermark, and event times are
@@ -30,7 +30,7 @@ from eventlens.streaming.batches import append, catch_up
 LATENESS = "11 seconds"
 REFRESH = "5 seconds"
 
-EVENT, UNDECODABLE, ORDERED = "event", "undecodable", "ordered"
+EVENT, UNDECODABLE, ORDERED, UNDECODABLE_ORDERED = "event", "undecodable", "ordered", "undecodable_ordered"
 LOG = (
     "kind string, day string, id string, type string, repo string, actor string, created_at timestamp, created_at_text string, "
     "action string, push_size long, push_distinct_size long, pr_language string, pr_topics array<string>, "
@@ -39,6 +39,29 @@ QUARANTINE_COLUMNS = ["topic", "partition", "offset", "broker_ts", "value", "rea
 SNAPSHOT = "day string, section string, rank int, name string, value bigint"
 
 
+def log_rows(messages: DataFrame) -> DataFrame:
+    """Messages of both topics as rows of the log.
+
+    Every message becomes one row of one kind, without a filter on what was parsed.  So one pass reads and
+    parses each message once, and a batch of any size is never held in memory.
+    """
+    kind, decoded = F.col("kind"), F.col("kind").isin(EVENT, ORDERED)
+    is_live = F.col("topic") == LIVE_TOPIC
+    parsed = with_parsed(messages.where(F.col("topic").isin(LIVE_TOPIC, ORDERED_TOPIC))).withColumn(
+        "kind", F.when(is_live & F.col("_valid"), EVENT).when(is_live, UNDECODABLE)
+        .when(is_valid_event(F.col("_v"), needs_type=False), ORDERED).otherwise(UNDECODABLE_ORDERED))
+    event = F.when(kind == EVENT, F.struct(*event_fields()))
+    ordered = F.when(kind == ORDERED, F.struct(*ordered_fields()))
+    rows = parsed.select("kind", event.alias("event"), ordered.alias("ordered"), "partition", "offset", "broker_ts", *[
+        F.when(~decoded, column).alias(name)
+        for name, column in (("topic", F.col("topic")), ("value", F.col("value")), ("reason", failure_reason()))])
+    day = F.when(kind == EVENT, F.col("day")).otherwise(
+        format_utc(F.when(kind == ORDERED, F.col("ordered.created_at")).otherwise(F.col("broker_ts")), "yyyy-MM-dd"))
+    return rows.select("kind", "event.*", "ordered", "partition", "offset", "broker_ts", "topic", "value", "reason") \
+        .withColumns({"day": day, "id": F.coalesce("id", "ordered.id"),
+                      "created_at": F.coalesce("created_at", "ordered.created_at")}).drop("ordered")
+
+
 class LiveLog:
     """The stored log of one feed, below ``root``, and where its streams keep their checkpoints."""
 
@@ -46,18 +69,8 @@ class LiveLog:
         self.spark, self.root = spark, root
 
     def store(self, messages: DataFrame, batch_id: int) -> None:
-        """Decode a micro-batch of messages and append it.  It is kept parsed, as every field would parse it again."""
-        parsed = with_parsed(messages).persist()
-        live_messages, day = parsed.where(F.col("topic") == LIVE_TOPIC), "yyyy-MM-dd"
-        kinds = [
-            (EVENT, decode_events(live_messages)),
-            (UNDECODABLE, quarantine_rows(live_messages).withColumn("day", format_utc("broker_ts", day))),
-            (ORDERED, ordered_events(parsed.where(F.col("topic") == ORDERED_TOPIC)).withColumn("day", format_utc("created_at", day)))]
-        rows = messages.sparkSession.createDataFrame([], LOG)
-        for kind, part in kinds:
-            rows = rows.unionByName(part.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
-        append(rows, f"{self.root}/log", "kind", "day")
-        parsed.unpersist()
+        """Decode a micro-batch of messages and append it."""
+        append(log_rows(messages), f"{self.root}/log", "kind", "day")
 
     def rows(self, kind: str) -> DataFrame:
         """Everything of a kind as it was delivered, repeats included; a filter on ``day`` opens only those folders."""

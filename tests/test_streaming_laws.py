@@ -21,7 +21,7 @@ from eventlens.schema import FEED_MESSAGES, RAW_EVENTS
 from eventlens.sources.archive import read_raw_events
 from eventlens.sources.feed import read_feed
 from eventlens.sources.watch_list import read_watch_list
-from eventlens.streaming import archive_jobs, ingest, live_job
+from eventlens.streaming import archive_jobs, batches, ingest, live_job
 from eventlens.streaming.batches import PeriodTables, catch_up
 from tests.oracle import data_dir, rows_of_spark
 
@@ -286,3 +286,27 @@ def test_thinned_hour_files_are_skipped_unless_redone(spark, raw):
     again = normalise.thin_hour_files(spark, raw, out)
     redone = normalise.thin_hour_files(spark, raw, out, redo=True)
     assert first.count() == again.count() == redone.count() == raw.count()
+
+
+@pytest.fixture
+def appended(monkeypatch):
+    """The plans of what the streaming jobs append."""
+    plans = []
+
+    def noting(module):
+        append = module.append
+
+        def note(rows, *args):
+            plans.append(rows._jdf.queryExecution().toString())
+            append(rows, *args)
+
+        monkeypatch.setattr(module, "append", note)
+
+    noting(live_job)
+    noting(batches)
+    return plans
+
+
+def test_messages_are_not_held_in_memory(spark, appended):
+    live_job.LiveLog(spark, scratch()).store(read_feed(spark, data_dir("odd")), 0)
+    assert len(appended) == 1 and "InMemoryRelation" not in appended[0]
