@@ -310,3 +310,15 @@ def appended(monkeypatch):
 def test_messages_are_not_held_in_memory(spark, appended):
     live_job.LiveLog(spark, scratch()).store(read_feed(spark, data_dir("odd")), 0)
     assert len(appended) == 1 and "InMemoryRelation" not in appended[0]
+
+
+def test_every_message_is_one_row_of_the_log(spark):
+    # Made up for the test, with texts cut off on purpose.
+    event = '{"id": "1", "type": "ForkEvent", "created_at": "2025-03-01T00:00:00Z"}'
+    messages = [(topic, 0, offset, datetime(2025, 3, 1, tzinfo=timezone.utc), text)
+                for topic in ("live-events", "live-events-ordered") for offset, text in enumerate((event, event[:30], None))]
+    log = live_job.LiveLog(spark, scratch())
+    log.store(spark.createDataFrame(messages, FEED_MESSAGES), 0)
+    kinds = (live_job.EVENT, live_job.UNDECODABLE, live_job.ORDERED, live_job.UNDECODABLE_ORDERED)
+    assert [log.rows(kind).count() for kind in kinds] == [1, 2, 1, 2]
+    assert {(row["id"], row["day"]) for row in log.rows(live_job.ORDERED).collect()} == {("1", "2025-03-01")}
