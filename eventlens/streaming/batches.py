@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens import storage
@@ -51,17 +51,19 @@ class PeriodTables:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store the lines of a micro-batch and compute the periods that it touches."""
+        if batch.isEmpty():
+            return
         spark, path = batch.sparkSession, f"{self.root}/lines"
-        lines = batch.withColumn("period", period_of("created_at", self.length)).persist()
-        periods = [row["period"] for row in lines.select("period").distinct().collect()]
-        if periods:
-            append(lines, path, "period")
-            # Only the folders of these periods are listed and read.
-            stored = spark.read.schema(lines.schema).option("basePath", path).parquet(*[f"{path}/period={p}" for p in periods])
-            for name, build in self.outputs.items():
-                storage.balanced(build(stored.drop("period")).withColumn("batch_id", F.lit(batch_id).cast("long"))) \
-                    .write.mode("append").parquet(f"{self.root}/{name}")
-        lines.unpersist()
+        lines = batch.withColumn("period", period_of("created_at", self.length))
+        # The periods are noted while the lines are written: a batch may be too large to be held in memory.
+        written = Observation()
+        append(lines.observe(written, F.collect_set("period").alias("periods")), path, "period")
+        # Only the folders of these periods are listed and read.
+        stored = spark.read.schema(lines.schema).option("basePath", path) \
+            .parquet(*[f"{path}/period={p}" for p in written.get["periods"]])
+        for name, build in self.outputs.items():
+            storage.balanced(build(stored.drop("period")).withColumn("batch_id", F.lit(batch_id).cast("long"))) \
+                .write.mode("append").parquet(f"{self.root}/{name}")
 
     def read(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
         """The current rows of a table: for each period those of the last batch that touched it."""

@@ -322,3 +322,10 @@ def test_every_message_is_one_row_of_the_log(spark):
     kinds = (live_job.EVENT, live_job.UNDECODABLE, live_job.ORDERED, live_job.UNDECODABLE_ORDERED)
     assert [log.rows(kind).count() for kind in kinds] == [1, 2, 1, 2]
     assert {(row["id"], row["day"]) for row in log.rows(live_job.ORDERED).collect()} == {("1", "2025-03-01")}
+
+
+def test_lines_are_not_held_in_memory(spark, raw, appended):
+    tables = PeriodTables(scratch(), {"contributions_by_day": contributors.contributions_by_day}, {"contributions_by_day": "day"})
+    tables.process(raw, 0)
+    assert len(appended) == 1 and "InMemoryRelation" not in appended[0]
+    _same(tables.read(spark, "contributions_by_day", archive_jobs.SCHEMAS["contributions_by_day"]), contributors.contributions_by_day(raw))
