@@ -329,3 +329,9 @@ def test_lines_are_not_held_in_memory(spark, raw, appended):
     tables.process(raw, 0)
     assert len(appended) == 1 and "InMemoryRelation" not in appended[0]
     _same(tables.read(spark, "contributions_by_day", archive_jobs.SCHEMAS["contributions_by_day"]), contributors.contributions_by_day(raw))
+
+
+def test_daily_counters_hold_no_lines_in_memory(spark, appended):
+    counters = archive_jobs.run_incremental_daily_counters(spark, data_dir("odd"), out_root=scratch())
+    assert appended and not any("InMemoryRelation" in plan for plan in appended)
+    _same(counters, activity.daily_stats_from_archive(read_raw_events(spark, data_dir("odd"))))
