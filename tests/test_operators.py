@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from eventlens.operators.dedup import one_per_id
 from eventlens.functions.predicates import is_bot, is_regular_push
 from eventlens.functions.text import period_text, range_label
 from eventlens.functions.time import parse_utc, time_of_day
@@ -142,3 +143,11 @@ def test_closing_markers(spark):
     out = closing.closing_markers(table, 3, None).orderBy("bin").collect()
     assert [r["marker_a"] for r in out] == [0, 0, 9, 0, 0, 0, 0, 0, 0, 0]
     assert all(r["marker_b"] == 0 for r in out)
+
+
+def test_copies_are_sought_after_the_shuffle_only(spark):
+    events = spark.createDataFrame([("1", "a"), ("1", "a"), ("2", "b")], "id string, text string")
+    once = one_per_id(events)
+    assert sorted(map(tuple, once.collect())) == [("1", "a"), ("2", "b")]
+    after, before = one_per_id(events)._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert "Aggregate" in after and "Aggregate" not in before
