@@ -69,7 +69,9 @@ def run_historical_replay(spark: SparkSession, folder: str, start_hour: str = ar
     watch = read_watch_list(spark, folder)
     root = f"{storage.table_path(spark, 'replay', folder, out_root)}/{storage.new_run_id()}"
     # The archive is scanned once, for the lines of the range; the analyses read their columns of this copy.
-    lines = storage.save_and_reload(archive_lines_in_range(read_raw_events(spark, folder), start_hour, end_hour), f"{root}/lines")
+    # Each task writes the lines it reads, as shuffling them whole would only even out the files.
+    lines = storage.save_and_reload(archive_lines_in_range(read_raw_events(spark, folder), start_hour, end_hour), f"{root}/lines",
+                                    rebalance=False)
     counts = []
 
     def store(name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:

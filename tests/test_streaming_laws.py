@@ -23,6 +23,7 @@ from eventlens.sources.feed import read_feed
 from eventlens.sources.watch_list import read_watch_list
 from eventlens.streaming import archive_jobs, batches, ingest, live_job
 from eventlens.streaming.batches import PeriodTables, catch_up
+from tests.archive_lines import line, rows, table
 from tests.oracle import data_dir, rows_of_spark
 
 
@@ -308,7 +309,9 @@ def appended(monkeypatch):
 
 
 def test_messages_are_not_held_in_memory(spark, appended):
-    live_job.LiveLog(spark, scratch()).store(read_feed(spark, data_dir("odd")), 0)
+    # Made up for the test.
+    message = ("live-events", 0, 0, datetime(2025, 3, 1, tzinfo=timezone.utc), '{"id": "1"}')
+    live_job.LiveLog(spark, scratch()).store(spark.createDataFrame([message], FEED_MESSAGES), 0)
     assert len(appended) == 1 and "InMemoryRelation" not in appended[0]
 
 
@@ -324,7 +327,9 @@ def test_every_message_is_one_row_of_the_log(spark):
     assert {(row["id"], row["day"]) for row in log.rows(live_job.ORDERED).collect()} == {("1", "2025-03-01")}
 
 
-def test_lines_are_not_held_in_memory(spark, raw, appended):
+def test_lines_are_not_held_in_memory(spark, appended):
+    push = line("01T01", "PushEvent", size=3, distinct_size=2)
+    raw = table(spark, [push, push, line("02T01", "PushEvent", actor="ben", size=1, distinct_size=1)])
     tables = PeriodTables(scratch(), {"contributions_by_day": contributors.contributions_by_day}, {"contributions_by_day": "day"})
     tables.process(raw, 0)
     assert len(appended) == 1 and "InMemoryRelation" not in appended[0]
@@ -332,6 +337,8 @@ def test_lines_are_not_held_in_memory(spark, raw, appended):
 
 
 def test_daily_counters_hold_no_lines_in_memory(spark, appended):
-    counters = archive_jobs.run_incremental_daily_counters(spark, data_dir("odd"), out_root=scratch())
+    folder, star = scratch(), line("01T01", "WatchEvent")
+    table(spark, [star, star, line("02T01", "ForkEvent")]).write.parquet(f"{folder}/raw_events.parquet")
+    counters = archive_jobs.run_incremental_daily_counters(spark, folder, out_root=scratch())
     assert appended and not any("InMemoryRelation" in plan for plan in appended)
-    _same(counters, activity.daily_stats_from_archive(read_raw_events(spark, data_dir("odd"))))
+    assert rows(counters) == [("2025-03-01", 0, 1, 0, 0), ("2025-03-02", 0, 0, 1, 0)]
