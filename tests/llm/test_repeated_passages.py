@@ -1,10 +1,11 @@
 import random
 from collections import Counter
 
+import pandas as pd
 import pytest
 
 from eventlens.llm import repeated_passages
-from eventlens.llm.repeated_passages import remove_repeats, repeats, sort_suffixes
+from eventlens.llm.repeated_passages import anchors, divided, remove_repeats, repeats, sort_suffixes
 
 
 def test_suffixes_in_order():
@@ -38,3 +39,20 @@ def test_against_all_windows(spark, monkeypatch, crowd):
     found = [(r.doc_id, bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in remove_repeats(docs, width, 6).collect()]
     assert sorted(found, key=str) == sorted(expected, key=str)
     assert remove_repeats(docs.limit(0), width, 6).count() == 0
+
+
+def test_surroundings_are_divided_by_their_cores():
+    rng, width, short = random.Random(3), 40, 8
+    line = "a line that very many texts have in common"
+    texts = [("".join(rng.choices("abcdé ", k=60)) + line + "".join(rng.choices("abcdé ", k=60))).encode() for _ in range(50)]
+    texts += [t[:80] + b"?" + t[81:] for t in texts]
+    parts = [(i, 0, first, t[first:last + width]) for i, t in enumerate(texts) for _, first, last in anchors(t, width, short)]
+    shares = pd.concat(divided(width, short)([pd.DataFrame(parts, columns=["doc_id", "text_id", "first", "around"])]))
+    assert len(shares) < sum(len(around) - width + 1 for *_, around in parts) / 2
+    # Every window is in one share, and equal windows are in shares of the same name.
+    names, found = {}, Counter()
+    for share in shares.itertuples():
+        for i in range(len(share.around) - width + 1):
+            found[share.doc_id, share.first + i] += 1
+            assert names.setdefault(share.around[i:i + width], share.anchor) == share.anchor
+    assert found == Counter((i, start) for i, t in enumerate(texts) for start in range(len(t) - width + 1))
