@@ -38,9 +38,12 @@ def file_report(files: DataFrame, thinned: DataFrame) -> DataFrame:
     commits = F.when(F.col("type") == "PushEvent", F.col("distinct_size"))
     merged = (F.col("type") == "PullRequestEvent") & is_merged_close("action", "pr_merged_at")
     closed = (F.col("type") == "IssuesEvent") & (F.col("action") == "closed")
-    per_event = thinned.groupBy(F.col("source_file").alias("file_name"), "id").agg(
-        F.count(F.lit(1)).alias("lines"), F.max(commits).alias("commits"),
-        F.max(merged.cast("long")).alias("merged_pull_requests"), F.max(closed.cast("long")).alias("closed_issues"))
+    lines = thinned.select(F.col("source_file").alias("file_name"), "id", commits.alias("commits"),
+                           merged.cast("long").alias("merged_pull_requests"), closed.cast("long").alias("closed_issues"))
+    # With a set number of tasks, adaptive execution does not merge them into few that remember very many events each.
+    tasks = int(thinned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_event = lines.repartition(tasks, "file_name", "id").groupBy("file_name", "id").agg(
+        F.count(F.lit(1)).alias("lines"), *[F.max(c).alias(c) for c in REPORT_COLUMNS[3:]])
     figures = per_event.groupBy("file_name").agg(F.sum("lines").alias("lines"), F.count("id").alias("events"), *[
         F.sum(F.when(F.col("id").isNotNull(), F.col(c))).alias(c) for c in REPORT_COLUMNS[3:]])
     return files.select("file_name").join(figures, "file_name", "left").fillna(0).select(*REPORT_COLUMNS)

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import re
 
 import pytest
 
@@ -84,3 +85,11 @@ def test_ranges(spark, archive, tmp_path):
         with pytest.raises(ValueError):
             load_hour_files(spark, str(archive), table, start, end)
     assert load_hour_files(spark, str(archive), table, "2024-01-01T00:00:00Z", "2024-01-01T05:00:00Z").count() == 0
+
+
+def test_events_are_counted_in_tasks_that_are_never_merged(spark, archive, tmp_path):
+    loaded = load_hour_files(spark, str(archive), str(tmp_path / "thinned"), START, END)
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    plan = loaded._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"hashpartitioning\(file_name#\d+, id#\d+, {tasks}\), REPARTITION_BY_NUM", plan)
+    assert report(loaded) == EXPECTED
