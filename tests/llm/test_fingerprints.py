@@ -3,7 +3,9 @@ from collections import Counter
 
 import numpy as np
 
-from eventlens.llm.fingerprints import fingerprints, likeness, weighted_fingerprints
+from pyspark.sql import functions as F
+
+from eventlens.llm.fingerprints import REACH, bid, fingerprints, likeness, weighted_fingerprints
 
 
 def similarity(one, other):
@@ -49,3 +51,11 @@ def test_fractional_weights(spark):
         .select("id", likeness("fingerprint", "other").alias("near")).collect()
     errors = np.array([r.near - expected[r.id] for r in near])
     assert len(errors) == 200 and abs(errors.mean()) < 0.015 and errors.std() < 0.075
+
+
+def test_total_weight_saves_bids_and_changes_no_fingerprint(spark):
+    terms = spark.range(3000).selectExpr("id % 3 AS set", "id AS _term", "1 + id % 4 AS _weight")
+    known = terms.join(terms.groupBy("set").agg(F.sum("_weight").alias("_total")), "set")
+    assert sorted(weighted_fingerprints(known).collect()) == sorted(weighted_fingerprints(terms).collect())
+    bids = known.selectExpr("_term", "ln(_weight) AS _log", f"{REACH} * _weight / _total AS _reach").select(bid(F.lit(5)).alias("bid"))
+    assert 0 < bids.filter("bid is not null").count() < 3000 / 3
