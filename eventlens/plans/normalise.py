@@ -102,9 +102,9 @@ def typed_events(raw: DataFrame) -> DataFrame:
     )
 
 
-def normalise_events(raw: DataFrame) -> DataFrame:
+def normalise_events(raw: DataFrame, tasks: int | None = None) -> DataFrame:
     """The typed event table: one row per distinct id."""
-    return one_per_id(typed_events(raw))
+    return one_per_id(typed_events(raw), tasks=tasks)
 
 
 def all_events_view(raw: DataFrame) -> DataFrame:

@@ -25,10 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens import storage
-from eventlens.plans.normalise import NORMALISED_COLUMNS, normalise_events
+from eventlens.plans.normalise import NORMALISED_COLUMNS, normalise_events, typed_events
 from eventlens.schema import EVENTS_NORM
 from eventlens.sources.archive import hour_of_file_name, read_raw_events
 
+#: How many lines one task sorts, so that busier hours make more tasks and not larger ones.
+LINES_PER_TASK = 200_000
+
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
     T.StructField("lines_done", T.LongType()),
@@ -105,20 +108,20 @@ def resume_archive_ingest(spark: SparkSession, folder: str, out_root: str | None
         chunk = files[position:position + files_per_step]
         names = [name for name, _ in chunk]
         attempt = uuid.uuid4().hex
-        fresh = normalise_events(raw.where(F.col("source_file").isin(names))).persist()
+        todo = raw.where(F.col("source_file").isin(names))
+        fresh = normalise_events(todo, tasks=sum(n for _, n in chunk) // LINES_PER_TASK + 1)
         # Copies share their event time, so only the days of this step can hold earlier copies;
         # naming them lets the read of the event table prune every other day partition.
-        days = [r["day"] for r in fresh.select("day").distinct().collect()]
+        days = [r["day"] for r in typed_events(todo).select("day").distinct().collect()]
         # An event whose time does not parse has no day; those are compared with each other.
-        written = ingested_events(spark, root).where(F.col("day").isin(days) | F.col("day").isNull()) \
-            .select(F.col("day").alias("_day"), F.col("id").alias("_id"))
-        new_events = fresh.join(written, F.col("day").eqNullSafe(F.col("_day")) & (F.col("id") == F.col("_id")), "left_anti")
+        written = ingested_events(spark, root).where(F.col("day").isin(days) | F.col("day").isNull()).select("id")
+        # Events lie by id already, so joining on it alone leaves them in their tasks and in order.
+        new_events = fresh.join(written, "id", "left_anti").select(*NORMALISED_COLUMNS)
         new_events.sortWithinPartitions("day").write.mode("errorifexists").partitionBy("day") \
             .parquet(f"{root}/events/step={step}/attempt={attempt}")
         spark.createDataFrame([(name, lines, True, step, attempt) for name, lines in chunk],
                               PROGRESS_SCHEMA).coalesce(1).write.mode("errorifexists") \
             .parquet(f"{root}/progress/step-{step:08d}")
-        fresh.unpersist()
         position += len(chunk)
         step += 1
         steps_run += 1

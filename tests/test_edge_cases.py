@@ -8,7 +8,9 @@ from eventlens import storage
 from eventlens.operators.histogram import log_histogram
 from eventlens.sources.archive import read_raw_events
 from eventlens.sources.feed import parsed_value
+from eventlens.streaming import ingest
 from eventlens.streaming.ingest import ingested_events, resume_archive_ingest
+from tests.archive_lines import line, table
 
 
 def test_log_histogram_keeps_the_largest_duration(spark):
@@ -44,3 +46,16 @@ def test_repeated_line_with_unparsable_time_is_ingested_once(spark):
     files[0].unionByName(files[1]).write.parquet(f"{folder}/raw_events.parquet")
     resume_archive_ingest(spark, folder, folder, files_per_step=1)
     assert ingested_events(spark, f"{folder}/ingest/{storage.input_key(folder)}").count() == 1
+
+
+def test_ingest_of_busier_hours_takes_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "LINES_PER_TASK", 100)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = [line("01T01", "WatchEvent") for _ in range(1000)] + [line("01T02", "WatchEvent") for _ in range(1000)]
+    late = [{**copy, "source_file": "2025-03-01T02.json.gz"} for copy in lines[:500]]
+    table(spark, lines + late).write.parquet(f"{folder}/raw_events.parquet")
+    resume_archive_ingest(spark, folder, folder, files_per_step=1)
+    events = spark.read.parquet(f"{folder}/ingest/{storage.input_key(folder)}/events")
+    tasks = events.groupBy("step", F.regexp_extract(F.input_file_name(), "part-([0-9]+)", 1)).count().collect()
+    assert sum(t["count"] for t in tasks) == events.select("id").distinct().count() == 2000
+    assert max(t["count"] for t in tasks) < 2 * 100
